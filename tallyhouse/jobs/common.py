@@ -28,3 +28,17 @@ def star(spark: SparkSession, root: str) -> DataFrame:
         dim_customer(curated(spark, root, CUSTOMERS)),
         dim_product(curated(spark, root, PRODUCTS)),
     )
+
+
+def job(fn):
+    """Mark a runnable job: applies the session settings the operators rely on."""
+    import functools
+
+    from tallyhouse.session import apply_recommended_conf
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str, *args, **kwargs) -> DataFrame:
+        apply_recommended_conf(spark)
+        return fn(spark, root, *args, **kwargs)
+
+    return run

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts import CUSTOMERS, PRODUCTS
-from tallyhouse.jobs.common import current, star
+from tallyhouse.jobs.common import job, current, star
 from tallyhouse.operators import customers as ops
 
 AS_OF = "2025-12-31"
@@ -16,46 +16,57 @@ def _day(text: str):
     return F.to_date(F.lit(text))
 
 
+@job
 def customer_attributes(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     return ops.customer_attributes(current(spark, root, CUSTOMERS), _day(as_of))
 
 
+@job
 def product_attributes(spark: SparkSession, root: str) -> DataFrame:
     return ops.product_attributes(current(spark, root, PRODUCTS))
 
 
+@job
 def reporting_customers(spark: SparkSession, root: str) -> DataFrame:
     return ops.restrict_pii(current(spark, root, CUSTOMERS))
 
 
+@job
 def customer_retention(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     return ops.mart_customer_retention(star(spark, root), _day(as_of))
 
 
+@job
 def cohorts(spark: SparkSession, root: str) -> DataFrame:
     return ops.cohort_retention(star(spark, root))
 
 
+@job
 def customer_segments(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     return ops.mart_customer_segments(star(spark, root), _day(as_of))
 
 
+@job
 def segment_mix(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     return ops.segment_distribution(customer_segments(spark, root, as_of), _day(as_of))
 
 
+@job
 def churn_risk(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     return ops.churn_scores(star(spark, root), _day(as_of))
 
 
+@job
 def churn_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     return ops.churn_scorecard(churn_risk(spark, root, as_of))
 
 
+@job
 def churn_watchlist(spark: SparkSession, root: str, as_of: str = AS_OF, k: int = 20) -> DataFrame:
     return ops.highest_churn_risk(churn_risk(spark, root, as_of), k)
 
 
+@job
 def narratives(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     fact = star(spark, root)
     return ops.customer_narratives(

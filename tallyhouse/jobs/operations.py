@@ -9,6 +9,7 @@ from tallyhouse.functions.parse import utc_timestamp_literal
 from tallyhouse.operators import governance as gov
 from tallyhouse.operators import quality, routing
 from tallyhouse.sources.tables import read_table
+from tallyhouse.jobs.common import job
 
 REPORT_TIME = "2026-01-01"
 
@@ -17,83 +18,103 @@ def _t(spark, root, name):
     return read_table(spark, root, name)
 
 
+@job
 def validation_counts(spark: SparkSession, root: str) -> DataFrame:
     return gov.validation_counts(_t(spark, root, "validation_log"))
 
 
+@job
 def batch_summary(spark: SparkSession, root: str) -> DataFrame:
     return gov.batch_summary(_t(spark, root, "validation_log"))
 
 
+@job
 def routing_metrics(spark: SparkSession, root: str) -> DataFrame:
     return gov.routing_metrics(_t(spark, root, "storage_ops"))
 
 
+@job
 def validation_success_by_entity(spark: SparkSession, root: str, as_of: str = REPORT_TIME) -> DataFrame:
     return gov.validation_success_by_entity(_t(spark, root, "validation_log"), utc_timestamp_literal(as_of))
 
 
+@job
 def batch_performance_trend(spark: SparkSession, root: str, as_of: str = REPORT_TIME) -> DataFrame:
     return gov.batch_performance_trend(_t(spark, root, "batch_log"), utc_timestamp_literal(as_of))
 
 
+@job
 def failure_rate_alerts(spark: SparkSession, root: str) -> DataFrame:
     return gov.failure_rate_alerts(
         _t(spark, root, "validation_log"), _t(spark, root, "storage_ops"), _t(spark, root, "batch_log")
     )
 
 
+@job
 def storage_operation_log(spark: SparkSession, root: str) -> DataFrame:
     return gov.storage_operation_log(_t(spark, root, "storage_ops"))
 
 
+@job
 def file_throughput(spark: SparkSession, root: str) -> DataFrame:
     return gov.file_throughput(_t(spark, root, "storage_ops"))
 
 
+@job
 def recent_failures(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return gov.recent_failures(_t(spark, root, "validation_log"), _t(spark, root, "quality_failures"), k)
 
 
+@job
 def run_status_history(spark: SparkSession, root: str) -> DataFrame:
     return gov.run_status_history(_t(spark, root, "ingestion_log"))
 
 
+@job
 def system_adoption(spark: SparkSession, root: str) -> DataFrame:
     return gov.mart_system_adoption(_t(spark, root, "ingestion_log"), _t(spark, root, "quality_failures"))
 
 
+@job
 def load_performance(spark: SparkSession, root: str) -> DataFrame:
     return gov.mart_load_performance(_t(spark, root, "ingestion_log"))
 
 
+@job
 def data_freshness(spark: SparkSession, root: str, as_of: str = REPORT_TIME) -> DataFrame:
     return gov.data_freshness(_t(spark, root, "ingestion_log"), F.to_date(F.lit(as_of)))
 
 
+@job
 def row_volume_trend(spark: SparkSession, root: str) -> DataFrame:
     return gov.row_volume_trend(_t(spark, root, "ingestion_log"))
 
 
+@job
 def audit_trail(spark: SparkSession, root: str) -> DataFrame:
     return gov.audit_trail(_t(spark, root, "validation_log"), _t(spark, root, "quality_failures"))
 
 
+@job
 def triage_failures(spark: SparkSession, root: str) -> DataFrame:
     return quality.triage_failures(_t(spark, root, "quality_failures"))
 
 
+@job
 def plan_routes(spark: SparkSession, root: str, as_of: str = REPORT_TIME) -> DataFrame:
     return routing.plan_routes(_t(spark, root, "validation_log"), F.to_date(F.lit(as_of)))
 
 
+@job
 def plan_validated_paths(spark: SparkSession, root: str) -> DataFrame:
     return routing.plan_validated_paths(_t(spark, root, "validation_log"))
 
 
+@job
 def partition_paths(spark: SparkSession, root: str) -> DataFrame:
     return routing.parse_partition_paths(_t(spark, root, "storage_ops"))
 
 
+@job
 def file_retention(spark: SparkSession, root: str, as_of: str = "2026-01-12") -> DataFrame:
     return routing.apply_file_retention(_t(spark, root, "storage_ops"), utc_timestamp_literal(as_of))

@@ -16,6 +16,7 @@ from tallyhouse.plans import warehouse as wh
 from tallyhouse.plans.store import Store, new_run_id
 from tallyhouse.session import apply_recommended_conf, work_dir
 from tallyhouse.sources.tables import read_table
+from tallyhouse.jobs.common import job
 
 
 def _store(spark: SparkSession, name: str) -> Store:
@@ -23,40 +24,49 @@ def _store(spark: SparkSession, name: str) -> Store:
     return Store(spark, work_dir(spark, name))
 
 
+@job
 def _raws(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, c.raw_table) for name, c in ENTITIES.items()}
 
 
+@job
 def _curate_one(spark: SparkSession, root: str, contract: EntityContract) -> DataFrame:
     store = _store(spark, f"curate-{contract.name}")
     store.load(read_table(spark, root, contract.raw_table), contract, new_run_id())
     return store.curated(contract).select(*curated_columns(contract))
 
 
+@job
 def curate_customers(spark: SparkSession, root: str) -> DataFrame:
     return _curate_one(spark, root, CUSTOMERS)
 
 
+@job
 def curate_products(spark: SparkSession, root: str) -> DataFrame:
     return _curate_one(spark, root, PRODUCTS)
 
 
+@job
 def curate_orders(spark: SparkSession, root: str) -> DataFrame:
     return _curate_one(spark, root, ORDERS)
 
 
+@job
 def curate_order_items(spark: SparkSession, root: str) -> DataFrame:
     return _curate_one(spark, root, ORDER_ITEMS)
 
 
+@job
 def curate_history(spark: SparkSession, root: str) -> DataFrame:
     return wh.curate_history(_raws(spark, root), _store(spark, "curate-history"))
 
 
+@job
 def refresh_warehouse(spark: SparkSession, root: str, block: bool = True) -> DataFrame:
     return wh.refresh_warehouse(_raws(spark, root), _store(spark, "refresh"), block=block)
 
 
+@job
 def delta_refresh(spark: SparkSession, root: str, run_date: str = "2025-12-29") -> DataFrame:
     store = _store(spark, "delta-refresh")
     raws = _raws(spark, root)
@@ -64,6 +74,7 @@ def delta_refresh(spark: SparkSession, root: str, run_date: str = "2025-12-29")
     return wh.delta_refresh(raws, store, run_date)
 
 
+@job
 def incremental_load(spark: SparkSession, root: str, run_date: str = "2024-01-08") -> DataFrame:
     store = _store(spark, "incremental")
     raw = read_table(spark, root, ORDERS.raw_table)
@@ -71,6 +82,7 @@ def incremental_load(spark: SparkSession, root: str, run_date: str = "2024-01-08
     return wh.incremental_load(raw, ORDERS, store, run_date)
 
 
+@job
 def merge_dim_customer(spark: SparkSession, root: str, run_date: str = "2024-07-01") -> DataFrame:
     store = _store(spark, "merge-dim-customer")
     raw = read_table(spark, root, CUSTOMERS.raw_table)
@@ -85,6 +97,7 @@ def merge_dim_customer(spark: SparkSession, root: str, run_date: str = "2024-07-
     return store.publish(merged, "dim_customer", day_run)
 
 
+@job
 def run_quality_assertions(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, "assertions")
     run_id = new_run_id()
@@ -93,6 +106,7 @@ def run_quality_assertions(spark: SparkSession, root: str) -> DataFrame:
     return results
 
 
+@job
 def cull_order_history(spark: SparkSession, root: str, as_of: str = "2025-12-31", days: int = 90) -> DataFrame:
     store = _store(spark, "cull")
     store.load(read_table(spark, root, ORDERS.raw_table), ORDERS, new_run_id())

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from tallyhouse.jobs.common import curated, current
+from tallyhouse.jobs.common import job, curated, current
 from tallyhouse.operators import quality as q
 from tallyhouse.functions.parse import utc_timestamp_literal
 
 
+@job
 def _all_assertions(spark: SparkSession, root: str) -> list[q.Assertion]:
     return q.assertions(
         curated(spark, root, CUSTOMERS),
@@ -23,6 +24,7 @@ def _all_assertions(spark: SparkSession, root: str) -> list[q.Assertion]:
     )
 
 
+@job
 def null_keys(spark: SparkSession, root: str) -> DataFrame:
     out = None
     for name, contract in [
@@ -37,6 +39,7 @@ def null_keys(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+@job
 def predicate_violations(spark: SparkSession, root: str) -> DataFrame:
     orders = q.order_amount_violations(current(spark, root, ORDERS)).select(
         F.lit("assert_order_amounts_positive").alias("assertion_name"), F.col("order_id").alias("entity_key"),
@@ -50,6 +53,7 @@ def predicate_violations(spark: SparkSession, root: str) -> DataFrame:
     return orders.unionByName(items).unionByName(products)
 
 
+@job
 def reference_orphans(spark: SparkSession, root: str) -> DataFrame:
     customers = current(spark, root, CUSTOMERS)
     orders = current(spark, root, ORDERS)
@@ -67,10 +71,12 @@ def reference_orphans(spark: SparkSession, root: str) -> DataFrame:
     return a.unionByName(b).unionByName(c)
 
 
+@job
 def duplicate_items(spark: SparkSession, root: str) -> DataFrame:
     return q.duplicate_keys(curated(spark, root, ORDER_ITEMS), "order_item_id")
 
 
+@job
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return q.quality_scores(
         current(spark, root, CUSTOMERS), current(spark, root, ORDERS),
@@ -78,9 +84,11 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def assertion_results(spark: SparkSession, root: str) -> DataFrame:
     return q.assertion_results(_all_assertions(spark, root))
 
 
+@job
 def failure_records(spark: SparkSession, root: str, run_id: str = "quality-run", execution_time: str = "2026-01-01") -> DataFrame:
     return q.failure_records(_all_assertions(spark, root), run_id, utc_timestamp_literal(execution_time))

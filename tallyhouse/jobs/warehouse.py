@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from tallyhouse.jobs.common import curated, current, star
+from tallyhouse.jobs.common import job, curated, current, star
 from tallyhouse.operators import revenue, scd2
 from tallyhouse.operators.history import latest_state as _latest_state
 from tallyhouse.operators.star import dim_date as _dim_date
@@ -14,48 +14,102 @@ from tallyhouse.operators.star import orders_with_customer
 from tallyhouse.functions.parse import utc_date
 
 
+@job
 def latest_products(spark: SparkSession, root: str) -> DataFrame:
     """Newest arrived row per product, change type ignored."""
     return _latest_state(curated(spark, root, PRODUCTS), PRODUCTS)
 
 
+@job
 def current_orders(spark: SparkSession, root: str) -> DataFrame:
     """Live orders after applying every snapshot and change in effective-time order."""
     return current(spark, root, ORDERS)
 
 
+@job
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
     return scd2.dim_customer(curated(spark, root, CUSTOMERS))
 
 
+@job
 def product_dimension(spark: SparkSession, root: str) -> DataFrame:
     return scd2.dim_product(curated(spark, root, PRODUCTS))
 
 
+@job
 def date_dimension(spark: SparkSession, root: str) -> DataFrame:
     orders = curated(spark, root, ORDERS)
     return _dim_date(orders.select(utc_date(F.col("order_date")).alias("d")))
 
 
+@job
 def orders_as_of_customer(spark: SparkSession, root: str) -> DataFrame:
     return orders_with_customer(current(spark, root, ORDERS), customer_dimension(spark, root))
 
 
+@job
 def order_line_fact(spark: SparkSession, root: str) -> DataFrame:
     return star(spark, root)
 
 
+@job
 def revenue_mart(spark: SparkSession, root: str) -> DataFrame:
     return revenue.mart_revenue(star(spark, root))
 
 
+@job
 def revenue_week_on_week(spark: SparkSession, root: str) -> DataFrame:
     return revenue.revenue_wow(revenue_mart(spark, root))
 
 
+@job
 def revenue_trends(spark: SparkSession, root: str) -> DataFrame:
     return revenue.revenue_trend(revenue_mart(spark, root))
 
 
+@job
 def revenue_top_movers(spark: SparkSession, root: str, as_of: str = "2025-12-29", k: int = 5) -> DataFrame:
     return revenue.top_movers(revenue_mart(spark, root), F.to_date(F.lit(as_of)), k)
+
+
+@job
+def stacked_customer_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot and change rows of customers stacked into one history."""
+    from tallyhouse.contracts import CUSTOMERS, DELTA_COLUMNS
+    from tallyhouse.operators.curate import union_loads
+    from tallyhouse.sources.tables import read_table
+
+    raw = read_table(spark, root, CUSTOMERS.raw_table)
+    lineage = ["load_type", "load_date", "source_file"]
+    full = raw.where(F.col("load_type") == "full").select(*CUSTOMERS.names, *lineage)
+    deltas = raw.where(F.col("load_type") != "full").select(*CUSTOMERS.names, *[c for c, _ in DELTA_COLUMNS], *lineage)
+    stacked = union_loads(full, deltas)
+    return stacked.select("customer_id", "_delta_type", "_batch_id", "_batch_date", *lineage)
+
+
+@job
+def order_item_increment(spark: SparkSession, root: str, run_date: str = "2024-01-08", full: bool = False) -> DataFrame:
+    """Raw order item rows of one delta partition, or all rows for a full refresh."""
+    from tallyhouse.sources.tables import read_table
+
+    raw = read_table(spark, root, ORDER_ITEMS.raw_table)
+    if full:
+        return raw
+    return raw.where((F.col("load_type") == "delta") & (F.col("load_date") == run_date))
+
+
+@job
+def order_item_row_ids(spark: SparkSession, root: str, kind: str = "sequential") -> DataFrame:
+    """Sequential (or UUID) identifiers over curated order item history."""
+    from tallyhouse.operators.ranking import global_row_number
+
+    hist = curated(spark, root, ORDER_ITEMS)
+    cols = ["order_item_id", "source_file", "load_date", "quantity", "unit_price_at_purchase"]
+    if kind == "uuid":
+        return hist.select(F.expr("uuid()").alias("row_id"), *cols)
+    rest = [c for c in ORDER_ITEMS.names if c != "order_item_id"]
+    order = [F.col("load_date").asc(), F.col("source_file").asc(), F.col("order_item_id").asc_nulls_first()] + [
+        F.col(c).asc_nulls_first() for c in rest
+    ]
+    numbered = global_row_number(hist, order, name="row_id")
+    return numbered.select("row_id", *cols)

@@ -191,13 +191,14 @@ def with_records(files: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("records", F.col("_parsed.records"))
         .withColumn("csv_error", F.col("_parsed.error"))
-        .withColumn("header", F.transform(F.coalesce(F.col("records")[0], F.array().cast("array<string>")), _strip))
+        .withColumn("header", F.transform(F.coalesce(F.try_element_at(F.col("records"), F.lit(1)), F.array().cast("array<string>")), _strip))
         .drop("_parsed")
     )
 
 
-def with_contract(files: DataFrame) -> DataFrame:
-    contracts = F.broadcast(contract_table(files.sparkSession))
+def with_contract(files: DataFrame, contracts: DataFrame | None = None) -> DataFrame:
+    """Attach the expected header; ``contracts`` defaults to ``contract_table``."""
+    contracts = F.broadcast(contracts if contracts is not None else contract_table(files.sparkSession))
     cond = (files["entity_type"] == contracts["c_entity"]) & (files["load_type"] == contracts["c_load"])
     return files.join(contracts, cond, "left").drop("c_entity", "c_load")
 
@@ -303,7 +304,7 @@ def date_sample(files: DataFrame, rows: int = 10) -> DataFrame:
 
 # --- the verdict ---------------------------------------------------------------
 
-def validate_manifest(manifest: DataFrame, as_of: Column, strict: bool = False) -> DataFrame:
+def validate_manifest(manifest: DataFrame, as_of: Column, strict: bool = False, contracts: DataFrame | None = None) -> DataFrame:
     """All checks for every manifest row (file_id, path, filename, size_bytes,
     head, announced_only); adds the classification, ``checks`` (ordered
     array of check/message structs), ``passed`` and ``file_size_bytes``."""
@@ -313,7 +314,7 @@ def validate_manifest(manifest: DataFrame, as_of: Column, strict: bool = False)
         c.entity_type.alias("entity_type"), c.load_type.alias("load_type"),
         c.batch_id.alias("batch_id"), c.file_date.alias("file_date"),
     )
-    base = with_contract(with_records(with_encoding(with_sample(base))))
+    base = with_contract(with_records(with_encoding(with_sample(base))), contracts)
     base = base.withColumn("issues", row_issues())
     recognised = F.col("entity_type").isNotNull()
     announced = F.coalesce(F.col("announced_only"), F.lit(False))
@@ -325,7 +326,7 @@ def validate_manifest(manifest: DataFrame, as_of: Column, strict: bool = False)
         ).otherwise(F.concat(header_checks(), F.array(rows_check()))),
     )
     if strict:
-        base = base.select("*", *delimiter_columns(F.col("sample_lines")[0]))
+        base = base.select("*", *delimiter_columns(F.try_element_at(F.col("sample_lines"), F.lit(1))))
         dates = date_sample(base.where(recognised & ~announced)).select(
             "file_id", F.col("failed_check").alias("_date_check"), F.col("first_bad").alias("_first_bad")
         )

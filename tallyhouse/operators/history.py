@@ -78,3 +78,14 @@ def winning_rows(history: DataFrame, contract: EntityContract) -> DataFrame:
 def current_state(history: DataFrame, contract: EntityContract) -> DataFrame:
     """Live rows after applying snapshots and INSERT, UPDATE and DELETE changes."""
     return winning_rows(history, contract).where(~F.col("_is_delete")).select(*contract.names)
+
+
+def latest_change_rows(history: DataFrame, contract: EntityContract, columns: list[str]) -> DataFrame:
+    """Winning row per key in change order with all of ``columns`` (tombstones kept).
+
+    Used to keep a running current-state table: merging a new batch is the
+    same pick over the previous winners plus the batch's rows.
+    """
+    payload = contract.names + [c for c in columns if c not in contract.names]
+    picked = _pick_last(history, contract.key, change_order(contract), payload)
+    return picked.select(*columns)
