@@ -118,3 +118,133 @@ def partition_paths(spark: SparkSession, root: str) -> DataFrame:
 @job
 def file_retention(spark: SparkSession, root: str, as_of: str = "2026-01-12") -> DataFrame:
     return routing.apply_file_retention(_t(spark, root, "storage_ops"), utc_timestamp_literal(as_of))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) stating what the
+# reports above return; the tests compare each report with it.
+
+VALIDATION_COUNTS_SQL = """
+WITH v AS (SELECT DISTINCT ON (validation_id) * FROM validation_log)
+SELECT 'all' AS scope, CAST(NULL AS VARCHAR) AS entity_type, count(*) AS files,
+       count(*) FILTER (WHERE validation_status = 'PASS') AS passed,
+       count(*) - count(*) FILTER (WHERE validation_status = 'PASS') AS not_passed
+FROM v
+UNION ALL
+SELECT 'entity', entity_type, count(*), count(*) FILTER (WHERE validation_status = 'PASS'),
+       count(*) - count(*) FILTER (WHERE validation_status = 'PASS')
+FROM v GROUP BY entity_type
+"""
+
+BATCH_SUMMARY_SQL = """
+WITH v AS (SELECT DISTINCT ON (validation_id) * FROM validation_log),
+r AS (
+  SELECT run_id, count(*) AS total_files,
+         count(*) FILTER (WHERE validation_status = 'PASS') AS successful_files,
+         min(validation_timestamp) AS batch_timestamp, max(validation_timestamp) AS last_ts,
+         coalesce(list_sort(list(DISTINCT entity_type) FILTER (WHERE entity_type IS NOT NULL)), []) AS ents
+  FROM v GROUP BY run_id)
+SELECT run_id, batch_timestamp, total_files, successful_files, total_files - successful_files AS failed_files,
+       (epoch_us(last_ts) - epoch_us(batch_timestamp)) // 1000 AS processing_time_ms,
+       CASE WHEN (epoch_us(last_ts) - epoch_us(batch_timestamp)) // 1000 > 0
+            THEN successful_files / (((epoch_us(last_ts) - epoch_us(batch_timestamp)) // 1000) / 1000.0)
+            ELSE 0.0 END AS throughput_files_per_second,
+       successful_files * 100.0 / total_files AS success_rate_percent,
+       ents AS entity_types_processed
+FROM r
+"""
+
+ROUTING_METRICS_SQL = """
+SELECT count(*) AS total_routes,
+       count(*) FILTER (WHERE success) AS successful_routes,
+       count(*) FILTER (WHERE NOT success) AS failed_routes,
+       count(*) FILTER (WHERE success AND routing_type = 'passed') AS passed_files,
+       count(*) FILTER (WHERE success AND routing_type = 'failed') AS failed_files,
+       count(*) FILTER (WHERE routing_type = 'error') AS errors,
+       CAST(coalesce(avg(duration_ms), 0) AS DOUBLE) AS avg_duration_ms
+FROM storage_ops WHERE validation_id IS NOT NULL
+"""
+
+STORAGE_OPERATION_LOG_SQL = """
+SELECT op_id, operation, source_path, destination_path, success, duration_ms, occurred_at,
+       CASE WHEN success THEN 'INFO' ELSE 'ERROR' END AS severity,
+       CASE WHEN NOT success THEN error_message END AS message
+FROM storage_ops
+"""
+
+FILE_THROUGHPUT_SQL = """
+SELECT op_id, filename, size_bytes / 1048576.0 AS size_mib,
+       CASE WHEN duration_ms > 0 THEN (size_bytes / 1048576.0) / (duration_ms / 1000.0) ELSE 0.0 END AS mib_per_second
+FROM storage_ops WHERE size_bytes IS NOT NULL
+"""
+
+RUN_STATUS_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT * FROM ingestion_log),
+r AS (
+  SELECT run_id, min(started_at) AS st,
+         CASE WHEN bool_or(status = 'FAILED') THEN 'FAILED'
+              WHEN bool_or(status = 'PARTIAL') THEN 'PARTIAL' ELSE 'SUCCESS' END AS status
+  FROM s GROUP BY run_id)
+SELECT CAST(timezone('UTC', st) AS DATE) AS run_date,
+       count(*) FILTER (WHERE status = 'SUCCESS') AS success_runs,
+       count(*) FILTER (WHERE status = 'FAILED') AS failed_runs,
+       count(*) FILTER (WHERE status = 'PARTIAL') AS partial_runs
+FROM r GROUP BY 1
+"""
+
+ROW_VOLUME_TREND_SQL = """
+WITH s AS (SELECT DISTINCT * FROM ingestion_log)
+SELECT entity_type, CAST(timezone('UTC', started_at) AS DATE) AS load_day,
+       sum(rows_processed) AS rows_processed, count(*) AS loads
+FROM s WHERE entity_type IS NOT NULL GROUP BY 1, 2
+"""
+
+DATA_FRESHNESS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM ingestion_log)
+SELECT entity_type, max(completed_at) AS last_loaded_at,
+       CAST(DATE '2026-01-01' - CAST(timezone('UTC', max(completed_at)) AS DATE) AS INTEGER) AS days_stale
+FROM s WHERE status = 'SUCCESS' AND entity_type IS NOT NULL AND completed_at IS NOT NULL
+GROUP BY entity_type
+"""
+
+TRIAGE_FAILURES_SQL = """
+WITH q AS (
+  SELECT assertion_id, assertion_name,
+         CASE WHEN total_row_count = 0 THEN 1.0 ELSE failed_row_count / total_row_count END AS share
+  FROM quality_failures)
+SELECT assertion_id, assertion_name, share,
+       CASE WHEN starts_with(assertion_name, 'assert_referential_integrity') AND share <= 0.01 THEN 'retry_once'
+            WHEN starts_with(assertion_name, 'assert_no_null') AND share > 0.01 THEN 'quarantine_and_escalate'
+            ELSE 'escalate' END AS action
+FROM q
+"""
+
+PLAN_VALIDATED_PATHS_SQL = """
+WITH v AS (SELECT DISTINCT ON (validation_id) * FROM validation_log),
+d AS (
+  SELECT *, CASE WHEN regexp_full_match(file_date, '[0-9]{8}')
+                 THEN strftime(try_strptime(file_date, '%Y%m%d'), '%Y-%m-%d') END AS iso
+  FROM v)
+SELECT validation_id,
+       CASE WHEN validation_status = 'PASS' AND entity_type IS NOT NULL AND load_type IS NOT NULL AND iso IS NOT NULL
+                 AND (load_type <> 'delta' OR batch_id IS NOT NULL)
+            THEN 'validated/load_type=' || load_type || '/entity_type=' || entity_type || '/date=' || iso || '/' ||
+                 CASE WHEN load_type = 'delta' THEN entity_type || '_delta_' || batch_id || '_' || iso || '.csv'
+                      ELSE entity_type || '_full_' || iso || '.csv' END
+            ELSE 'quarantine/' || filename END AS destination_path,
+       NOT (validation_status = 'PASS' AND entity_type IS NOT NULL AND load_type IS NOT NULL AND iso IS NOT NULL
+            AND (load_type <> 'delta' OR batch_id IS NOT NULL)) AS quarantined
+FROM d
+"""
+
+PLAN_ROUTES_SQL = """
+WITH v AS (SELECT DISTINCT ON (validation_id) * FROM validation_log)
+SELECT validation_id, filename,
+       CASE WHEN validation_status = 'PASS' THEN 'passed' ELSE 'failed' END AS routing_type,
+       CASE WHEN validation_status IS DISTINCT FROM 'PASS' THEN 'failed/' || filename
+            WHEN load_type = 'delta' THEN 'processed/' || coalesce(entity_type, 'unknown') || '/load_type=delta/date=' ||
+                 CASE WHEN length(file_date) = 8
+                      THEN substr(file_date, 1, 4) || '-' || substr(file_date, 5, 2) || '-' || substr(file_date, 7, 2)
+                      ELSE '2026-01-01' END || '/' || filename
+            ELSE 'processed/' || coalesce(entity_type, 'unknown') || '/load_type=full/' || filename END AS destination_path
+FROM v
+"""
