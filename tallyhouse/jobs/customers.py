@@ -68,7 +68,7 @@ def churn_watchlist(spark: SparkSession, root: str, as_of: str = AS_OF, k: int =
 
 @job
 def narratives(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    fact = star(spark, root)
+    fact = star(spark, root).checkpoint()
     return ops.customer_narratives(
         ops.mart_customer_segments(fact, _day(as_of)),
         ops.mart_customer_retention(fact, _day(as_of)),

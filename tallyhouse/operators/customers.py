@@ -138,10 +138,16 @@ def rfm_segment(r: Column, f: Column, m: Column) -> Column:
 
 
 def mart_customer_segments(fact: DataFrame, as_of: Column) -> DataFrame:
-    """RFM quintile scores (5 best) and segment per customer."""
-    m = rfm_measures(fact, as_of)
-    m = _score(m, [F.col("recency_days").asc()], "rfm_recency_score")
-    m = _score(m, [F.col("frequency").desc()], "rfm_frequency_score")
+    """RFM quintile scores (5 best) and segment per customer.
+
+    Each ranking samples its input to pick range bounds, so the per-customer
+    table is checkpointed (to the shared checkpoint folder) before and after
+    every ranking; lineage stays one step long and a lost executor only
+    recomputes from the last checkpoint.
+    """
+    m = rfm_measures(fact, as_of).checkpoint()
+    m = _score(m, [F.col("recency_days").asc()], "rfm_recency_score").checkpoint()
+    m = _score(m, [F.col("frequency").desc()], "rfm_frequency_score").checkpoint()
     m = _score(m, [F.col("monetary").desc()], "rfm_monetary_score")
     return m.select(
         "customer_id", "recency_days", "frequency", "monetary",
@@ -163,7 +169,10 @@ FEATURES = ["rfm_recency_score", "rfm_frequency_score", "rfm_monetary_score"]
 
 
 def churn_training_set(fact: DataFrame, as_of: Column, horizon_days: int = 90) -> DataFrame:
-    """Scores as of ``horizon_days`` earlier, labelled 1 when no order followed."""
+    """Scores as of ``horizon_days`` earlier, labelled 1 when no order followed.
+
+    The result is checkpointed: the model's optimiser passes over it many times.
+    """
     start = F.date_sub(as_of, horizon_days)
     past = mart_customer_segments(fact, start).select("customer_id", *FEATURES)
     recent = (
@@ -172,7 +181,7 @@ def churn_training_set(fact: DataFrame, as_of: Column, horizon_days: int = 90) -
     )
     return past.join(recent, "customer_id", "left").select(
         "customer_id", *FEATURES, F.when(F.col("_ordered").isNull(), 1.0).otherwise(0.0).alias("churned")
-    )
+    ).checkpoint()
 
 
 def fit_churn_model(training: DataFrame):
@@ -196,7 +205,11 @@ def score_churn(model, segments: DataFrame) -> DataFrame:
 
 
 def churn_scores(fact: DataFrame, as_of: Column, horizon_days: int = 90) -> DataFrame:
-    """Train on scores ``horizon_days`` back and score every current customer."""
+    """Train on scores ``horizon_days`` back and score every current customer.
+
+    The fact feeds three aggregations here, so it is checkpointed once.
+    """
+    fact = fact.checkpoint()
     model = fit_churn_model(churn_training_set(fact, as_of, horizon_days))
     return score_churn(model, mart_customer_segments(fact, as_of))
 

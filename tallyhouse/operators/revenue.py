@@ -2,14 +2,14 @@
 
 Distinct order counts use two aggregation levels, (day, region, category,
 order) then (day, region, category), both with map-side partial aggregation,
-instead of an exact distinct that expands every row. Week-on-week change is
-an equi join on the date shifted by seven days, so missing days are never
-mistaken for the previous week.
+instead of an exact distinct that expands every row. Week-on-week change
+reads the row exactly seven calendar days earlier through a range frame, so
+missing days are never mistaken for the previous week.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parse import utc_midnight
@@ -29,13 +29,16 @@ def pct_change(current: Column, prior: Column) -> Column:
 
 
 def _with_prior(daily: DataFrame, value: str, prior_name: str) -> DataFrame:
-    prior = daily.select(
-        F.date_add("order_date", 7).alias("order_date"),
-        "region",
-        "product_category",
-        F.col(value).alias(prior_name),
-    )
-    return daily.join(prior, MART_KEYS, "left")
+    """Add the value of the same region and category exactly seven days earlier.
+
+    A range frame of [-7, -7] days over the day number finds that row or
+    nothing, so missing days never shift the comparison. The window is
+    partitioned by (region, category): a partition holds at most one row per
+    calendar day.
+    """
+    day = F.unix_date("order_date")
+    week_ago = Window.partitionBy("region", "product_category").orderBy(day).rangeBetween(-7, -7)
+    return daily.withColumn(prior_name, F.first(value).over(week_ago))
 
 
 def mart_revenue(fact: DataFrame) -> DataFrame:
@@ -145,8 +148,6 @@ def top_movers(mart: DataFrame, as_of: Column, k: int = 5) -> DataFrame:
         F.col("change").cast("string"),
         F.coalesce(F.format_number("change_pct", 1), F.lit("n/a")),
     )
-    from pyspark.sql import Window
-
     return ranked.select(
         F.row_number().over(Window.orderBy(F.abs("change").desc(), "dimension", "value")).cast("int").alias("rank"),
         F.lit("top_mover").alias("insight_type"),

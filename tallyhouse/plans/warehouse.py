@@ -44,7 +44,8 @@ def _histories(store: Store) -> dict[str, DataFrame]:
 
 def run_assertions(histories: Mapping[str, DataFrame], store: Store | None, run_id: str, execution_time: Column) -> tuple[DataFrame, bool]:
     """Run the ten assertions; record failures; return results and whether all passed."""
-    current = {n: current_state(h, ENTITIES[n]) for n, h in histories.items()}
+    # Each current state feeds several assertions: checkpoint it once.
+    current = {n: current_state(h, ENTITIES[n]).checkpoint() for n, h in histories.items()}
     checks = quality.assertions(
         histories["customers"], histories["orders"], histories["order_items"],
         current["customers"], current["orders"], current["order_items"], current["products"],
