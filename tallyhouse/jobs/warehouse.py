@@ -69,7 +69,15 @@ def revenue_trends(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def revenue_top_movers(spark: SparkSession, root: str, as_of: str = "2025-12-29", k: int = 5) -> DataFrame:
-    return revenue.top_movers(revenue_mart(spark, root), F.to_date(F.lit(as_of)), k)
+    """The k largest week-on-week movers, also appended to ``ai_insights`` in the work folder."""
+    from tallyhouse.session import work_dir
+
+    movers = revenue.top_movers(revenue_mart(spark, root), F.to_date(F.lit(as_of)), k)
+    folder = work_dir(spark, "insights")
+    movers.write.mode("overwrite").parquet(f"{folder}/movers")
+    written = spark.read.parquet(f"{folder}/movers")
+    revenue.insight_rows(written).write.mode("append").parquet(f"{folder}/ai_insights")
+    return written
 
 
 @job

@@ -27,6 +27,11 @@ def _raw_or_null(df: DataFrame, name: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
 
+def has_content(raw: DataFrame, contract: EntityContract) -> Column:
+    """True when some contract column of a raw row is non-blank (the row is kept)."""
+    return F.coalesce(*[clean(_raw_or_null(raw, c).cast("string")) for c in contract.names]).isNotNull()
+
+
 def curate(raw: DataFrame, contract: EntityContract) -> DataFrame:
     """Type one entity's raw rows; one output row per kept raw row.
 

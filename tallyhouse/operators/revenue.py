@@ -160,3 +160,17 @@ def top_movers(mart: DataFrame, as_of: Column, k: int = 5) -> DataFrame:
         narrative.alias("narrative"),
         utc_midnight(as_of).alias("generated_at"),
     )
+
+
+def insight_rows(movers: DataFrame, persona: str = "analyst") -> DataFrame:
+    """``ai_insights`` records for the movers: narrative plus supporting metrics as JSON."""
+    metrics = F.to_json(F.struct("dimension", "value", "current_revenue", "prior_revenue", "change", "change_pct", "rank"))
+    return movers.select(
+        F.sha2(F.concat_ws("|", F.col("generated_at").cast("string"), "dimension", "value"), 256).substr(1, 32).alias("insight_id"),
+        "insight_type",
+        "narrative",
+        metrics.alias("supporting_metrics"),
+        "generated_at",
+        F.lit(persona).alias("target_persona"),
+        F.lit(None).cast("double").alias("confidence_score"),
+    )

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts import EntityContract
-from tallyhouse.operators.curate import curate
+from tallyhouse.operators.curate import curate, has_content
 
 LEDGER_SCHEMA = (
     "entity string, source_file string, load_type string, load_date date, raw_rows bigint, "
@@ -92,26 +92,28 @@ class Store:
             .partitionBy("load_date")
             .parquet(self.path("curated", contract.name))
         )
-        written = spark.read.parquet(self.path("curated", contract.name)).where(F.col("_run_id") == run_id)
-        loaded = written.groupBy("source_file").agg(F.count(F.lit(1)).alias("loaded_rows"))
-        raw_counts = fresh.groupBy("source_file").agg(
+        # Counts come from one aggregate over the raw rows: all rows, and the
+        # rows curation keeps (some contract column is non-blank).
+        counts = fresh.groupBy("source_file").agg(
             F.count(F.lit(1)).alias("raw_rows"),
+            F.count_if(has_content(fresh, contract)).alias("loaded_rows"),
             F.first("load_type").alias("load_type"),
             F.first("load_date").alias("_ld"),
         )
-        ledger_rows = raw_counts.join(loaded, "source_file", "left").select(
+        ledger_rows = counts.select(
             F.lit(contract.name).alias("entity"),
             "source_file",
             "load_type",
             F.to_date("_ld").alias("load_date"),
             "raw_rows",
-            F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows"),
+            "loaded_rows",
             F.lit(run_id).alias("run_id"),
             loaded_at.alias("loaded_at"),
         )
         ledger_rows.write.mode("append").parquet(self.path("ledger"))
-        self.append_ingestion(contract, run_id, ledger_rows)
-        return self.ledger().where((F.col("entity") == contract.name) & (F.col("run_id") == run_id))
+        this_run = self.ledger().where((F.col("entity") == contract.name) & (F.col("run_id") == run_id))
+        self.append_ingestion(contract, run_id, this_run)
+        return this_run
 
     def append_ingestion(self, contract: EntityContract, run_id: str, ledger_rows: DataFrame) -> None:
         """One ingestion log row per (entity, load type) loaded in this run."""
