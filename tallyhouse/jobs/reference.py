@@ -1,0 +1,74 @@
+"""Reference SQL (DuckDB) for curation and current state, written from the
+contracts and the parsing rules independently of the DataFrame code; the
+tests compare the jobs with it. Tables are registered as views by name."""
+
+from __future__ import annotations
+
+from tallyhouse.contracts import CUSTOMERS, DELTA_COLUMNS, ORDER_ITEMS, ORDERS, PRODUCTS, EntityContract
+from tallyhouse.functions.parse import WHITESPACE
+
+_DATE = "'[0-9]{4}-[0-9]{2}-[0-9]{2}'"
+_TS = "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z'"
+_TRIM = "'" + WHITESPACE.replace("'", "''") + "'"
+
+
+def _parsed(col: str, type_name: str) -> str:
+    v = f"c.{col}"
+    if type_name == "bigint":
+        return f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS BIGINT) END"
+    if type_name == "double":
+        return f"CASE WHEN regexp_full_match({v}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST({v} AS DOUBLE) END"
+    if type_name == "boolean":
+        return f"CASE lower({v}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    if type_name == "date":
+        return (
+            f"CASE WHEN regexp_full_match({v}, {_DATE}) THEN CAST(try_strptime({v}, '%Y-%m-%d') AS DATE) "
+            f"WHEN regexp_full_match({v}, {_TS}) AND try_strptime({v}, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL "
+            f"THEN CAST(try_strptime(substr({v}, 1, 10), '%Y-%m-%d') AS DATE) END"
+        )
+    if type_name == "timestamp":
+        return (
+            f"CASE WHEN regexp_full_match({v}, {_TS}) THEN try_strptime({v}, '%Y-%m-%dT%H:%M:%SZ') "
+            f"WHEN regexp_full_match({v}, {_DATE}) THEN try_strptime({v}, '%Y-%m-%d') END"
+        )
+    return v
+
+
+def curated_sql(contract: EntityContract) -> str:
+    """Curated history of one entity as DuckDB SQL."""
+    texts = contract.names + [c for c, _ in DELTA_COLUMNS] + ["load_date"]
+    cleaned = ", ".join(f"nullif(trim(CAST({c} AS VARCHAR), {_TRIM}), '') AS {c}" for c in texts)
+    typed = ", ".join(f"{_parsed(c, t)} AS {c}" for c, t in contract.columns)
+    keep = "coalesce(" + ", ".join(f"c.{c}" for c in contract.names) + ") IS NOT NULL"
+    return (
+        f"SELECT {typed}, upper(c._delta_type) AS _delta_type, c._batch_id, "
+        f"{_parsed('_batch_date', 'timestamp')} AS _batch_date, c.load_type, "
+        f"{_parsed('load_date', 'date')} AS load_date, c.source_file "
+        f"FROM (SELECT {cleaned}, load_type, source_file FROM {contract.raw_table}) c WHERE {keep}"
+    )
+
+
+def current_sql(contract: EntityContract) -> str:
+    """Live rows after applying changes: the last row per key in change order."""
+    order = ", ".join(
+        ["eff DESC", "load_date DESC", "_batch_id DESC NULLS LAST", "source_file DESC", "is_del DESC"]
+        + [f"{c} DESC NULLS LAST" for c in contract.names]
+    )
+    cols = ", ".join(contract.names)
+    return (
+        f"WITH h AS ({curated_sql(contract)}), "
+        f"o AS (SELECT *, coalesce(_batch_date, CAST(load_date AS TIMESTAMP)) AS eff, "
+        f"coalesce(_delta_type = 'DELETE', false) AS is_del FROM h WHERE {contract.key} IS NOT NULL), "
+        f"w AS (SELECT *, row_number() OVER (PARTITION BY {contract.key} ORDER BY {order}) AS rn FROM o) "
+        f"SELECT {cols} FROM w WHERE rn = 1 AND NOT is_del"
+    )
+
+
+CURATE_CUSTOMERS_SQL = curated_sql(CUSTOMERS)
+CURATE_PRODUCTS_SQL = curated_sql(PRODUCTS)
+CURATE_ORDERS_SQL = curated_sql(ORDERS)
+CURATE_ORDER_ITEMS_SQL = curated_sql(ORDER_ITEMS)
+APPLY_DELTAS_SQL = current_sql(ORDERS)
+CURRENT_CUSTOMERS_SQL = current_sql(CUSTOMERS)
+CURRENT_PRODUCTS_SQL = current_sql(PRODUCTS)
+CURRENT_ORDER_ITEMS_SQL = current_sql(ORDER_ITEMS)
