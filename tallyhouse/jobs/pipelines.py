@@ -68,9 +68,10 @@ def refresh_warehouse(spark: SparkSession, root: str, block: bool = True) -> Dat
 
 @job
 def delta_refresh(spark: SparkSession, root: str, run_date: str = "2025-12-29") -> DataFrame:
+    """Build the warehouse from files stored before ``run_date``, then apply that day's drop."""
     store = _store(spark, "delta-refresh")
     raws = _raws(spark, root)
-    wh.curate_history({n: wh.raw_for_day(r, run_date, before=True) for n, r in raws.items()}, store)
+    wh.refresh_warehouse({n: wh.raw_for_day(r, run_date, before=True) for n, r in raws.items()}, store, block=False)
     return wh.delta_refresh(raws, store, run_date)
 
 

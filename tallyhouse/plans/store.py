@@ -150,7 +150,9 @@ class Store:
     def publish(self, df: DataFrame, name: str, run_id: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write a new version of a model table and return it read back."""
         target = self.path("model", name, f"version={run_id}")
-        writer = df.write.mode("overwrite")
+        # A version folder is written whole (a rerun of the same run replaces
+        # it); static mode keeps the commit marker that makes it current.
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)

@@ -104,19 +104,83 @@ def raw_for_day(raw: DataFrame, run_date: str, before: bool = False) -> DataFram
     return raw.where(F.col("load_date") < run_date) if before else raw.where(F.col("load_date") == run_date)
 
 
+def _keys(df: DataFrame, key: str) -> DataFrame:
+    return df.select(key).where(F.col(key).isNotNull()).distinct()
+
+
+def refresh_affected(store: Store, run_id: str, as_of: Column) -> dict[str, DataFrame]:
+    """Rebuild only what the rows loaded by ``run_id`` can change.
+
+    Dimensions: keys touched by the new rows are rebuilt from their full
+    history; other versions are kept. Fact: lines whose item, order,
+    customer or product was touched are rebuilt. Mart: the order dates of
+    removed and rebuilt lines, and the dates a week later (their
+    week-on-week change), are recomputed; other days are kept. Touched key
+    sets are small next to the tables, so the semi and anti joins against
+    them are broadcast at run time by adaptive execution.
+    """
+    hist = _histories(store)
+    new = {n: store.curated(ENTITIES[n]).where(F.col("_run_id") == run_id) for n in LOAD_ORDER}
+    t_cust = _keys(new["customers"], "customer_id")
+    t_prod = _keys(new["products"], "product_id")
+    t_order = _keys(new["orders"], "order_id")
+    t_item = _keys(new["order_items"], "order_item_id")
+
+    def merged_dim(name, build, history, touched, key):
+        old = store.current_version(name)
+        rebuilt = build(history.join(touched, key, "left_semi"))
+        return store.publish(old.join(touched, key, "left_anti").unionByName(rebuilt), name, run_id)
+
+    dim_c = merged_dim("dim_customer", scd2.dim_customer, hist["customers"], t_cust, "customer_id")
+    dim_p = merged_dim("dim_product", scd2.dim_product, hist["products"], t_prod, "product_id")
+
+    old_fact = store.current_version("fact_order_lines")
+    items_h, orders_h = hist["order_items"], hist["orders"]
+    affected_items = (
+        t_item.unionByName(items_h.join(t_order, "order_id", "left_semi").select("order_item_id"))
+        .unionByName(old_fact.join(t_order, "order_id", "left_semi").select("order_item_id"))
+        .unionByName(old_fact.join(t_cust, "customer_id", "left_semi").select("order_item_id"))
+        .unionByName(old_fact.join(t_prod, "product_id", "left_semi").select("order_item_id"))
+        .distinct()
+    )
+    items_now = current_state(items_h.join(affected_items, "order_item_id", "left_semi"), ORDER_ITEMS)
+    orders_now = current_state(orders_h.join(_keys(items_now, "order_id"), "order_id", "left_semi"), ORDERS)
+    rebuilt = star.fact_order_lines(items_now, orders_now, dim_c, dim_p)
+    fact = store.publish(
+        old_fact.join(affected_items, "order_item_id", "left_anti").unionByName(rebuilt), "fact_order_lines", run_id
+    )
+
+    changed_days = (
+        old_fact.join(affected_items, "order_item_id", "left_semi").select("order_date")
+        .unionByName(rebuilt.select("order_date"))
+        .where(F.col("order_date").isNotNull()).distinct()
+    )
+    redo = changed_days.unionByName(changed_days.select(F.date_add("order_date", 7).alias("order_date"))).distinct()
+    needed = redo.unionByName(redo.select(F.date_sub("order_date", 7).alias("order_date"))).distinct()
+    recomputed = revenue.mart_revenue(fact.join(needed, "order_date", "left_semi")).join(redo, "order_date", "left_semi")
+    old_mart = store.current_version("mart_revenue").select(*MART_COLUMNS)
+    mart = store.publish(
+        old_mart.join(redo, "order_date", "left_anti").unionByName(recomputed.select(*MART_COLUMNS)),
+        "mart_revenue", run_id, partition_by=["order_date"],
+    )
+    store.publish(cust.mart_customer_retention(fact, as_of), "mart_customer_retention", run_id)
+    return {"fact": fact, "mart_revenue": mart}
+
+
 def delta_refresh(
     raws: Mapping[str, DataFrame], store: Store, run_date: str, as_of: str = "2025-12-31"
 ) -> DataFrame:
-    """Load one day's files into an existing warehouse and refresh the model.
+    """Load one day's files into an existing warehouse and refresh what they touch.
 
     Only the ``run_date`` partitions are read; files already loaded are
-    skipped, so a second run for the same day changes nothing.
+    skipped, so a second run for the same day loads nothing and changes
+    nothing. Assertions are rerun for the touched entities' tables.
     """
     run_id = new_run_id()
     curate_history({n: raw_for_day(r, run_date) for n, r in raws.items()}, store, run_id)
     histories = _histories(store)
     run_assertions(histories, store, run_id, F.current_timestamp())
-    model = build_model(histories, store, run_id, F.to_date(F.lit(as_of)))
+    model = refresh_affected(store, run_id, F.to_date(F.lit(as_of)))
     return model["mart_revenue"].select(*MART_COLUMNS)
 
 
