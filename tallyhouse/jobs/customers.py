@@ -74,3 +74,12 @@ def narratives(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
         ops.mart_customer_retention(fact, _day(as_of)),
         current(spark, root, CUSTOMERS),
     )
+
+
+@job
+def fulfillment(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery delay and late share per fulfillment center and month, from current orders."""
+    from tallyhouse.contracts import ORDERS
+
+    return ops.fulfillment_performance(current(spark, root, ORDERS))
+

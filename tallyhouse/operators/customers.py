@@ -284,3 +284,26 @@ def customer_narratives(
             yield pdf
 
     return rows.mapInPandas(run, rows.schema)
+
+
+def fulfillment_performance(orders: DataFrame) -> DataFrame:
+    """Delivery against the promised date per fulfillment center and order month.
+
+    Orders with both an estimated and an actual delivery date count as
+    delivered; delay is actual minus estimated in days (negative is early).
+    """
+    delivered = orders.where(
+        F.col("estimated_delivery_date").isNotNull() & F.col("actual_delivery_date").isNotNull()
+    )
+    delay = F.datediff("actual_delivery_date", "estimated_delivery_date")
+    from tallyhouse.functions.parse import utc_date
+
+    month = F.trunc(utc_date(F.col("order_date")), "month")
+    return delivered.groupBy(
+        F.coalesce(F.col("fulfillment_center"), F.lit("unknown")).alias("fulfillment_center"),
+        month.alias("order_month"),
+    ).agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.avg(delay).cast("double").alias("avg_delay_days"),
+        (F.count_if(delay > 0) / F.count(F.lit(1))).cast("double").alias("late_share"),
+    )

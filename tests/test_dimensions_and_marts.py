@@ -86,3 +86,19 @@ def test_revenue_trend_all_rows_equal_region_sums(spark, sf001):
     alls = trend.where(F.col("region") == "ALL").select("grain", "period_start", "revenue")
     mismatched = totals.join(alls, ["grain", "period_start"], "full").where(~(F.col("s") == F.col("revenue")))
     assert mismatched.count() == 0
+
+
+def test_fulfillment_performance_on_made_up_orders(spark):
+    from tallyhouse.operators.customers import fulfillment_performance
+
+    rows = [
+        ("o1", dt.datetime(2024, 5, 3), "FC-1", dt.date(2024, 5, 10), dt.date(2024, 5, 12)),
+        ("o2", dt.datetime(2024, 5, 20), "FC-1", dt.date(2024, 5, 25), dt.date(2024, 5, 24)),
+        ("o3", dt.datetime(2024, 5, 21), "FC-1", dt.date(2024, 5, 25), None),
+        ("o4", dt.datetime(2024, 6, 1), None, dt.date(2024, 6, 5), dt.date(2024, 6, 5)),
+    ]
+    orders = spark.createDataFrame(rows, "order_id string, order_date timestamp, fulfillment_center string, "
+                                         "estimated_delivery_date date, actual_delivery_date date")
+    got = {(r.fulfillment_center, r.order_month): (r.delivered_orders, r.avg_delay_days, r.late_share)
+           for r in fulfillment_performance(orders).collect()}
+    assert got == {("FC-1", dt.date(2024, 5, 1)): (2, 0.5, 0.5), ("unknown", dt.date(2024, 6, 1)): (1, 0.0, 0.0)}
