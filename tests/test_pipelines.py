@@ -8,10 +8,10 @@ from tallyhouse.jobs import pipelines
 from tests.compare import rows_of_spark
 
 
-def test_delta_refresh_equals_full_refresh_up_to_that_day(spark, sf001):
+def test_delta_refresh_equals_full_refresh_up_to_that_day(spark, sf0001):
     day = "2025-06-30"
-    delta = pipelines.delta_refresh(spark, sf001, run_date=day)
-    full = pipelines.refresh_warehouse(spark, sf001, block=False)
+    delta = pipelines.delta_refresh(spark, sf0001, run_date=day)
+    full = pipelines.refresh_warehouse(spark, sf0001, block=False)
     # The full refresh sees every day; compare on a warehouse cut at the same day.
     from tallyhouse.contracts import ENTITIES
     from tallyhouse.plans import warehouse as wh
@@ -19,20 +19,20 @@ def test_delta_refresh_equals_full_refresh_up_to_that_day(spark, sf001):
     from tallyhouse.session import work_dir
     from tallyhouse.sources.tables import read_table
 
-    raws = {n: read_table(spark, sf001, c.raw_table).where(F.col("load_date") <= day) for n, c in ENTITIES.items()}
+    raws = {n: read_table(spark, sf0001, c.raw_table).where(F.col("load_date") <= day) for n, c in ENTITIES.items()}
     cut = wh.refresh_warehouse(raws, Store(spark, work_dir(spark, "cut")), block=False)
     assert rows_of_spark(delta) == rows_of_spark(cut)
     assert full.count() >= cut.count()
 
 
-def test_curate_history_twice_adds_nothing(spark, sf001):
+def test_curate_history_twice_adds_nothing(spark, sf0001):
     from tallyhouse.contracts import ENTITIES
     from tallyhouse.plans import warehouse as wh
     from tallyhouse.plans.store import Store
     from tallyhouse.session import work_dir
     from tallyhouse.sources.tables import read_table
 
-    raws = {n: read_table(spark, sf001, c.raw_table) for n, c in ENTITIES.items()}
+    raws = {n: read_table(spark, sf0001, c.raw_table) for n, c in ENTITIES.items()}
     store = Store(spark, work_dir(spark, "twice"))
     first = rows_of_spark(wh.curate_history(raws, store))
     second = rows_of_spark(wh.curate_history(raws, store))
@@ -42,14 +42,14 @@ def test_curate_history_twice_adds_nothing(spark, sf001):
     assert total == curated
 
 
-def test_incremental_days_rebuild_the_history(spark, sf001):
+def test_incremental_days_rebuild_the_history(spark, sf0001):
     from tallyhouse.contracts import ORDERS
     from tallyhouse.plans import warehouse as wh
     from tallyhouse.plans.store import Store
     from tallyhouse.session import work_dir
     from tallyhouse.sources.tables import read_table
 
-    raw = read_table(spark, sf001, ORDERS.raw_table)
+    raw = read_table(spark, sf0001, ORDERS.raw_table)
     store = Store(spark, work_dir(spark, "days"))
     parts = [wh.incremental_load(raw.where(F.col("load_type") == "full"), ORDERS, store, None, full=True)]
     days = sorted(r[0] for r in raw.where(F.col("load_type") == "delta").select("load_date").distinct().collect())[:6]
