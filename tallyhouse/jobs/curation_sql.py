@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for curation and current state, written from the
+"""SQL (DuckDB) stating curation and current state, written from the
 contracts and the parsing rules independently of the DataFrame code; the
 tests compare the jobs with it. Tables are registered as views by name."""
 

@@ -11,7 +11,7 @@ import datetime as dt
 import decimal
 from collections import defaultdict
 
-from tallyhouse.jobs import reference, warehouse
+from tallyhouse.jobs import curation_sql, warehouse
 from tests.compare import duck, rows_of_spark
 
 OPEN = dt.datetime(1900, 1, 1)
@@ -68,7 +68,7 @@ def test_dim_customer_matches_brute_force(spark, sf001):
 
     con = duck(sf001)
     names = [c for c in CUSTOMERS.names if c != "customer_id"]
-    by_key = _ordered(con, reference.CURATE_CUSTOMERS_SQL, "customer_id", names)
+    by_key = _ordered(con, curation_sql.CURATE_CUSTOMERS_SQL, "customer_id", names)
     want = []
     for cid, rows in by_key.items():
         for v in _walk_versions(rows, ["customer_tier", "country"]):
@@ -86,8 +86,8 @@ def test_mart_revenue_matches_brute_force(spark, sf001):
     from tallyhouse.contracts import CUSTOMERS, PRODUCTS
 
     con = duck(sf001)
-    cust = _ordered(con, reference.CURATE_CUSTOMERS_SQL, "customer_id", [c for c in CUSTOMERS.names if c != "customer_id"])
-    prod = _ordered(con, reference.CURATE_PRODUCTS_SQL, "product_id", [c for c in PRODUCTS.names if c != "product_id"])
+    cust = _ordered(con, curation_sql.CURATE_CUSTOMERS_SQL, "customer_id", [c for c in CUSTOMERS.names if c != "customer_id"])
+    prod = _ordered(con, curation_sql.CURATE_PRODUCTS_SQL, "product_id", [c for c in PRODUCTS.names if c != "product_id"])
     cust_v = {k: _walk_versions(r, ["customer_tier", "country"]) for k, r in cust.items()}
     prod_v = {k: _walk_versions(r, ["category", "unit_price"]) for k, r in prod.items()}
 
@@ -100,9 +100,9 @@ def test_mart_revenue_matches_brute_force(spark, sf001):
         return "unknown"
 
     orders = {r[0]: (r[1], r[2]) for r in con.execute(
-        f"SELECT order_id, customer_id, order_date FROM ({reference.APPLY_DELTAS_SQL})").fetchall()}
+        f"SELECT order_id, customer_id, order_date FROM ({curation_sql.APPLY_DELTAS_SQL})").fetchall()}
     items = con.execute(
-        f"SELECT order_id, product_id, quantity, unit_price_at_purchase FROM ({reference.CURRENT_ORDER_ITEMS_SQL})").fetchall()
+        f"SELECT order_id, product_id, quantity, unit_price_at_purchase FROM ({curation_sql.CURRENT_ORDER_ITEMS_SQL})").fetchall()
     revenue, order_sets = defaultdict(decimal.Decimal), defaultdict(set)
     for oid, pid, qty, price in items:
         if oid not in orders:
