@@ -15,11 +15,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.contracts import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, EntityContract
+from tallyhouse.contracts import ENTITIES, ORDER_ITEMS, ORDERS, EntityContract
 from tallyhouse.functions.parse import utc_date
 from tallyhouse.operators import customers as cust
 from tallyhouse.operators import quality, revenue, scd2, star
-from tallyhouse.operators.curate import curate, curated_columns
+from tallyhouse.operators.curate import curated_columns
 from tallyhouse.operators.history import current_state
 from tallyhouse.plans.store import Store, new_run_id
 
@@ -211,6 +211,3 @@ def merge_dim_customer(existing: DataFrame, history: DataFrame, day_rows: DataFr
     kept = existing.join(touched, "customer_id", "left_anti")
     return kept.unionByName(rebuilt)
 
-
-def curate_entity(raw: DataFrame, contract: EntityContract) -> DataFrame:
-    return curate(raw, contract)
