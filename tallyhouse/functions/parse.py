@@ -100,3 +100,44 @@ def utc_timestamp_literal(text: str) -> Column:
 
 def date_literal(text: str) -> Column:
     return F.to_date(F.lit(text), "yyyy-MM-dd")
+
+
+# The same rules as SQL text. Curation builds hundreds of expressions per
+# table; handing them to Spark as text in one ``selectExpr`` call keeps plan
+# construction on the JVM instead of one Python round trip per function.
+
+def _sql_string(text: str) -> str:
+    return "'" + "".join(c if c.isalnum() or c in "_-:." else "\\u%04x" % ord(c) for c in text) + "'"
+
+
+_SQL_WHITESPACE = _sql_string(WHITESPACE)
+_SQL_TS_FORMAT = '"' + _TIMESTAMP_FORMAT + '"'
+
+
+def clean_sql(name: str) -> str:
+    return f"nullif(btrim(CAST(`{name}` AS STRING), {_SQL_WHITESPACE}), '')"
+
+
+def parse_sql(name: str, type_name: str) -> str:
+    """SQL text parsing an already cleaned string column as a contract type."""
+    c = f"`{name}`"
+    if type_name == "bigint":
+        expr = f"CASE WHEN {c} RLIKE '{_BIGINT}' THEN try_cast({c} AS BIGINT) END"
+    elif type_name == "double":
+        expr = f"CASE WHEN {c} RLIKE '{_DECIMAL}' THEN try_cast({c} AS DOUBLE) END"
+    elif type_name == "boolean":
+        expr = f"CASE lower({c}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    elif type_name == "timestamp":
+        expr = (
+            f"CASE WHEN {c} RLIKE '{_ISO_TIMESTAMP}' THEN try_to_timestamp({c}, {_SQL_TS_FORMAT}) "
+            f"WHEN {c} RLIKE '{_ISO_DATE}' THEN try_to_timestamp(concat({c}, 'T00:00:00Z'), {_SQL_TS_FORMAT}) END"
+        )
+    elif type_name == "date":
+        expr = (
+            f"CASE WHEN {c} RLIKE '{_ISO_DATE}' THEN try_to_date({c}, 'yyyy-MM-dd') "
+            f"WHEN {c} RLIKE '{_ISO_TIMESTAMP}' AND try_to_timestamp({c}, {_SQL_TS_FORMAT}) IS NOT NULL "
+            f"THEN try_to_date(substring({c}, 1, 10), 'yyyy-MM-dd') END"
+        )
+    else:
+        expr = c
+    return f"CAST({expr} AS {type_name.upper()})"

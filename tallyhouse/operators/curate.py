@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts import DELTA_COLUMNS, EntityContract
-from tallyhouse.functions.parse import clean, parse_as, parse_date, parse_timestamp
+from tallyhouse.functions.parse import clean_sql, parse_sql
 
 LINEAGE = ["load_type", "load_date", "source_file"]
 
@@ -29,30 +29,35 @@ def _raw_or_null(df: DataFrame, name: str) -> Column:
 
 def has_content(raw: DataFrame, contract: EntityContract) -> Column:
     """True when some contract column of a raw row is non-blank (the row is kept)."""
-    return F.coalesce(*[clean(_raw_or_null(raw, c).cast("string")) for c in contract.names]).isNotNull()
+    present = [c for c in contract.names if c in raw.columns]
+    return F.expr("coalesce(" + ", ".join(clean_sql(c) for c in present) + ") IS NOT NULL")
 
 
 def curate(raw: DataFrame, contract: EntityContract) -> DataFrame:
     """Type one entity's raw rows; one output row per kept raw row.
 
     Cleaning runs in its own projection so every parser reads an already
-    trimmed column instead of repeating the trim.
+    trimmed column instead of repeating the trim. Expressions are passed as
+    SQL text (see :func:`tallyhouse.functions.parse.parse_sql`).
     """
     text_columns = contract.names + [c for c, _ in DELTA_COLUMNS] + ["load_date"]
-    cleaned = raw.select(
-        *[clean(_raw_or_null(raw, c).cast("string")).alias(c) for c in text_columns],
-        F.col("load_type"),
-        F.col("source_file"),
+    cleaned = raw.selectExpr(
+        *[
+            (clean_sql(c) if c in raw.columns else "CAST(NULL AS STRING)") + f" AS `{c}`"
+            for c in text_columns
+        ],
+        "load_type",
+        "source_file",
     )
-    kept = cleaned.where(F.coalesce(*[F.col(c) for c in contract.names]).isNotNull())
-    return kept.select(
-        *[parse_as(F.col(name), t).alias(name) for name, t in contract.columns],
-        F.upper(F.col("_delta_type")).alias("_delta_type"),
-        F.col("_batch_id"),
-        parse_timestamp(F.col("_batch_date")).alias("_batch_date"),
-        F.col("load_type"),
-        parse_date(F.col("load_date")).alias("load_date"),
-        F.col("source_file"),
+    kept = cleaned.where("coalesce(" + ", ".join(f"`{c}`" for c in contract.names) + ") IS NOT NULL")
+    return kept.selectExpr(
+        *[f"{parse_sql(name, t)} AS `{name}`" for name, t in contract.columns],
+        "upper(`_delta_type`) AS `_delta_type`",
+        "`_batch_id`",
+        f"{parse_sql('_batch_date', 'timestamp')} AS `_batch_date`",
+        "load_type",
+        f"{parse_sql('load_date', 'date')} AS `load_date`",
+        "source_file",
     )
 
 

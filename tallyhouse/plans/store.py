@@ -87,8 +87,12 @@ class Store:
         fresh = raw.join(done, "source_file", "left_anti")
         typed = curate(fresh, contract)
         stamped = typed.withColumn("_loaded_at", loaded_at).withColumn("_run_id", F.lit(run_id))
+        # Rebalance on the partition column before a partitioned write: each
+        # day is written by few tasks (no file per task per day), while
+        # adaptive execution splits a day that holds a large share of rows.
         (
-            stamped.write.mode("append")
+            stamped.hint("rebalance", "load_date")
+            .write.mode("append")
             .partitionBy("load_date")
             .parquet(self.path("curated", contract.name))
         )
@@ -152,6 +156,8 @@ class Store:
         target = self.path("model", name, f"version={run_id}")
         # A version folder is written whole (a rerun of the same run replaces
         # it); static mode keeps the commit marker that makes it current.
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -74,7 +74,7 @@ def build_model(histories: Mapping[str, DataFrame], store: Store, run_id: str, a
         run_id,
         partition_by=None,
     )
-    mart = store.publish(revenue.mart_revenue(fact), "mart_revenue", run_id, partition_by=["order_date"])
+    mart = store.publish(revenue.mart_revenue(fact), "mart_revenue", run_id)
     store.publish(cust.mart_customer_retention(fact, as_of), "mart_customer_retention", run_id)
     store.publish(cust.mart_customer_segments(fact, as_of), "mart_customer_segments", run_id)
     return {"fact": fact, "mart_revenue": mart}
@@ -161,7 +161,7 @@ def refresh_affected(store: Store, run_id: str, as_of: Column) -> dict[str, Data
     old_mart = store.current_version("mart_revenue").select(*MART_COLUMNS)
     mart = store.publish(
         old_mart.join(redo, "order_date", "left_anti").unionByName(recomputed.select(*MART_COLUMNS)),
-        "mart_revenue", run_id, partition_by=["order_date"],
+        "mart_revenue", run_id,
     )
     store.publish(cust.mart_customer_retention(fact, as_of), "mart_customer_retention", run_id)
     return {"fact": fact, "mart_revenue": mart}
