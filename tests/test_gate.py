@@ -103,3 +103,29 @@ def test_sample_splits_lines_like_splitlines(spark):
     df = spark.createDataFrame([(1, len(body), bytearray(body))], "file_id bigint, size_bytes bigint, head binary")
     r = gate.sample_file_heads(df).first()
     assert r.sample_lines == ["a,b", "c,d", "e", "f", "", "x", "x"]
+
+
+def test_delimiter_counts_and_ties(spark):
+    lines = [("a,b\tc",), ("a|b|c",), ("a;b,c;d",), ("abc",), ("a\tb,c",)]
+    df = spark.createDataFrame(lines, "line string")
+    got = [r.delimiter for r in df.select(*gate.delimiter_columns(F.col("line"))).collect()]
+    assert got == ["comma", "pipe", "semicolon", "comma", "comma"]
+
+
+def test_schema_drift_labels(spark):
+    rows = [
+        (1, ["a", "b", "c"], ["a", "b", "c"]),
+        (2, ["a", "b", "c"], ["a", "b"]),
+        (3, ["a", "b", "c"], ["a", "b", "c", "d"]),
+        (4, ["a", "b", "c"], ["a", "x", "c"]),
+        (5, ["a", "b", "c"], ["b", "a", "c"]),
+    ]
+    df = spark.createDataFrame(rows, "file_id long, expected array<string>, header array<string>")
+    got = {r.file_id: (r.drift, r.missing, r.unexpected) for r in gate.diff_schema(df).collect()}
+    assert got == {
+        1: (None, [], []),
+        2: ("missing_column", ["c"], []),
+        3: ("unexpected_column", [], ["d"]),
+        4: ("column_name_mismatch", ["b"], ["x"]),
+        5: ("column_name_mismatch", [], []),
+    }
