@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.contracts import CUSTOMERS, PRODUCTS
 from tallyhouse.jobs.common import job, current, star
 from tallyhouse.operators import customers as ops
+from tallyhouse.session import checkpointed
 
 AS_OF = "2025-12-31"
 
@@ -68,7 +69,7 @@ def churn_watchlist(spark: SparkSession, root: str, as_of: str = AS_OF, k: int =
 
 @job
 def narratives(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    fact = star(spark, root).checkpoint()
+    fact = checkpointed(star(spark, root))
     return ops.customer_narratives(
         ops.mart_customer_segments(fact, _day(as_of)),
         ops.mart_customer_retention(fact, _day(as_of)),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import global_row_number, ntile_of
+from tallyhouse.session import checkpointed
 from tallyhouse.operators.revenue import MONEY, money_sum
 from tallyhouse.operators.scd2 import stock_band
 
@@ -140,14 +141,12 @@ def rfm_segment(r: Column, f: Column, m: Column) -> Column:
 def mart_customer_segments(fact: DataFrame, as_of: Column) -> DataFrame:
     """RFM quintile scores (5 best) and segment per customer.
 
-    Each ranking samples its input to pick range bounds, so the per-customer
-    table is checkpointed (to the shared checkpoint folder) before and after
-    every ranking; lineage stays one step long and a lost executor only
-    recomputes from the last checkpoint.
+    The measures are checkpointed, as the first ranking samples them before it
+    reads them; each ranking then leaves a checkpoint for the next.
     """
-    m = rfm_measures(fact, as_of).checkpoint()
-    m = _score(m, [F.col("recency_days").asc()], "rfm_recency_score").checkpoint()
-    m = _score(m, [F.col("frequency").desc()], "rfm_frequency_score").checkpoint()
+    m = checkpointed(rfm_measures(fact, as_of))
+    m = _score(m, [F.col("recency_days").asc()], "rfm_recency_score")
+    m = _score(m, [F.col("frequency").desc()], "rfm_frequency_score")
     m = _score(m, [F.col("monetary").desc()], "rfm_monetary_score")
     return m.select(
         "customer_id", "recency_days", "frequency", "monetary",
@@ -179,9 +178,8 @@ def churn_training_set(fact: DataFrame, as_of: Column, horizon_days: int = 90) -
         fact.where(F.col("customer_id").isNotNull() & (F.col("order_date") > start) & (F.col("order_date") <= as_of))
         .select("customer_id").distinct().withColumn("_ordered", F.lit(1))
     )
-    return past.join(recent, "customer_id", "left").select(
-        "customer_id", *FEATURES, F.when(F.col("_ordered").isNull(), 1.0).otherwise(0.0).alias("churned")
-    ).checkpoint()
+    churned = F.when(F.col("_ordered").isNull(), 1.0).otherwise(0.0).alias("churned")
+    return checkpointed(past.join(recent, "customer_id", "left").select("customer_id", *FEATURES, churned))
 
 
 def fit_churn_model(training: DataFrame):
@@ -209,7 +207,7 @@ def churn_scores(fact: DataFrame, as_of: Column, horizon_days: int = 90) -> Data
 
     The fact feeds three aggregations here, so it is checkpointed once.
     """
-    fact = fact.checkpoint()
+    fact = checkpointed(fact)
     model = fit_churn_model(churn_training_set(fact, as_of, horizon_days))
     return score_churn(model, mart_customer_segments(fact, as_of))
 

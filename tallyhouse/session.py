@@ -8,9 +8,11 @@ checkpoints.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs assume: adaptive execution (runtime coalescing, skew-join
 # splitting, runtime broadcast of small sides), UTC session time, strict CSV
@@ -39,13 +41,16 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this is a shared file system every executor can reach. The
-    library never falls back to a machine-local folder: when the setting is
-    missing it raises, and the caller must set it.
+    On a cluster this is a shared file system every executor can reach, and a
+    missing setting is an error. Only a session that runs wholly on this
+    machine gets a temporary folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -54,6 +59,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there.
+
+    Cuts the lineage and survives a lost executor, which a cached table does not.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        root = checkpoint_root(df.sparkSession)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/tallyhouse/{name}-{uuid.uuid4().hex[:12]}"
