@@ -89,11 +89,11 @@ def merge_dim_customer(spark: SparkSession, root: str, run_date: str = "2024-07-
     raw = read_table(spark, root, CUSTOMERS.raw_table)
     run_id = new_run_id()
     store.load(wh.raw_for_day(raw, run_date, before=True), CUSTOMERS, run_id)
-    history = store.curated(CUSTOMERS).drop("_loaded_at", "_run_id")
+    history = store.curated(CUSTOMERS).drop(*wh.LOAD_COLUMNS)
     existing = store.publish(scd2.dim_customer(history), "dim_customer", run_id)
     day_run = new_run_id()
     store.load(wh.raw_for_day(raw, run_date), CUSTOMERS, day_run)
-    day_rows = store.curated(CUSTOMERS).where(F.col("_run_id") == day_run).drop("_loaded_at", "_run_id")
+    day_rows = store.curated(CUSTOMERS).where(F.col("_run_id") == day_run).drop(*wh.LOAD_COLUMNS)
     merged = wh.merge_dim_customer(existing, history, day_rows)
     return store.publish(merged, "dim_customer", day_run)
 

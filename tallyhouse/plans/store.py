@@ -6,31 +6,40 @@ Layout under one root folder::
                                           _loaded_at and _run_id columns
     ledger/                               one row per loaded source file
                                           (the commit record of each load)
+    model_loads/                          which attempts each model version
+                                          contains
     ingestion_log/, quality_failures/     governance logs, append-only
     model/{name}/version=.../             dimensions, fact and marts; a new
                                           version per refresh
 
-A load appends curated rows first and its ledger rows last. Readers only
-see rows of runs present in the ledger, so a load that stops half way is
-invisible and is simply run again: nothing is applied twice. Model outputs
-are written to a new version folder and become current once Spark's commit
-marker is written, so readers never see a half-written refresh.
+A load appends curated rows first and its ledger rows last. Every attempt has
+an id of its own, and readers only see rows of attempts in the ledger. So what
+a stopped load left behind stays invisible, even if the load is run again
+under the same run id: nothing is applied twice.
+
+Model outputs are written to a new version folder. A refresh ends by recording
+its version and the attempts that it contains; readers take the newest
+recorded version, and the next refresh starts from the attempts that no
+recorded version has.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts import EntityContract
 from tallyhouse.operators.curate import curate, has_content
+from tallyhouse.sources.storage import open_storage
 
 LEDGER_SCHEMA = (
     "entity string, source_file string, load_type string, load_date date, raw_rows bigint, "
-    "loaded_rows bigint, run_id string, loaded_at timestamp"
+    "loaded_rows bigint, raw_bytes bigint, run_id string, attempt_id string, loaded_at timestamp"
 )
 
 
@@ -39,12 +48,6 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def _filesystem(root: str):
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(root if "://" in root else "file://" + root)
-
-
 class Store:
     """One warehouse root (a shared folder)."""
 
@@ -56,37 +59,38 @@ class Store:
         return "/".join([self.root, *parts])
 
     def exists(self, *parts: str) -> bool:
-        from pyarrow import fs
-
-        filesystem, base = _filesystem(self.path(*parts))
+        filesystem, base = open_storage(self.path(*parts))
         return filesystem.get_file_info(base).type != fs.FileType.NotFound
 
     # --- ledger and curated history -------------------------------------------
 
     def ledger(self) -> DataFrame:
-        if not self.exists("ledger", "_SUCCESS") and not self.exists("ledger"):
+        if not self.exists("ledger"):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path("ledger"))
 
     def curated(self, contract: EntityContract) -> DataFrame:
-        """Committed curated rows of one entity (uncommitted runs are ignored)."""
+        """Committed curated rows of one entity; those of unfinished attempts are ignored."""
         if not self.exists("curated", contract.name):
             raise FileNotFoundError(self.path("curated", contract.name))
         rows = self.spark.read.parquet(self.path("curated", contract.name))
-        runs = self.ledger().where(F.col("entity") == contract.name).select(F.col("run_id").alias("_run_id")).distinct()
-        return rows.join(runs, "_run_id", "left_semi")
+        loads = self.ledger().where(F.col("entity") == contract.name).select(F.col("attempt_id").alias("_attempt_id")).distinct()
+        return rows.join(loads, "_attempt_id", "left_semi")
 
     def load(self, raw: DataFrame, contract: EntityContract, run_id: str, loaded_at: F.Column | None = None) -> DataFrame:
         """Append the not-yet-loaded source files of ``raw`` to curated history.
 
-        Returns the per-file counts written to the ledger for this run.
+        Returns the per-file counts written to the ledger by this call. If all
+        files are loaded already, nothing is written.
         """
-        spark = self.spark
+        began, attempt = time.monotonic(), uuid.uuid4().hex
         loaded_at = loaded_at if loaded_at is not None else F.current_timestamp()
         done = self.ledger().where(F.col("entity") == contract.name).select("source_file")
         fresh = raw.join(done, "source_file", "left_anti")
+        if self.exists("curated", contract.name) and fresh.isEmpty():
+            return self.ledger().where("false")
         typed = curate(fresh, contract)
-        stamped = typed.withColumn("_loaded_at", loaded_at).withColumn("_run_id", F.lit(run_id))
+        stamped = typed.withColumns({"_loaded_at": loaded_at, "_run_id": F.lit(run_id), "_attempt_id": F.lit(attempt)})
         # Rebalance on the partition column before a partitioned write: each
         # day is written by few tasks (no file per task per day), while
         # adaptive execution splits a day that holds a large share of rows.
@@ -101,6 +105,7 @@ class Store:
         counts = fresh.groupBy("source_file").agg(
             F.count(F.lit(1)).alias("raw_rows"),
             F.count_if(has_content(fresh, contract)).alias("loaded_rows"),
+            F.sum(F.octet_length(F.concat_ws(",", *(c for c in contract.names if c in fresh.columns))) + 1).alias("raw_bytes"),
             F.first("load_type").alias("load_type"),
             F.first("load_date").alias("_ld"),
         )
@@ -111,26 +116,28 @@ class Store:
             F.to_date("_ld").alias("load_date"),
             "raw_rows",
             "loaded_rows",
+            "raw_bytes",
             F.lit(run_id).alias("run_id"),
+            F.lit(attempt).alias("attempt_id"),
             loaded_at.alias("loaded_at"),
         )
         ledger_rows.write.mode("append").parquet(self.path("ledger"))
-        this_run = self.ledger().where((F.col("entity") == contract.name) & (F.col("run_id") == run_id))
-        self.append_ingestion(contract, run_id, this_run)
-        return this_run
+        written = self.ledger().where(F.col("attempt_id") == attempt)
+        self.append_ingestion(contract, run_id, written, time.monotonic() - began)
+        return written
 
-    def append_ingestion(self, contract: EntityContract, run_id: str, ledger_rows: DataFrame) -> None:
-        """One ingestion log row per (entity, load type) loaded in this run."""
+    def append_ingestion(self, contract: EntityContract, run_id: str, ledger_rows: DataFrame, seconds: float) -> None:
+        """One ingestion log row per load type that a load of ``seconds`` brought in."""
         rows = ledger_rows.groupBy("load_type").agg(
-            F.sum("loaded_rows").alias("rows_processed"), F.min("loaded_at").alias("started_at")
+            F.sum("loaded_rows").alias("rows_processed"), F.sum("raw_bytes").alias("bytes_processed"), F.min("loaded_at").alias("started_at")
         )
         rows.select(
             F.lit(f"curate_{contract.name}").alias("pipeline_name"),
             F.lit(contract.name).alias("entity_type"),
             "load_type",
             F.col("rows_processed").cast("bigint").alias("rows_processed"),
-            F.lit(0).cast("bigint").alias("bytes_processed"),
-            F.lit(None).cast("double").alias("duration_seconds"),
+            "bytes_processed",
+            F.lit(seconds).alias("duration_seconds"),
             F.lit("SUCCESS").alias("status"),
             "started_at",
             F.current_timestamp().alias("completed_at"),
@@ -164,15 +171,29 @@ class Store:
         writer.parquet(target)
         return self.spark.read.parquet(target)
 
-    def current_version(self, name: str) -> DataFrame:
-        """The newest committed version of a model table."""
-        from pyarrow import fs
-
-        filesystem, base = _filesystem(self.path("model", name))
+    def pending_loads(self) -> DataFrame:
+        """``attempt_id`` of all loads that no recorded model version contains."""
+        loads = self.ledger().select("attempt_id").distinct()
+        if not self.exists("model_loads"):
+            return loads
+        return loads.join(self.spark.read.parquet(self.path("model_loads")), "attempt_id", "left_anti")
+
+    def record_model(self, version: str, loads: DataFrame) -> None:
+        """Make ``version`` current; it contains ``loads`` besides those of earlier versions."""
+        loads.select(F.lit(version).alias("version"), "attempt_id").write.mode("append").parquet(self.path("model_loads"))
+
+    def model(self, name: str) -> DataFrame:
+        """The newest version of a model table that a finished refresh recorded."""
+        recorded = self.spark.read.parquet(self.path("model_loads")).select("version").distinct().collect()
+        return self.current_version(name, {f"version={r.version}" for r in recorded})
+
+    def current_version(self, name: str, among: set[str] | None = None) -> DataFrame:
+        """The newest wholly written version of a table, of those in ``among`` if given."""
+        filesystem, base = open_storage(self.path("model", name))
         infos = filesystem.get_file_info(fs.FileSelector(base, allow_not_found=True))
         versions = sorted(
             i.base_name for i in infos
-            if i.type == fs.FileType.Directory and i.base_name.startswith("version=")
+            if i.type == fs.FileType.Directory and i.base_name.startswith("version=") and (among is None or i.base_name in among)
             and filesystem.get_file_info(f"{i.path}/_SUCCESS").type == fs.FileType.File
         )
         if not versions:

@@ -22,7 +22,9 @@ from tallyhouse.operators import quality, revenue, scd2, star
 from tallyhouse.operators.curate import curated_columns
 from tallyhouse.operators.history import current_state
 from tallyhouse.plans.store import Store, new_run_id
+from tallyhouse.session import checkpointed
 
+LOAD_COLUMNS = ("_loaded_at", "_run_id", "_attempt_id")
 LOAD_ORDER = ["customers", "products", "orders", "order_items"]
 
 
@@ -39,13 +41,13 @@ def curate_history(raws: Mapping[str, DataFrame], store: Store, run_id: str | No
 
 
 def _histories(store: Store) -> dict[str, DataFrame]:
-    return {name: store.curated(ENTITIES[name]).drop("_loaded_at", "_run_id") for name in LOAD_ORDER}
+    return {name: store.curated(ENTITIES[name]).drop(*LOAD_COLUMNS) for name in LOAD_ORDER}
 
 
 def run_assertions(histories: Mapping[str, DataFrame], store: Store | None, run_id: str, execution_time: Column) -> tuple[DataFrame, bool]:
     """Run the ten assertions; record failures; return results and whether all passed."""
     # Each current state feeds several assertions: checkpoint it once.
-    current = {n: current_state(h, ENTITIES[n]).checkpoint() for n, h in histories.items()}
+    current = {n: checkpointed(current_state(h, ENTITIES[n])) for n, h in histories.items()}
     checks = quality.assertions(
         histories["customers"], histories["orders"], histories["order_items"],
         current["customers"], current["orders"], current["order_items"], current["products"],
@@ -58,7 +60,12 @@ def run_assertions(histories: Mapping[str, DataFrame], store: Store | None, run_
 
 
 def build_model(histories: Mapping[str, DataFrame], store: Store, run_id: str, as_of: Column) -> dict[str, DataFrame]:
-    """Dimensions, date spine, fact and marts, each published as a new version."""
+    """Dimensions, date spine, fact and marts, each published as a new version.
+
+    ``histories`` must be those of ``store``: every load in its ledger counts
+    as contained in the new version.
+    """
+    loads = checkpointed(store.pending_loads())
     dim_c = store.publish(scd2.dim_customer(histories["customers"]), "dim_customer", run_id)
     dim_p = store.publish(scd2.dim_product(histories["products"]), "dim_product", run_id)
     orders = histories["orders"]
@@ -77,6 +84,7 @@ def build_model(histories: Mapping[str, DataFrame], store: Store, run_id: str, a
     mart = store.publish(revenue.mart_revenue(fact), "mart_revenue", run_id)
     store.publish(cust.mart_customer_retention(fact, as_of), "mart_customer_retention", run_id)
     store.publish(cust.mart_customer_segments(fact, as_of), "mart_customer_segments", run_id)
+    store.record_model(run_id, loads)
     return {"fact": fact, "mart_revenue": mart}
 
 
@@ -108,8 +116,8 @@ def _keys(df: DataFrame, key: str) -> DataFrame:
     return df.select(key).where(F.col(key).isNotNull()).distinct()
 
 
-def refresh_affected(store: Store, run_id: str, as_of: Column) -> dict[str, DataFrame]:
-    """Rebuild only what the rows loaded by ``run_id`` can change.
+def refresh_affected(store: Store, run_id: str, loads: DataFrame, as_of: Column) -> dict[str, DataFrame]:
+    """Rebuild only what the rows of ``loads`` (``attempt_id``) can change.
 
     Dimensions: keys touched by the new rows are rebuilt from their full
     history; other versions are kept. Fact: lines whose item, order,
@@ -120,21 +128,22 @@ def refresh_affected(store: Store, run_id: str, as_of: Column) -> dict[str, Data
     them are broadcast at run time by adaptive execution.
     """
     hist = _histories(store)
-    new = {n: store.curated(ENTITIES[n]).where(F.col("_run_id") == run_id) for n in LOAD_ORDER}
+    arrived = loads.select(F.col("attempt_id").alias("_attempt_id"))
+    new = {n: store.curated(ENTITIES[n]).join(arrived, "_attempt_id", "left_semi") for n in LOAD_ORDER}
     t_cust = _keys(new["customers"], "customer_id")
     t_prod = _keys(new["products"], "product_id")
     t_order = _keys(new["orders"], "order_id")
     t_item = _keys(new["order_items"], "order_item_id")
 
     def merged_dim(name, build, history, touched, key):
-        old = store.current_version(name)
+        old = store.model(name)
         rebuilt = build(history.join(touched, key, "left_semi"))
         return store.publish(old.join(touched, key, "left_anti").unionByName(rebuilt), name, run_id)
 
     dim_c = merged_dim("dim_customer", scd2.dim_customer, hist["customers"], t_cust, "customer_id")
     dim_p = merged_dim("dim_product", scd2.dim_product, hist["products"], t_prod, "product_id")
 
-    old_fact = store.current_version("fact_order_lines")
+    old_fact = store.model("fact_order_lines")
     items_h, orders_h = hist["order_items"], hist["orders"]
     affected_items = (
         t_item.unionByName(items_h.join(t_order, "order_id", "left_semi").select("order_item_id"))
@@ -158,12 +167,15 @@ def refresh_affected(store: Store, run_id: str, as_of: Column) -> dict[str, Data
     redo = changed_days.unionByName(changed_days.select(F.date_add("order_date", 7).alias("order_date"))).distinct()
     needed = redo.unionByName(redo.select(F.date_sub("order_date", 7).alias("order_date"))).distinct()
     recomputed = revenue.mart_revenue(fact.join(needed, "order_date", "left_semi")).join(redo, "order_date", "left_semi")
-    old_mart = store.current_version("mart_revenue").select(*MART_COLUMNS)
+    old_mart = store.model("mart_revenue").select(*MART_COLUMNS)
     mart = store.publish(
         old_mart.join(redo, "order_date", "left_anti").unionByName(recomputed.select(*MART_COLUMNS)),
         "mart_revenue", run_id,
     )
+    store.publish(star.dim_date(orders_h.select(utc_date(F.col("order_date")).alias("d"))), "dim_date", run_id)
     store.publish(cust.mart_customer_retention(fact, as_of), "mart_customer_retention", run_id)
+    store.publish(cust.mart_customer_segments(fact, as_of), "mart_customer_segments", run_id)
+    store.record_model(run_id, loads)
     return {"fact": fact, "mart_revenue": mart}
 
 
@@ -172,15 +184,18 @@ def delta_refresh(
 ) -> DataFrame:
     """Load one day's files into an existing warehouse and refresh what they touch.
 
-    Only the ``run_date`` partitions are read; files already loaded are
-    skipped, so a second run for the same day loads nothing and changes
-    nothing. Assertions are rerun for the touched entities' tables.
+    Only the ``run_date`` partitions of the raw rows are read, and files
+    already loaded are skipped. The refresh covers every load that the model
+    lacks, so a run that stopped between loading and refreshing is made up for
+    by the next one. With nothing new, nothing is written.
     """
     run_id = new_run_id()
     curate_history({n: raw_for_day(r, run_date) for n, r in raws.items()}, store, run_id)
-    histories = _histories(store)
-    run_assertions(histories, store, run_id, F.current_timestamp())
-    model = refresh_affected(store, run_id, F.to_date(F.lit(as_of)))
+    loads = checkpointed(store.pending_loads())
+    if loads.isEmpty():
+        return store.model("mart_revenue").select(*MART_COLUMNS)
+    run_assertions(_histories(store), store, run_id, F.current_timestamp())
+    model = refresh_affected(store, run_id, loads, F.to_date(F.lit(as_of)))
     return model["mart_revenue"].select(*MART_COLUMNS)
 
 

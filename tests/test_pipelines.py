@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.contracts import ENTITIES, ORDERS
 from tallyhouse.jobs import pipelines
+from tallyhouse.plans import gate_job
+from tallyhouse.plans import warehouse as wh
+from tallyhouse.plans.store import Store
+from tallyhouse.session import work_dir
+from tallyhouse.sources.inbox import gate_manifest
+from tallyhouse.sources.tables import read_table
 from tests.compare import rows_of_spark
 
 
@@ -62,3 +72,71 @@ def test_incremental_days_rebuild_the_history(spark, sf0001):
         loaded += rows_of_spark(p)
     expected = rows_of_spark(store.curated(ORDERS).select(*parts[0].columns))
     assert sorted(loaded, key=repr) == expected
+
+
+class Stopped(Exception):
+    """Stands for a run that dies at a chosen point."""
+
+
+def test_load_stopped_before_its_ledger_entry_is_replayed_once(spark, sf0001, monkeypatch):
+    raw = read_table(spark, sf0001, ORDERS.raw_table).where("load_date < '2024-02-01'")
+    store = Store(spark, work_dir(spark, "replay"))
+
+    def stop(*args):
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        # The ledger counts come after the curated rows are written.
+        patch.setattr("tallyhouse.plans.store.has_content", stop)
+        with pytest.raises(Stopped):
+            store.load(raw, ORDERS, "batch-7")
+    store.load(raw, ORDERS, "batch-7")
+    store.load(raw, ORDERS, "batch-7")
+    whole = Store(spark, work_dir(spark, "whole"))
+    whole.load(raw, ORDERS, "batch-7")
+    columns = [*ORDERS.names, "source_file"]
+    assert rows_of_spark(store.curated(ORDERS).select(*columns)) == rows_of_spark(whole.curated(ORDERS).select(*columns))
+    log = spark.read.parquet(store.path("ingestion_log")).collect()
+    assert all(r.bytes_processed > 0 and r.duration_seconds > 0 for r in log)
+
+
+def test_delta_refresh_makes_up_for_a_stopped_run(spark, sf0001, monkeypatch):
+    day = "2025-06-30"
+    raws = {n: read_table(spark, sf0001, c.raw_table).where(F.col("load_date") <= day) for n, c in ENTITIES.items()}
+    store = Store(spark, work_dir(spark, "stopped"))
+    wh.refresh_warehouse({n: wh.raw_for_day(r, day, before=True) for n, r in raws.items()}, store, block=False)
+
+    def stop(*args):
+        raise Stopped
+
+    for step in ("run_assertions", "cust.mart_customer_retention"):
+        with monkeypatch.context() as patch:
+            patch.setattr(f"tallyhouse.plans.warehouse.{step}" if "." not in step else "tallyhouse.operators.customers.mart_customer_retention", stop)
+            with pytest.raises(Stopped):
+                wh.delta_refresh(raws, store, day)
+    resumed = rows_of_spark(wh.delta_refresh(raws, store, day))
+    full = Store(spark, work_dir(spark, "full"))
+    assert resumed == rows_of_spark(wh.refresh_warehouse(raws, full, block=False))
+    for name in ("dim_date", "mart_customer_segments"):
+        columns = full.model(name).columns
+        assert rows_of_spark(store.model(name).select(*columns)) == rows_of_spark(full.model(name))
+
+    def files():
+        root = store.root.removeprefix("file:")
+        return sorted(os.path.join(d, f) for d, _, names in os.walk(root) for f in names)
+
+    before = files()
+    assert rows_of_spark(wh.delta_refresh(raws, store, day)) == resumed
+    assert files() == before
+
+
+def test_quarantined_file_that_fails_again_stays(spark, tmp_path):
+    # Made-up files: both lack columns, and neither may vanish.
+    rows = [(i, f"quarantine/{n}", n, 12, bytearray(b"nonsense\n1\n\n")) for i, n in enumerate(["orders_20260105.csv", "notes.txt"])]
+    os.makedirs(tmp_path / "quarantine")
+    for _, path, _, _, body in rows:
+        (tmp_path / path).write_bytes(body)
+    listing = spark.createDataFrame(rows, "file_id long, path string, filename string, size_bytes long, head binary")
+    got = gate_job.reprocess_quarantine(spark, gate_manifest(listing), str(tmp_path), str(tmp_path / "logs"), "again", "2026-01-12", None).collect()
+    assert [r.passed for r in got] == [False, False]
+    assert all((tmp_path / path).read_bytes() == bytes(body) for _, path, _, _, body in rows)
