@@ -6,91 +6,83 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.contracts import ORDER_ITEMS
 from tallyhouse.operators import gate
 
-SHORT = ["customer_id", "first_name", "last_name", "email", "phone"]
+HEADER = ORDER_ITEMS.names
+LINES = [
+    ["I-1", "O-9", "P-4", "2", "3.50", "0", "7.00", "false", "", ""],
+    ["I-2", "O-9", "P-7", "1", "12.00", "0.5", "11.50", "true", "too small", "2025-11-02"],
+    ["I-3", "O-8", "P-4", "5", "3.50", "0", "17.50", "false", "", ""],
+]
+LIMIT = 500 * 1024 * 1024
 
 
-def _contracts(spark, cols=SHORT):
-    """A customers contract table with a short five-column header, as in the unit cases."""
-    dated = []
-    return spark.createDataFrame(
-        [("customers", "full", cols, repr(cols), dated), ("customers", "delta", cols + ["_delta_type", "_batch_id", "_batch_date"], repr(cols + ["_delta_type", "_batch_id", "_batch_date"]), dated)],
-        "c_entity string, c_load string, expected array<string>, expected_text string, date_columns array<struct<pos:int,type:string>>",
-    )
+def csv(*rows: list[str] | str) -> bytes:
+    return "".join((row if isinstance(row, str) else ",".join(row)) + "\n" for row in rows).encode()
+
 
+WHOLE = csv(HEADER, *LINES)
 
-def _verdict(spark, body: bytes, name="customers_20260101.csv", size=None, contracts=None, strict=False):
-    size = len(body) if size is None else size
+
+def verdict(spark, body: bytes, name="order_items_20260107.csv", size=None, contracts=None, strict=False):
     manifest = spark.createDataFrame(
-        [(1, f"inbox/{name}", name, size, bytearray(body[:51200]), False)],
+        [(7, f"inbox/{name}", name, len(body) if size is None else size, bytearray(body), False)],
         "file_id bigint, path string, filename string, size_bytes bigint, head binary, announced_only boolean",
     )
-    checked = gate.validate_manifest(manifest, F.to_date(F.lit("2026-01-12")), strict, contracts if contracts is not None else _contracts(spark))
+    checked = gate.validate_manifest(manifest, F.to_date(F.lit("2026-01-12")), strict, contracts)
     return checked.select("failed_checks", "messages", "passed").first()
 
 
-GOOD = b"customer_id,first_name,last_name,email,phone\n1,Ann,Lee,a@x.invalid,123\n2,Bo,Kim,b@x.invalid,456\n3,Cy,Ng,c@x.invalid,789\n"
-
-
-@pytest.mark.parametrize("body,size,checks", [
-    (GOOD, 1024, []),
-    (GOOD, 524_288_000, []),
-    (GOOD, 600 * 1024 * 1024, ["file_size_max"]),
-    (b"", 0, ["file_size_min", "empty_file", "csv_parse_empty"]),
-    # Blank samples are still parsed, so the header and row checks fire too.
-    (b"   \n\t\n", None, ["empty_file", "column_count", "column_schema", "data_format"]),
-    (b"customer_id,first_name,last_name,email,phone\n", None, ["insufficient_data"]),
-    (GOOD.replace(b"first_name,last_name", b"last_name,first_name"), None, ["column_schema"]),
-    (b"\xef\xbb\xbf" + GOOD, None, ["column_schema"]),
-    (b"customer_id,first_name,last_name,email,phone\n1,2,3\n1,2,3,4,5,6\n", None, ["data_format"]),
-    (b"customer_id,first_name,last_name,email,phone\n1,a,b,c,d\n,,,,\n", None, ["data_format"]),
-    (b'customer_id,first_name,last_name,email,phone\n1,"Lee, Ann",b,c,d\n', None, []),
-    (GOOD + b"4,a,b,c,d\n5,a,b,c,d\n6,a,b,c,d\n7,a,b\n", None, []),
-    (GOOD.replace(b"Ann", b"\xe9l\xe8ve"), None, ["utf8_encoding"]),
-    ("customer_id,first_name,last_name,email,phone\n1,Zoë,李,😀@x.invalid,1\n".encode(), None, []),
+@pytest.mark.parametrize("body, size, checks", [
+    (WHOLE, None, []),
+    (WHOLE, LIMIT, []),
+    (WHOLE, LIMIT + 1, ["file_size_max"]),
+    (b"", None, ["file_size_min", "empty_file", "csv_parse_empty"]),
+    # A blank sample is still parsed, so the header and row checks fire too.
+    (b"\n \n", None, ["empty_file", "column_count", "column_schema", "data_format"]),
+    (csv(HEADER), None, ["insufficient_data"]),
+    (csv(HEADER[::-1], *LINES), None, ["column_schema"]),
+    (csv(HEADER[:-1], *(r[:-1] for r in LINES)), None, ["column_count", "column_schema"]),
+    (b"\xef\xbb\xbf" + WHOLE, None, ["column_schema"]),
+    (csv(HEADER, LINES[0][:4], LINES[1] + ["more"]), None, ["data_format"]),
+    (csv(HEADER, LINES[0], [""] * 10), None, ["data_format"]),
+    (csv(HEADER, ",".join(LINES[1]).replace("too small", '"small, and ""tight"""')), None, []),
+    (csv(HEADER, ",".join(LINES[1]).replace("too small", '"never closed')), None, ["data_format"]),
+    # Only the first rows are looked at.
+    (csv(HEADER, *LINES, *LINES, ["short"]), None, []),
+    (WHOLE.replace(b"too small", "zu groß".encode("latin-1")), None, ["utf8_encoding"]),
+    (WHOLE.replace(b"too small", "zu groß 大".encode()), None, []),
 ])
-def test_gate_cases(spark, body, size, checks):
-    assert _verdict(spark, body, size=size).failed_checks == checks
-
-
-def test_row_issue_messages(spark):
-    v = _verdict(spark, b"customer_id,first_name,last_name,email,phone\n1,2,3\n\n1,2,3,4,5,6\n")
-    assert v.messages["data_format"] == (
-        "Data format issues: Row 1: Expected 5 values, found 3; Row 2: Expected 5 values, found 0; "
-        "Row 2: All columns empty; Row 3: Expected 5 values, found 6"
-    )
+def test_checks_that_fail(spark, body, size, checks):
+    assert verdict(spark, body, size=size).failed_checks == checks
 
 
-def test_header_against_other_contract(spark):
-    v = _verdict(spark, GOOD, contracts=_contracts(spark, ["id", "name", "email"]))
-    assert v.failed_checks == ["column_count", "column_schema"]
-    assert v.messages["column_count"] == "Expected 3 columns, found 5"
-    assert v.messages["column_schema"] == (
-        "Expected columns ['id', 'name', 'email'], found ['customer_id', 'first_name', 'last_name', 'email', 'phone']"
+def test_messages_name_each_row_and_both_headers(spark):
+    issues = verdict(spark, csv(HEADER, LINES[0][:4], "", LINES[1] + ["more"])).messages["data_format"]
+    assert issues == (
+        "Data format issues: Row 1: Expected 10 values, found 4; Row 2: Expected 10 values, found 0; "
+        "Row 2: All columns empty; Row 3: Expected 10 values, found 11"
     )
-
-
-def test_unclosed_quote_is_a_row_issue(spark):
-    # The open quote swallows the rest of the sample into one field.
-    v = _verdict(spark, b'customer_id,first_name\n"unclosed,value\n', contracts=_contracts(spark, ["customer_id", "first_name"]))
-    assert v.failed_checks == ["data_format"]
+    missing = verdict(spark, csv(HEADER[:-1], LINES[0][:-1])).messages
+    assert missing["column_count"] == "Expected 10 columns, found 9"
+    assert missing["column_schema"] == f"Expected columns {HEADER}, found {HEADER[:-1]}"
 
 
 def test_unrecognised_names_stop_early(spark):
-    v = _verdict(spark, GOOD, name="huge_file.csv", size=600 * 1024 * 1024)
+    v = verdict(spark, WHOLE, name="stocktake.csv", size=LIMIT + 1)
     assert v.failed_checks == ["metadata_extraction"]
 
 
 @pytest.mark.parametrize("name,expected", [
-    ("customers_20260101.csv", ("customers", "full", None, "20260101")),
-    ("batch_01_customers_delta.csv", ("customers", "delta", "batch_001", "20260112")),
-    ("batch_1234_orders_delta.csv", ("orders", "delta", "batch_1234", "20260112")),
-    ("ORDERS_20260231", ("orders", "full", None, "20260231")),
-    ("orders_20260101.CSV", (None, None, None, None)),
-    ("invalid_filename.csv", (None, None, None, None)),
-    ("unknown_entity_20260101.csv", (None, None, None, None)),
-    ("orders_delta_20250315.csv", (None, None, None, None)),
+    ("products_20260107.csv", ("products", "full", None, "20260107")),
+    ("batch_07_order_items_delta.csv", ("order_items", "delta", "batch_007", "20260112")),
+    ("batch_4321_products_delta.csv", ("products", "delta", "batch_4321", "20260112")),
+    ("CUSTOMERS_20260230", ("customers", "full", None, "20260230")),
+    ("products_20260107.CSV", (None, None, None, None)),
+    ("stocktake.csv", (None, None, None, None)),
+    ("suppliers_20260107.csv", (None, None, None, None)),
+    ("products_delta_20260107.csv", (None, None, None, None)),
 ])
 def test_classify_names(spark, name, expected):
     df = spark.createDataFrame([(1, name)], "file_id bigint, filename string")
