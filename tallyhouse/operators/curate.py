@@ -23,10 +23,6 @@ def curated_columns(contract: EntityContract) -> list[str]:
     return contract.names + [c for c, _ in DELTA_COLUMNS] + LINEAGE
 
 
-def _raw_or_null(df: DataFrame, name: str) -> Column:
-    return F.col(name) if name in df.columns else F.lit(None).cast("string")
-
-
 def has_content(raw: DataFrame, contract: EntityContract) -> Column:
     """True when some contract column of a raw row is non-blank (the row is kept)."""
     present = [c for c in contract.names if c in raw.columns]

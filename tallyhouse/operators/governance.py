@@ -187,14 +187,6 @@ def recent_failures(log: DataFrame, quality_failures: DataFrame, k: int = 20) ->
                        "expected_value", "actual_value", "failed_rows")
 
 
-def _run_status(statuses: Column) -> Column:
-    return (
-        F.when(F.array_contains(statuses, "FAILED"), "FAILED")
-        .when(F.array_contains(statuses, "PARTIAL"), "PARTIAL")
-        .otherwise("SUCCESS")
-    )
-
-
 def _status_agg(status: Column) -> Column:
     return (
         F.when(F.max((status == "FAILED").cast("int")) == 1, "FAILED")

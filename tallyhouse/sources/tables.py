@@ -8,21 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-class Tables:
-    """Lazy accessor for the tables of one root: ``Tables(spark, root).order_rows``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
-
-    def raw(self, entity_name: str) -> DataFrame:
-        from tallyhouse.contracts import entity
-
-        return read_table(self.spark, self.root, entity(entity_name).raw_table)
