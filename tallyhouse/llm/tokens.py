@@ -31,7 +31,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 LOOKAHEAD = 2
 
 LEAF_PIECES = 32
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 250_000
 
 # What is masked before a text is used for training, and by what.
 MASKED = (
