@@ -1,4 +1,4 @@
-"""What several text operators share: lineage cuts, size-checked broadcasts, words."""
+"""What several text operators share: size-checked broadcasts, words."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import checkpoint_root
+from tallyhouse.session import checkpointed
 
 # Rows of a narrow table (a key and a few numbers) that may be broadcast: about 20 MB.
 BROADCAST_ROWS = 500_000
@@ -20,21 +20,10 @@ SPACES = b"\t\n\x0b\x0c\r "
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def materialised(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read from there.
-
-    The files survive a lost executor, which a cached table does not.
-    """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint()
-
-
 def small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
 
-    The check stops counting just past the bound. Pass a materialised table,
+    The check stops counting just past the bound. Pass a checkpointed table,
     as it is read twice.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
@@ -42,7 +31,7 @@ def small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
 
 def without_ids(docs: DataFrame, removed: DataFrame, key: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose ``key`` is not in ``removed``; rows with a null key stay."""
-    return docs.join(small(materialised(removed.select(key))), key, "left_anti").select(*docs.columns)
+    return docs.join(small(checkpointed(removed.select(key))), key, "left_anti").select(*docs.columns)
 
 
 def encoded(texts) -> Iterator[bytes]:

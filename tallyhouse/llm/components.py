@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import materialised
+from tallyhouse.session import checkpointed
+
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -48,14 +49,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     named by its smallest node, which itself has no row.
     """
     a, b = links.columns
-    edges = materialised(
+    edges = checkpointed(
         links.where(F.col(a) != F.col(b))
         .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
         .distinct()
     )
     seen = _fingerprint(edges)
     while seen[0]:
-        edges = materialised(_small_star(_large_star(edges)))
+        edges = checkpointed(_small_star(_large_star(edges)))
         now = _fingerprint(edges)
         if now == seen:
             break

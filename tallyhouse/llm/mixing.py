@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import materialised, small
+from tallyhouse.llm.common import small
+from tallyhouse.session import checkpointed
 from tallyhouse.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,8 +72,8 @@ def mixing_plan(docs: DataFrame, seed: int = SEED) -> DataFrame:
     Sources without a word have the target 0 and are not emitted. Rows that
     share an id share their draw.
     """
-    sized = materialised(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    targets = small(materialised(source_targets(sized)))
+    sized = checkpointed(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    targets = small(checkpointed(source_targets(sized)))
     return (
         sized.alias("d")
         .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
@@ -83,7 +84,7 @@ def mixing_plan(docs: DataFrame, seed: int = SEED) -> DataFrame:
 def mixed(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """``docs`` with every row repeated or left out so that each source nears its target."""
     sized = docs.select("source", word_count(F.col("text")).alias("size"))
-    targets = small(materialised(source_targets(sized)))
+    targets = small(checkpointed(source_targets(sized)))
     times = copies(F.col("d.doc_id"), F.col("t.source_size"), F.col("t.target"), seed)
     return (
         docs.alias("d")

@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import SPACES, encoded, materialised
+from tallyhouse.llm.common import SPACES, encoded
+from tallyhouse.session import checkpointed
 from tallyhouse.sources.tables import read_table
 
 MIN_WORDS = 20
@@ -146,7 +147,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: Column) -> DataFr
 
     ``stratum`` is a string with few values; null is one of them.
     """
-    measured = materialised(
+    measured = checkpointed(
         docs.select("doc_id", F.coalesce(stratum, F.lit("")).alias("stratum"), measures(F.col("text")).alias("m")).select("doc_id", "stratum", "m.*")
     )
     cutoffs = calibrate(measured, labels)

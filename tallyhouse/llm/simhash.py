@@ -24,8 +24,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import LOWER, encoded, materialised, without_ids, word_starts
+from tallyhouse.llm.common import LOWER, encoded, without_ids, word_starts
 from tallyhouse.llm.components import connected_components
+from tallyhouse.session import checkpointed
 from tallyhouse.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -139,7 +140,7 @@ def links_within(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     tiled = prints.withColumn("tile", F.expr(_tile("bits")))
     # At most 17^4 = 83,521 tiles exist whatever the data, so their sizes may be broadcast.
     sizes = tiled.groupBy("tile").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
-    blocks = materialised(
+    blocks = checkpointed(
         tiled.join(F.broadcast(sizes), "tile")
         .groupBy("tile", F.expr("pmod(xxhash64(bits), parts)").alias("part"))
         .agg(F.collect_list(F.struct("bits", "id")).alias("rows"))
@@ -168,8 +169,8 @@ def near_duplicates(
     is linked like any other; repeated rows give repeated results; a row
     without an id gets the component of its fingerprint.
     """
-    prints = materialised(with_fingerprints(docs, id_col, text_col, shingle_words))
-    distinct = materialised(prints.groupBy("bits").agg(F.min("id").alias("id")))
+    prints = checkpointed(with_fingerprints(docs, id_col, text_col, shingle_words))
+    distinct = checkpointed(prints.groupBy("bits").agg(F.min("id").alias("id")))
     named = distinct.where(F.col("id").isNotNull())
     joined = connected_components(links_within(named, radius))
     component = distinct.join(joined, distinct["id"] == joined["node"], "left").select(

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import materialised, small
-from tallyhouse.session import work_dir
+from tallyhouse.llm.common import small
+from tallyhouse.session import checkpointed, work_dir
 from tallyhouse.sources.tables import read_table
 
 MAGIC = "WARC/1.1\r\n"
@@ -55,7 +55,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         .where("n > 1")
         .select("digest", "first")
     )
-    rows = rows.join(small(materialised(first)), "digest", "left")
+    rows = rows.join(small(checkpointed(first)), "digest", "left")
     revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html"), F.lit(END)
@@ -176,7 +176,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     candidates = _pieces(spark, folder).mapInArrow(_candidates, PIECE_FIELDS)
     fields = f"{PIECE_FIELDS}, record long, first boolean"
-    followed = materialised(candidates.groupBy("file").applyInPandas(follow, fields).where("record IS NOT NULL"))
+    followed = checkpointed(candidates.groupBy("file").applyInPandas(follow, fields).where("record IS NOT NULL"))
     names = [f.split()[0] for f in RECORD_FIELDS.split(", ")]
     whole = followed.where("first AND payload_digest IS NOT NULL").select(*names)
     cut = followed.where("first AND payload_digest IS NULL").select("file", "record")
@@ -191,7 +191,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         return pd.DataFrame([parse(MAGIC.encode().join(p["value"] for p in row)) for row in pieces], columns=["record_bytes", *names])
 
     mended = (
-        values.join(small(materialised(parts)), ["file", "split", "piece"])
+        values.join(small(checkpointed(parts)), ["file", "split", "piece"])
         .groupBy("file", "record")
         .agg(F.array_sort(F.collect_list(F.struct("split", "piece", "value"))).alias("pieces"))
         .select(joined("pieces").alias("r"))
