@@ -6,6 +6,8 @@ under ``root`` and returns the job's result read back from what it wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tallyhouse.operators import scd2
 from tallyhouse.operators.curate import curated_columns, cull_delta_history
 from tallyhouse.plans import warehouse as wh
 from tallyhouse.plans.store import Store, new_run_id
-from tallyhouse.session import apply_recommended_conf, work_dir
+from tallyhouse.session import apply_recommended_conf, checkpointed, work_dir
 from tallyhouse.sources.tables import read_table
 from tallyhouse.jobs.common import job
 
@@ -83,19 +85,29 @@ def incremental_load(spark: SparkSession, root: str, run_date: str = "2024-01-08
     return wh.incremental_load(raw, ORDERS, store, run_date)
 
 
+def _merge_day(
+    spark: SparkSession, root: str, run_date: str, contract: EntityContract, build: Callable[[DataFrame], DataFrame], name: str
+) -> DataFrame:
+    """Build a dimension from files stored before ``run_date``, then merge that day's rows into a new version."""
+    store = _store(spark, name)
+    raw = read_table(spark, root, contract.raw_table)
+    run_id, day_run = new_run_id(), new_run_id()
+    store.load(wh.raw_for_day(raw, run_date, before=True), contract, run_id)
+    history = checkpointed(store.curated(contract).drop(*wh.LOAD_COLUMNS))
+    existing = store.publish(build(history), name, run_id)
+    store.load(wh.raw_for_day(raw, run_date), contract, day_run)
+    day_rows = store.curated(contract).where(F.col("_run_id") == day_run).drop(*wh.LOAD_COLUMNS)
+    return store.publish(wh.merge_dimension(existing, history, day_rows, build, contract.key), name, day_run)
+
+
 @job
-def merge_dim_customer(spark: SparkSession, root: str, run_date: str = "2024-07-01") -> DataFrame:
-    store = _store(spark, "merge-dim-customer")
-    raw = read_table(spark, root, CUSTOMERS.raw_table)
-    run_id = new_run_id()
-    store.load(wh.raw_for_day(raw, run_date, before=True), CUSTOMERS, run_id)
-    history = store.curated(CUSTOMERS).drop(*wh.LOAD_COLUMNS)
-    existing = store.publish(scd2.dim_customer(history), "dim_customer", run_id)
-    day_run = new_run_id()
-    store.load(wh.raw_for_day(raw, run_date), CUSTOMERS, day_run)
-    day_rows = store.curated(CUSTOMERS).where(F.col("_run_id") == day_run).drop(*wh.LOAD_COLUMNS)
-    merged = wh.merge_dim_customer(existing, history, day_rows)
-    return store.publish(merged, "dim_customer", day_run)
+def merge_dim_customer(spark: SparkSession, root: str, run_date: str = "2024-07-06") -> DataFrame:
+    return _merge_day(spark, root, run_date, CUSTOMERS, scd2.dim_customer, "dim_customer")
+
+
+@job
+def merge_dim_product(spark: SparkSession, root: str, run_date: str = "2025-03-22") -> DataFrame:
+    return _merge_day(spark, root, run_date, PRODUCTS, scd2.dim_product, "dim_product")
 
 
 @job

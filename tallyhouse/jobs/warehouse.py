@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.contracts import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tallyhouse.jobs.common import job, curated, current, star
 from tallyhouse.operators import revenue, scd2
+from tallyhouse.operators.curate import curated_columns
+from tallyhouse.operators.history import latest_change_rows
 from tallyhouse.operators.history import latest_state as _latest_state
 from tallyhouse.operators.star import dim_date as _dim_date
 from tallyhouse.operators.star import orders_with_customer
@@ -80,6 +82,21 @@ def revenue_top_movers(spark: SparkSession, root: str, as_of: str = "2025-12-29"
     return written
 
 
+@job
+def revenue_change_explained(spark: SparkSession, root: str, as_of: str = "2025-12-29") -> DataFrame:
+    """Whether last week's revenue changed by the number of orders or by their value."""
+    return revenue.explain_change(star(spark, root), F.to_date(F.lit(as_of)))
+
+
+@job
+def revenue_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Today's revenue by the order item file that it rests on."""
+    history = curated(spark, root, ORDER_ITEMS)
+    winners = latest_change_rows(history, ORDER_ITEMS, curated_columns(ORDER_ITEMS))
+    live = winners.where(~F.coalesce(F.col("_delta_type") == "DELETE", F.lit(False)))
+    return revenue.revenue_by_source(history, live, star(spark, root))
+
+
 @job
 def stacked_customer_loads(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot and change rows of customers stacked into one history."""

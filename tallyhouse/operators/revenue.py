@@ -174,3 +174,60 @@ def insight_rows(movers: DataFrame, persona: str = "analyst") -> DataFrame:
         F.lit(persona).alias("target_persona"),
         F.lit(None).cast("double").alias("confidence_score"),
     )
+
+
+def explain_change(fact: DataFrame, as_of: Column) -> DataFrame:
+    """Revenue of the last seven days against the seven before, split by cause.
+
+    ``order_effect`` is what the change in the number of orders would have
+    made at the earlier value per order, ``value_effect`` the rest; both are
+    null without earlier orders.
+    """
+    current = F.col("order_date") > F.date_sub(as_of, 7)
+    per_order = (
+        fact.where((F.col("order_date") > F.date_sub(as_of, 14)) & (F.col("order_date") <= as_of))
+        .groupBy("region", "product_category", current.alias("current"), "order_id")
+        .agg(money_sum(F.col("line_revenue")).alias("value"))
+    )
+
+    def part(now: bool, what: Column) -> Column:
+        return F.when(F.col("current") == now, what)
+
+    sums = per_order.groupBy("region", "product_category").agg(
+        money_sum(part(True, F.col("value"))).alias("current_revenue"),
+        money_sum(part(False, F.col("value"))).alias("prior_revenue"),
+        F.count_distinct(part(True, F.col("order_id"))).alias("current_orders"),
+        F.count_distinct(part(False, F.col("order_id"))).alias("prior_orders"),
+    )
+    value = F.col("prior_revenue").cast("double") / F.nullif("prior_orders", F.lit(0))
+    return sums.select(
+        "region", "product_category", "current_revenue", "prior_revenue",
+        (F.col("current_revenue") - F.col("prior_revenue")).cast(MONEY).alias("change"),
+        "current_orders", "prior_orders",
+        ((F.col("current_orders") - F.col("prior_orders")) * value).alias("order_effect"),
+        (F.col("current_revenue").cast("double") - F.col("current_orders") * value).alias("value_effect"),
+    )
+
+
+def revenue_by_source(history: DataFrame, live_items: DataFrame, fact: DataFrame) -> DataFrame:
+    """What of today's revenue rests on each stored order item file.
+
+    ``history`` has all curated item rows, ``live_items`` the current items
+    with the file of their winning row.
+    """
+    loaded = history.groupBy("source_file").agg(F.count("*").alias("loaded_rows"))
+    lines = fact.select("order_item_id", "order_date", "line_revenue", F.lit(1).alias("in_fact"))
+    live = (
+        live_items.select("order_item_id", "source_file")
+        .join(lines, "order_item_id", "left")
+        .groupBy("source_file")
+        .agg(
+            F.count("*").alias("live_items"), F.count("in_fact").alias("fact_lines"), money_sum(F.col("line_revenue")).alias("revenue"),
+            F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"),
+        )
+    )
+    nothing = {"live_items": 0, "fact_lines": 0}
+    return loaded.join(live, "source_file", "left").fillna(nothing).select(
+        "source_file", "loaded_rows", "live_items", "fact_lines",
+        F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"), "first_order_date", "last_order_date",
+    )

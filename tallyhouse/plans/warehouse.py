@@ -10,7 +10,7 @@ place: ordering is by effective time, not by arrival.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,11 +52,12 @@ def run_assertions(histories: Mapping[str, DataFrame], store: Store | None, run_
         histories["customers"], histories["orders"], histories["order_items"],
         current["customers"], current["orders"], current["order_items"], current["products"],
     )
-    results = quality.assertion_results(checks).cache()
-    all_passed = results.where(~F.col("passed")).limit(1).count() == 0
-    if store is not None and not all_passed:
-        store.append_quality_failures(quality.failure_records(checks, run_id, execution_time))
-    return results, all_passed
+    results = checkpointed(quality.assertion_results(checks))
+    failed = {r.assertion_name for r in results.where(~F.col("passed")).collect()}
+    if store is not None and failed:
+        failures = [c for c in checks if c.name in failed]
+        store.append_quality_failures(quality.failure_records(failures, run_id, execution_time, results=results))
+    return results, not failed
 
 
 def build_model(histories: Mapping[str, DataFrame], store: Store, run_id: str, as_of: Column) -> dict[str, DataFrame]:
@@ -211,18 +212,18 @@ def incremental_load(raw: DataFrame, contract: EntityContract, store: Store, run
     return appended.select(*curated_columns(contract))
 
 
-def merge_dim_customer(existing: DataFrame, history: DataFrame, day_rows: DataFrame) -> DataFrame:
-    """Merge one day's customer rows into an existing type-2 dimension.
-
-    Only keys touched that day are rebuilt, from their full history (a semi
-    join on the touched keys), so a late row whose effective time falls
-    inside old versions splits and renumbers them exactly as a rebuild
-    would; untouched keys keep their rows, and surrogate keys of unchanged
-    (customer, version) pairs stay the same because they hash the pair.
+def merge_dimension(
+    existing: DataFrame, history: DataFrame, day_rows: DataFrame, build: Callable[[DataFrame], DataFrame], key: str
+) -> DataFrame:
+    """Merge one day's rows into an existing type-2 dimension.
+
+    ``build`` makes the dimension from curated history. Only keys touched that
+    day are rebuilt, from their full history (a semi join on the touched
+    keys), so a late row whose effective time falls inside old versions splits
+    and renumbers them exactly as a rebuild would; untouched keys keep their
+    rows, and surrogate keys of unchanged (key, version) pairs stay the same
+    because they hash the pair.
     """
-    touched = day_rows.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    affected_history = history.unionByName(day_rows).join(touched, "customer_id", "left_semi")
-    rebuilt = scd2.dim_customer(affected_history)
-    kept = existing.join(touched, "customer_id", "left_anti")
-    return kept.unionByName(rebuilt)
-
+    touched = _keys(day_rows, key)
+    rebuilt = build(history.unionByName(day_rows).join(touched, key, "left_semi"))
+    return existing.join(touched, key, "left_anti").unionByName(rebuilt)

@@ -7,8 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.contracts import ENTITIES, ORDERS
+from tallyhouse.contracts import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from tallyhouse.jobs import pipelines
+from tallyhouse.operators.curate import curate
+from tallyhouse.operators.scd2 import dim_customer, dim_product
 from tallyhouse.plans import gate_job
 from tallyhouse.plans import warehouse as wh
 from tallyhouse.plans.store import Store
@@ -140,3 +142,14 @@ def test_quarantined_file_that_fails_again_stays(spark, tmp_path):
     got = gate_job.reprocess_quarantine(spark, gate_manifest(listing), str(tmp_path), str(tmp_path / "logs"), "again", "2026-01-12", None).collect()
     assert [r.passed for r in got] == [False, False]
     assert all((tmp_path / path).read_bytes() == bytes(body) for _, path, _, _, body in rows)
+
+
+@pytest.mark.parametrize("job, build, contract, day", [
+    (pipelines.merge_dim_customer, dim_customer, CUSTOMERS, "2024-07-06"),
+    (pipelines.merge_dim_product, dim_product, PRODUCTS, "2025-03-22"),
+])
+def test_merged_dimension_equals_a_rebuild(spark, sf001, job, build, contract, day):
+    # Late files are stored on these days, so old versions are split.
+    raw = read_table(spark, sf001, contract.raw_table).where(F.col("load_date") <= day)
+    want = build(curate(raw, contract))
+    assert rows_of_spark(job(spark, sf001, run_date=day).select(*want.columns)) == rows_of_spark(want)
