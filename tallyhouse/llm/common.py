@@ -8,8 +8,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import checkpointed
-
 # Rows of a narrow table (a key and a few numbers) that may be broadcast: about 20 MB.
 BROADCAST_ROWS = 500_000
 
@@ -29,11 +27,6 @@ def small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def without_ids(docs: DataFrame, removed: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose ``key`` is not in ``removed``; rows with a null key stay."""
-    return docs.join(small(checkpointed(removed.select(key))), key, "left_anti").select(*docs.columns)
-
-
 def encoded(texts) -> Iterator[bytes]:
     """UTF-8 bytes of each text of a pandas series; a null counts as empty."""
     for text in texts:

@@ -21,10 +21,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import LOWER, encoded, without_ids, word_starts
+from tallyhouse.llm.common import LOWER, encoded, small, word_starts
 from tallyhouse.llm.components import connected_components
 from tallyhouse.session import checkpointed
 from tallyhouse.sources.tables import read_table
@@ -63,15 +63,17 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(first), bitorder="little").view("<u8")[0])
 
 
-def with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(id, bits)``: the fingerprint of each text as a signed long."""
+def with_fingerprints(
+    docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS, also: tuple[Column, ...] = ()
+) -> DataFrame:
+    """``(id, bits)`` and the columns of ``also``: the fingerprint of each text as a signed long."""
 
     @F.pandas_udf("long")
     def bits(texts: pd.Series) -> pd.Series:
         prints = np.fromiter((simhash(t, shingle_words) for t in encoded(texts)), np.uint64, len(texts))
         return pd.Series(prints.view(np.int64))
 
-    return docs.select(F.col(id_col).alias("id"), bits(F.col(text_col)).alias("bits"))
+    return docs.select(F.col(id_col).alias("id"), bits(F.col(text_col)).alias("bits"), *also)
 
 
 def _tile(bits: str) -> str:
@@ -113,24 +115,21 @@ def _compare(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Reco
     for batch in batches:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         sides = []
-        for name in ("one", "two"):
-            column = batch.column(name)
-            rows = column.flatten()
-            offsets = column.offsets.to_numpy() - column.offsets[0].as_py()
-            sides.append((offsets, rows.field("bits").to_numpy().view(np.uint64), rows.field("id").to_numpy()))
-        (at_a, bits_a, id_a), (at_b, bits_b, id_b) = sides
+        for column in batch.columns:
+            sides.append((column.offsets.to_numpy() - column.offsets[0].as_py(), column.flatten().to_numpy()))
+        (at_a, bits_a), (at_b, bits_b) = sides
         for row in range(batch.num_rows):
-            a, b = slice(at_a[row], at_a[row + 1]), slice(at_b[row], at_b[row + 1])
-            near = np.bitwise_count(bits_a[a, None] ^ bits_b[None, b]) <= radius
+            a, b = bits_a[at_a[row] : at_a[row + 1]], bits_b[at_b[row] : at_b[row + 1]]
+            near = np.bitwise_count((a[:, None] ^ b[None, :]).view(np.uint64)) <= radius
             if near.any():
                 i, j = near.nonzero()
-                found.append(_spanning_links(id_a[a][i], id_b[b][j]))
+                found.append(_spanning_links(a[i], b[j]))
         one, two = (np.concatenate(x) for x in zip(*found))
         yield pa.record_batch({"a": one, "b": two})
 
 
 def links_within(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """``(a, b)``: links that connect all ``id`` whose ``bits`` differ in at most ``radius``.
+    """``(a, b)``: links that connect all fingerprints that differ in at most ``radius`` bits.
 
     ``prints`` has distinct ``bits``. Of the links inside one pair of blocks
     only a spanning forest is returned, so a dense group makes no flood of pairs.
@@ -143,7 +142,7 @@ def links_within(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     blocks = checkpointed(
         tiled.join(F.broadcast(sizes), "tile")
         .groupBy("tile", F.expr("pmod(xxhash64(bits), parts)").alias("part"))
-        .agg(F.collect_list(F.struct("bits", "id")).alias("rows"))
+        .agg(F.collect_list("bits").alias("rows"))
     )
     steps = F.array(*(F.lit(s).cast("long") for s in _steps(radius)))
     one = blocks.select(
@@ -155,6 +154,20 @@ def links_within(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return pairs.select("one", "two").mapInArrow(lambda batches: _compare(batches, radius), "a long, b long")
 
 
+def with_components(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Rows of ``(id, bits, ...)`` with ``component``, a name of their group, and ``component_id``, its smallest id.
+
+    Groups are joined by fingerprint alone, so rows that share an id don't link their texts.
+    """
+    distinct = checkpointed(prints.groupBy("bits").agg(F.min("id").alias("least")))
+    joined = connected_components(links_within(distinct, radius))
+    named = checkpointed(
+        distinct.join(joined.withColumnRenamed("node", "bits"), "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    )
+    groups = named.groupBy("component").agg(F.min("least").alias("component_id"))
+    return prints.join(named.select("bits", "component").join(groups, "component"), "bits")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -170,13 +183,7 @@ def near_duplicates(
     without an id gets the component of its fingerprint.
     """
     prints = checkpointed(with_fingerprints(docs, id_col, text_col, shingle_words))
-    distinct = checkpointed(prints.groupBy("bits").agg(F.min("id").alias("id")))
-    named = distinct.where(F.col("id").isNotNull())
-    joined = connected_components(links_within(named, radius))
-    component = distinct.join(joined, distinct["id"] == joined["node"], "left").select(
-        "bits", F.coalesce("component", "id").alias("component_id")
-    )
-    return prints.join(component, "bits").select(
+    return with_components(prints, radius).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -187,6 +194,24 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """Documents without near copies: of each group the one with the smallest id stays."""
-    groups = near_duplicates(docs)
-    return without_ids(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    """Documents without near copies: of each group one row stays, that with the smallest id.
+
+    Rows are told apart by id and text. Of rows that share both, one stays; a
+    row without an id only stays where its group has no id at all.
+    """
+    copy = F.xxhash64("text").alias("copy")
+    prints = checkpointed(with_fingerprints(docs, "doc_id", "text", also=(copy,)))
+    rows = with_components(prints).groupBy("component", "id", "copy").agg(F.count("*").alias("n"))
+    rows = checkpointed(rows.withColumn("place", F.struct(F.col("id").isNull(), "id", "copy")))
+    first = rows.groupBy("component").agg(F.min("place").alias("first"))
+    marked = checkpointed(rows.join(first, "component").select("id", "copy", "n", (F.col("place") == F.col("first")).alias("stays")))
+
+    def matching(part: DataFrame, how: str) -> DataFrame:
+        same = F.col("d.doc_id").eqNullSafe(F.col("r.id")) & (F.xxhash64("d.text") == F.col("r.copy"))
+        return docs.alias("d").join(small(part.select("id", "copy")).alias("r"), same, how)
+
+    repeated = marked.where("stays AND n > 1")
+    if repeated.isEmpty():
+        return matching(marked.where("NOT stays"), "left_anti")
+    once = matching(marked.where("NOT stays OR n > 1"), "left_anti")
+    return once.unionByName(matching(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

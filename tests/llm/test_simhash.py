@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import xxhash
@@ -52,35 +53,32 @@ def test_groups_match_all_pairs(spark):
         words[rng.randrange(200)] = "zz"
         rows.append((i, " ".join(words)))
     rows += [(200, None), (201, ""), (202, "Same words"), (203, "same WORDS"), (203, "same WORDS"), (None, "same words")]
+    # A repeated row, an id with two texts, and texts without any id.
+    rows += [(300, "alone in a group"), (300, "alone in a group"), (5, "another text of five"), (None, "no id here"), (None, "nor for this one")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS bits", "'x' AS tile", "2 AS id")
-    got = near_duplicates(docs).collect()
-    prints = {i: slow_simhash(t) for i, t in rows if i is not None}
-    pairs = [(a, b) for a in prints for b in prints if a < b and (prints[a] ^ prints[b]).bit_count() <= 3]
-    want = groups(pairs, prints)
-    assert len(got) == len(rows)
-    for row in got:
-        if row.doc_id is None:
-            assert row.component_id == 202
-        else:
-            assert row.fingerprint == format(prints[row.doc_id], "016x")
-            assert row.component_id == want[row.doc_id]
+    prints = [slow_simhash(t) for _, t in rows]
+    pairs = [(a, b) for a in set(prints) for b in set(prints) if a < b and (a ^ b).bit_count() <= 3]
+    group = groups(pairs, prints)
+    ids = {g: min((i for (i, _), p in zip(rows, prints) if i is not None and group[p] == g), default=None) for g in group.values()}
+    want = [(i, format(p, "016x"), ids[group[p]]) for (i, _), p in zip(rows, prints)]
+    assert Counter(map(tuple, near_duplicates(docs).collect())) == Counter(want)
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == set(want.values()) | {None}
+    found = [(r.doc_id, group[slow_simhash(r.text)]) for r in kept.collect()]
+    assert Counter(found) == Counter((i, g) for g, i in ids.items())
 
 
 def test_links_of_dense_and_sparse_fingerprints(spark):
     rng = np.random.default_rng(1)
     centre = int(rng.integers(1 << 62))
     bits = {centre ^ (1 << i) ^ (1 << j) for i in range(64) for j in range(64)} | set(rng.integers(1 << 62, size=3000).tolist())
-    signed = [b - (1 << 64) if b >> 63 else b for b in sorted(bits)]
-    rows = list(enumerate(signed))
-    links = links_within(spark.createDataFrame(rows, "id long, bits long"))
+    signed = sorted(b - (1 << 64) if b >> 63 else b for b in bits)
+    links = links_within(spark.createDataFrame([(b,) for b in signed], "bits long"))
     values = np.array(signed).view(np.uint64)
     near = np.bitwise_count(values[:, None] ^ values[None, :]) <= 3
     want = groups(np.argwhere(np.triu(near, 1)).tolist(), range(len(signed)))
     got = {r.node: r.component for r in connected_components(links).collect()}
-    assert got == {n: c for n, c in want.items() if n != c}
+    assert got == {signed[n]: signed[c] for n, c in want.items() if n != c}
 
 
 def test_components_of_a_chain_and_a_star(spark):
