@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.contracts import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from tallyhouse.contracts import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
 from tallyhouse.jobs.common import job, curated, current
-from tallyhouse.operators import quality as q
+from tallyhouse.operators import curate, quality as q
 from tallyhouse.functions.parse import utc_timestamp_literal
+from tallyhouse.sources.tables import read_table
 
 
 @job
@@ -92,3 +95,19 @@ def assertion_results(spark: SparkSession, root: str) -> DataFrame:
 @job
 def failure_records(spark: SparkSession, root: str, run_id: str = "quality-run", execution_time: str = "2026-01-01") -> DataFrame:
     return q.failure_records(_all_assertions(spark, root), run_id, utc_timestamp_literal(execution_time))
+
+
+@job
+def rejected_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values lost in typing per entity, stored day and column, so that drifting formats are noticed."""
+    return reduce(DataFrame.unionByName, (curate.rejected_values(read_table(spark, root, c.raw_table), c) for c in ENTITIES.values()))
+
+
+@job
+def late_parents(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose parent came later than they did, apart from those whose parent never came."""
+    histories = {name: curated(spark, root, c) for name, c in ENTITIES.items()}
+    return reduce(DataFrame.unionByName, (
+        q.late_parents(histories[c.name], c, fk, histories[parent], ENTITIES[parent])
+        for c in ENTITIES.values() for fk, parent in c.references
+    ))

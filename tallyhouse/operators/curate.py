@@ -29,13 +29,8 @@ def has_content(raw: DataFrame, contract: EntityContract) -> Column:
     return F.expr("coalesce(" + ", ".join(clean_sql(c) for c in present) + ") IS NOT NULL")
 
 
-def curate(raw: DataFrame, contract: EntityContract) -> DataFrame:
-    """Type one entity's raw rows; one output row per kept raw row.
-
-    Cleaning runs in its own projection so every parser reads an already
-    trimmed column instead of repeating the trim. Expressions are passed as
-    SQL text (see :func:`tallyhouse.functions.parse.parse_sql`).
-    """
+def cleaned_rows(raw: DataFrame, contract: EntityContract) -> DataFrame:
+    """Trimmed strings of the rows that have any content, before typing."""
     text_columns = contract.names + [c for c, _ in DELTA_COLUMNS] + ["load_date"]
     cleaned = raw.selectExpr(
         *[
@@ -45,8 +40,17 @@ def curate(raw: DataFrame, contract: EntityContract) -> DataFrame:
         "load_type",
         "source_file",
     )
-    kept = cleaned.where("coalesce(" + ", ".join(f"`{c}`" for c in contract.names) + ") IS NOT NULL")
-    return kept.selectExpr(
+    return cleaned.where("coalesce(" + ", ".join(f"`{c}`" for c in contract.names) + ") IS NOT NULL")
+
+
+def curate(raw: DataFrame, contract: EntityContract) -> DataFrame:
+    """Type one entity's raw rows; one output row per kept raw row.
+
+    Cleaning runs in its own projection so every parser reads an already
+    trimmed column instead of repeating the trim. Expressions are passed as
+    SQL text (see :func:`tallyhouse.functions.parse.parse_sql`).
+    """
+    return cleaned_rows(raw, contract).selectExpr(
         *[f"{parse_sql(name, t)} AS `{name}`" for name, t in contract.columns],
         "upper(`_delta_type`) AS `_delta_type`",
         "`_batch_id`",
@@ -57,6 +61,32 @@ def curate(raw: DataFrame, contract: EntityContract) -> DataFrame:
     )
 
 
+def rejected_values(raw: DataFrame, contract: EntityContract) -> DataFrame:
+    """Per stored day and typed column: values present, values that typing turns into null, and the smallest of those.
+
+    One aggregate over one scan; each day's figures are then unfolded by column.
+    """
+    typed = [(c, t) for c, t in contract.columns if t != "string"]
+    rows = cleaned_rows(raw, contract).selectExpr(
+        f"{parse_sql('load_date', 'date')} AS day",
+        *[f"`{c}`" for c, _ in typed],
+        *[f"CASE WHEN {parse_sql(c, t)} IS NULL THEN `{c}` END AS `{c} rejected`" for c, t in typed],
+    )
+    figures = [
+        F.struct(
+            F.lit(c).alias("column_name"), F.count(f"`{c}`").alias("values_present"),
+            F.count(f"`{c} rejected`").alias("values_rejected"), F.min(f"`{c} rejected`").alias("example"),
+        )
+        for c, _ in typed
+    ]
+    share = F.col("values_rejected") / F.nullif("values_present", F.lit(0))
+    return (
+        rows.groupBy("day").agg(F.array(*figures).alias("figures"))
+        .select(F.lit(contract.name).alias("entity_type"), F.col("day").alias("load_date"), F.inline("figures"))
+        .select("entity_type", "load_date", "column_name", "values_present", "values_rejected", share.alias("rejected_share"), "example")
+    )
+
+
 def union_loads(full: DataFrame, deltas: DataFrame) -> DataFrame:
     """Stack snapshot and change rows by name; change columns are null on snapshots."""
     return full.unionByName(deltas, allowMissingColumns=True)

@@ -356,6 +356,24 @@ def validate_manifest(manifest: DataFrame, as_of: Column, strict: bool = False,
     )
 
 
+def expected_and_found(failed_check: Column) -> tuple[Column, Column]:
+    """What a failed check of ``validate_manifest`` wanted and what the file has; null for checks without such values."""
+    header = failed_check.isin("column_count", "column_schema")
+    lines = F.size(F.split(_strip(F.col("sample")), "\n")).cast("string")
+    expected = (
+        F.when(header, F.array_join("expected", ", "))
+        .when(failed_check == "file_size_min", F.lit(str(MIN_SIZE)))
+        .when(failed_check == "file_size_max", F.lit(str(MAX_SIZE)))
+        .when(failed_check == "insufficient_data", F.lit("2"))
+    )
+    found = (
+        F.when(header, F.array_join("header", ", "))
+        .when(failed_check.isin("file_size_min", "file_size_max"), F.col("size_bytes").cast("string"))
+        .when(failed_check == "insufficient_data", lines)
+    )
+    return expected, found
+
+
 def diff_schema(checked: DataFrame) -> DataFrame:
     """Header drift against the contract for recognised files with a sample."""
     expected, actual = F.col("expected"), F.col("header")
