@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.contracts import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
 from tallyhouse.jobs.common import job, curated, current
-from tallyhouse.operators import curate, quality as q
+from tallyhouse.operators import curate, history, quality as q
 from tallyhouse.functions.parse import utc_timestamp_literal
 from tallyhouse.sources.tables import read_table
 
@@ -111,3 +111,11 @@ def late_parents(spark: SparkSession, root: str) -> DataFrame:
         q.late_parents(histories[c.name], c, fk, histories[parent], ENTITIES[parent])
         for c in ENTITIES.values() for fk, parent in c.references
     ))
+
+
+@job
+def load_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows processed and keys inserted, updated and deleted by every load of every entity."""
+    return reduce(DataFrame.unionByName, (
+        history.load_changes(read_table(spark, root, c.raw_table), curated(spark, root, c), c) for c in ENTITIES.values()
+    ))

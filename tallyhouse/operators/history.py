@@ -8,11 +8,12 @@ every task instead of being sorted in one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts import EntityContract
-from tallyhouse.functions.parse import utc_midnight
+from tallyhouse.functions.parse import clean_sql, parse_sql, utc_midnight
+from tallyhouse.operators.curate import has_content
 
 
 def effective_time() -> Column:
@@ -89,3 +90,39 @@ def latest_change_rows(history: DataFrame, contract: EntityContract, columns: li
     payload = contract.names + [c for c in columns if c not in contract.names]
     picked = _pick_last(history, contract.key, change_order(contract), payload)
     return picked.select(*columns)
+
+
+def load_changes(raw: DataFrame, history: DataFrame, contract: EntityContract) -> DataFrame:
+    """What each stored day did to the current state: keys inserted, updated and deleted, and keys live after it.
+
+    ``history`` is the curated form of ``raw``. The state after a day is the
+    running maximum in change order over a key's best row of each day, so
+    late and repeated rows that change nothing count as processed only.
+    """
+    stored = raw.withColumn("load_date", F.expr(clean_sql("load_date")))
+    loads = stored.groupBy(F.expr(parse_sql("load_date", "date")).alias("load_date")).agg(
+        F.when(F.count_if(F.col("load_type") == "full") > 0, "full").otherwise("delta").alias("load_type"),
+        F.count_if(has_content(raw, contract)).alias("rows_processed"),
+    )
+    best = F.max(F.struct(*change_order(contract), F.struct(*contract.names).alias("row")))
+    so_far = Window.partitionBy(contract.key).orderBy("load_date")
+    states = (
+        history.where(F.col(contract.key).isNotNull() & F.col("load_date").isNotNull())
+        .groupBy(contract.key, "load_date").agg(best.alias("best"))
+        .withColumn("now", F.max("best").over(so_far))
+        .withColumn("before", F.lag("now").over(so_far))
+    )
+    live, was = ~F.col("now._o_del"), F.coalesce(~F.col("before._o_del"), F.lit(False))
+    changes = states.groupBy("load_date").agg(
+        F.count_if(live & ~was).alias("keys_inserted"),
+        F.count_if(live & was & ~F.col("now.row").eqNullSafe(F.col("before.row"))).alias("keys_updated"),
+        F.count_if(~live & was).alias("keys_deleted"),
+    )
+    counts = ["keys_inserted", "keys_updated", "keys_deleted"]
+    # One row per stored day.
+    days = Window.partitionBy("entity_type").orderBy("load_date")
+    return (
+        loads.join(changes, "load_date", "left").na.fill(0, counts)
+        .select(F.lit(contract.name).alias("entity_type"), "load_date", "load_type", "rows_processed", *counts)
+        .withColumn("live_keys", F.sum(F.col("keys_inserted") - F.col("keys_deleted")).over(days))
+    )

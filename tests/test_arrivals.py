@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.contracts import ORDER_ITEMS, ORDERS
 from tallyhouse.operators.curate import curate, rejected_values
+from tallyhouse.operators.history import load_changes
 from tallyhouse.operators.quality import late_parents
 from tallyhouse.plans.gate_job import log_verdicts, plan_gate
 
@@ -65,6 +66,21 @@ def test_parents_that_came_late_or_never(spark):
     }
 
 
+def test_what_each_load_changed(spark):
+    rows = raw(spark, ORDERS, [
+        ("2025-01-01", None, {"order_id": "a", "order_status": "new"}), ("2025-01-01", None, {"order_id": "b"}), ("2025-01-01", None, {"order_id": "b"}),
+        ("2025-01-08", "UPDATE", {"order_id": "a", "order_status": "paid"}), ("2025-01-08", "DELETE", {"order_id": "b"}),
+        ("2025-01-08", "INSERT", {"order_id": "c"}), ("2025-01-08", "DELETE", {"order_id": "never seen"}),
+        ("2025-01-15", "UPDATE", {"order_id": "a", "order_status": "paid"}), ("2025-01-15", "INSERT", {"order_id": "b"}),
+        ("2025-01-22", "UPDATE", {"order_id": "a", "order_status": "stale", "_batch_date": "2025-01-02"}), ("2025-01-22", "UPDATE", {}),
+    ])
+    got = {r.load_date.day: tuple(r)[2:] for r in load_changes(rows, curate(rows, ORDERS), ORDERS).collect()}
+    # Load type, rows, then keys inserted, updated, deleted and live.
+    assert got == {
+        1: ("full", 3, 2, 0, 0, 2), 8: ("delta", 4, 1, 1, 1, 2), 15: ("delta", 2, 1, 0, 0, 3), 22: ("delta", 1, 0, 0, 0, 3),
+    }
+
+
 def test_log_says_what_a_check_wanted_and_found(spark, tmp_path):
     header = ",".join(ORDER_ITEMS.names)
     bodies = {1: header + "\n1,2,3,4,5,6,7,true,,\n", 2: "order_item_id, order_id\n1,2\n", 3: header + "\n", 4: ""}
