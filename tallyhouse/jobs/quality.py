@@ -7,71 +7,55 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.contracts import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
+from tallyhouse.contracts import ENTITIES, ORDER_ITEMS
 from tallyhouse.jobs.common import job, curated, current
 from tallyhouse.operators import curate, history, quality as q
 from tallyhouse.functions.parse import utc_timestamp_literal
+from tallyhouse.plans.store import Store
+from tallyhouse.session import checkpointed, work_dir
 from tallyhouse.sources.tables import read_table
 
 
-@job
-def _all_assertions(spark: SparkSession, root: str) -> list[q.Assertion]:
-    return q.assertions(
-        curated(spark, root, CUSTOMERS),
-        curated(spark, root, ORDERS),
-        curated(spark, root, ORDER_ITEMS),
-        current(spark, root, CUSTOMERS),
-        current(spark, root, ORDERS),
-        current(spark, root, ORDER_ITEMS),
-        current(spark, root, PRODUCTS),
-    )
+def _histories(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: curated(spark, root, contract) for name, contract in ENTITIES.items()}
+
+
+def _current(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: current(spark, root, contract) for name, contract in ENTITIES.items()}
 
 
 @job
 def null_keys(spark: SparkSession, root: str) -> DataFrame:
-    out = None
-    for name, contract in [
-        ("assert_no_null_customer_ids", CUSTOMERS),
-        ("assert_no_null_order_ids", ORDERS),
-        ("assert_no_null_order_item_ids", ORDER_ITEMS),
-    ]:
-        rows = q.null_key_rows(curated(spark, root, contract), contract).select(
+    """Curated rows without a key."""
+    return reduce(DataFrame.unionByName, (
+        q.null_key_rows(curated(spark, root, contract), contract).select(
             F.lit(name).alias("assertion_name"), "source_file", "load_date", q.row_json(contract).alias("row_json")
         )
-        out = rows if out is None else out.unionByName(rows)
-    return out
+        for name, contract in q.NULL_KEYS.items()
+    ))
 
 
 @job
 def predicate_violations(spark: SparkSession, root: str) -> DataFrame:
-    orders = q.order_amount_violations(current(spark, root, ORDERS)).select(
-        F.lit("assert_order_amounts_positive").alias("assertion_name"), F.col("order_id").alias("entity_key"),
-        F.col("total_amount").cast("double").alias("value"))
-    items = q.item_quantity_violations(current(spark, root, ORDER_ITEMS)).select(
-        F.lit("assert_order_item_quantities_positive").alias("assertion_name"), F.col("order_item_id").alias("entity_key"),
-        F.col("quantity").cast("double").alias("value"))
-    products = q.product_price_violations(current(spark, root, PRODUCTS)).select(
-        F.lit("assert_product_price_non_negative").alias("assertion_name"), F.col("product_id").alias("entity_key"),
-        F.col("unit_price").cast("double").alias("value"))
-    return orders.unionByName(items).unionByName(products)
+    """Current rows with an amount, quantity or price that cannot be."""
+    return reduce(DataFrame.unionByName, (
+        current(spark, root, contract).where(condition).select(
+            F.lit(name).alias("assertion_name"), F.col(contract.key).alias("entity_key"), F.col(value).cast("double").alias("value")
+        )
+        for name, (contract, value, condition) in q.FORBIDDEN.items()
+    ))
 
 
 @job
 def reference_orphans(spark: SparkSession, root: str) -> DataFrame:
-    customers = current(spark, root, CUSTOMERS)
-    orders = current(spark, root, ORDERS)
-    items = current(spark, root, ORDER_ITEMS)
-    products = current(spark, root, PRODUCTS)
-    a = q.orphans(orders, "customer_id", customers, "customer_id").select(
-        F.lit("assert_referential_integrity_orders").alias("assertion_name"),
-        F.col("order_id").alias("child_key"), F.col("customer_id").alias("missing_key"))
-    b = q.orphans(items, "order_id", orders, "order_id").select(
-        F.lit("assert_referential_integrity_order_items").alias("assertion_name"),
-        F.col("order_item_id").alias("child_key"), F.col("order_id").alias("missing_key"))
-    c = q.orphans(items, "product_id", products, "product_id").select(
-        F.lit("assert_referential_integrity_products").alias("assertion_name"),
-        F.col("order_item_id").alias("child_key"), F.col("product_id").alias("missing_key"))
-    return a.unionByName(b).unionByName(c)
+    """Current rows that name no current parent."""
+    rows = _current(spark, root)
+    return reduce(DataFrame.unionByName, (
+        q.orphans(rows[child.name], fk, rows[parent.name], parent.key).select(
+            F.lit(name).alias("assertion_name"), F.col(child.key).alias("child_key"), F.col(fk).alias("missing_key")
+        )
+        for name, (child, fk, parent) in q.REFERENCES.items()
+    ))
 
 
 @job
@@ -81,20 +65,17 @@ def duplicate_items(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
-    return q.quality_scores(
-        current(spark, root, CUSTOMERS), current(spark, root, ORDERS),
-        current(spark, root, ORDER_ITEMS), current(spark, root, PRODUCTS),
-    )
-
-
-@job
-def assertion_results(spark: SparkSession, root: str) -> DataFrame:
-    return q.assertion_results(_all_assertions(spark, root))
+    return q.quality_scores(_current(spark, root))
 
 
 @job
 def failure_records(spark: SparkSession, root: str, run_id: str = "quality-run", execution_time: str = "2026-01-01") -> DataFrame:
-    return q.failure_records(_all_assertions(spark, root), run_id, utc_timestamp_literal(execution_time))
+    """Record every failed assertion in the governance log of a new warehouse folder and return what it holds."""
+    histories = _histories(spark, root)
+    rows = {name: checkpointed(df) for name, df in _current(spark, root).items()}
+    results = checkpointed(q.assertion_results(histories, rows))
+    store = Store(spark, work_dir(spark, "quality"))
+    return store.append_quality_failures(q.failure_records(results, histories, rows, run_id, utc_timestamp_literal(execution_time)), run_id)
 
 
 @job
@@ -106,7 +87,7 @@ def rejected_values(spark: SparkSession, root: str) -> DataFrame:
 @job
 def late_parents(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose parent came later than they did, apart from those whose parent never came."""
-    histories = {name: curated(spark, root, c) for name, c in ENTITIES.items()}
+    histories = _histories(spark, root)
     return reduce(DataFrame.unionByName, (
         q.late_parents(histories[c.name], c, fk, histories[parent], ENTITIES[parent])
         for c in ENTITIES.values() for fk, parent in c.references

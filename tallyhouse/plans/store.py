@@ -151,10 +151,12 @@ class Store:
 
     # --- governance -------------------------------------------------------------
 
-    def append_quality_failures(self, rows: DataFrame) -> None:
-        rows.withColumn("assertion_id", F.concat_ws("-", F.col("run_id"), F.col("assertion_name"))).write.mode(
-            "append"
-        ).parquet(self.path("quality_failures"))
+    def append_quality_failures(self, rows: DataFrame, run_id: str) -> DataFrame:
+        """Append the failed assertions of a run to the log; returns them as stored."""
+        stamped = rows.withColumn("assertion_id", F.concat_ws("-", F.col("run_id"), F.col("assertion_name")))
+        stamped.write.mode("append").parquet(self.path("quality_failures"))
+        log = self.spark.read.schema(stamped.schema).parquet(self.path("quality_failures"))
+        return log.where(F.col("run_id") == run_id).select(*rows.columns)
 
     # --- model versions ---------------------------------------------------------
 

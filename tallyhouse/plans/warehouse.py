@@ -44,20 +44,15 @@ def _histories(store: Store) -> dict[str, DataFrame]:
     return {name: store.curated(ENTITIES[name]).drop(*LOAD_COLUMNS) for name in LOAD_ORDER}
 
 
-def run_assertions(histories: Mapping[str, DataFrame], store: Store | None, run_id: str, execution_time: Column) -> tuple[DataFrame, bool]:
+def run_assertions(histories: Mapping[str, DataFrame], store: Store, run_id: str, execution_time: Column) -> tuple[DataFrame, bool]:
     """Run the ten assertions; record failures; return results and whether all passed."""
     # Each current state feeds several assertions: checkpoint it once.
     current = {n: checkpointed(current_state(h, ENTITIES[n])) for n, h in histories.items()}
-    checks = quality.assertions(
-        histories["customers"], histories["orders"], histories["order_items"],
-        current["customers"], current["orders"], current["order_items"], current["products"],
-    )
-    results = checkpointed(quality.assertion_results(checks))
-    failed = {r.assertion_name for r in results.where(~F.col("passed")).collect()}
-    if store is not None and failed:
-        failures = [c for c in checks if c.name in failed]
-        store.append_quality_failures(quality.failure_records(failures, run_id, execution_time, results=results))
-    return results, not failed
+    results = checkpointed(quality.assertion_results(histories, current))
+    passed = results.where(~F.col("passed")).isEmpty()
+    if not passed:
+        store.append_quality_failures(quality.failure_records(results, histories, current, run_id, execution_time), run_id)
+    return results, passed
 
 
 def build_model(histories: Mapping[str, DataFrame], store: Store, run_id: str, as_of: Column) -> dict[str, DataFrame]:
