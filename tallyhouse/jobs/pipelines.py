@@ -68,13 +68,25 @@ def refresh_warehouse(spark: SparkSession, root: str, block: bool = True) -> Dat
     return wh.refresh_warehouse(_raws(spark, root), _store(spark, "refresh"), block=block)
 
 
+def _refreshed_before(spark: SparkSession, raws: dict[str, DataFrame], run_date: str, name: str) -> Store:
+    """A warehouse built from the files stored before ``run_date``."""
+    store = _store(spark, name)
+    wh.refresh_warehouse({n: wh.raw_for_day(r, run_date, before=True) for n, r in raws.items()}, store, block=False)
+    return store
+
+
 @job
 def delta_refresh(spark: SparkSession, root: str, run_date: str = "2025-12-29") -> DataFrame:
     """Build the warehouse from files stored before ``run_date``, then apply that day's drop."""
-    store = _store(spark, "delta-refresh")
     raws = _raws(spark, root)
-    wh.refresh_warehouse({n: wh.raw_for_day(r, run_date, before=True) for n, r in raws.items()}, store, block=False)
-    return wh.delta_refresh(raws, store, run_date)
+    return wh.delta_refresh(raws, _refreshed_before(spark, raws, run_date, "delta-refresh"), run_date)
+
+
+@job
+def refresh_revenue_dates(spark: SparkSession, root: str, run_date: str = "2025-10-11") -> DataFrame:
+    """Apply one day's drop to an existing warehouse; returns the revenue of the dates it affects."""
+    raws = _raws(spark, root)
+    return wh.refresh_revenue_dates(raws, _refreshed_before(spark, raws, run_date, "revenue-dates"), run_date)
 
 
 @job

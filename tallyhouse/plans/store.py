@@ -87,7 +87,7 @@ class Store:
         loaded_at = loaded_at if loaded_at is not None else F.current_timestamp()
         done = self.ledger().where(F.col("entity") == contract.name).select("source_file")
         fresh = raw.join(done, "source_file", "left_anti")
-        if self.exists("curated", contract.name) and fresh.isEmpty():
+        if fresh.isEmpty():
             return self.ledger().where("false")
         typed = curate(fresh, contract)
         stamped = typed.withColumns({"_loaded_at": loaded_at, "_run_id": F.lit(run_id), "_attempt_id": F.lit(attempt)})

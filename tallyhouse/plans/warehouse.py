@@ -112,13 +112,25 @@ def _keys(df: DataFrame, key: str) -> DataFrame:
     return df.select(key).where(F.col(key).isNotNull()).distinct()
 
 
+LINE_VALUES = ["order_id", "order_date", "region", "product_category", "line_revenue"]
+
+
+def _affected_dates(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """Order dates, before and after, of lines that differ, and the dates a week later."""
+    old = old_lines.select("order_item_id", F.struct(*LINE_VALUES).alias("old"))
+    new = new_lines.select("order_item_id", F.struct(*LINE_VALUES).alias("new"))
+    changed = old.join(new, "order_item_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    dates = changed.select(F.explode(F.array("old.order_date", "new.order_date")).alias("d")).where("d IS NOT NULL").distinct()
+    return dates.select(F.explode(F.array("d", F.date_add("d", 7))).alias("order_date")).distinct()
+
+
 def refresh_affected(store: Store, run_id: str, loads: DataFrame, as_of: Column) -> dict[str, DataFrame]:
     """Rebuild only what the rows of ``loads`` (``attempt_id``) can change.
 
     Dimensions: keys touched by the new rows are rebuilt from their full
     history; other versions are kept. Fact: lines whose item, order,
     customer or product was touched are rebuilt. Mart: the order dates of
-    removed and rebuilt lines, and the dates a week later (their
+    lines that came out different, and the dates a week later (their
     week-on-week change), are recomputed; other days are kept. Touched key
     sets are small next to the tables, so the semi and anti joins against
     them are broadcast at run time by adaptive execution.
@@ -155,12 +167,7 @@ def refresh_affected(store: Store, run_id: str, loads: DataFrame, as_of: Column)
         old_fact.join(affected_items, "order_item_id", "left_anti").unionByName(rebuilt), "fact_order_lines", run_id
     )
 
-    changed_days = (
-        old_fact.join(affected_items, "order_item_id", "left_semi").select("order_date")
-        .unionByName(rebuilt.select("order_date"))
-        .where(F.col("order_date").isNotNull()).distinct()
-    )
-    redo = changed_days.unionByName(changed_days.select(F.date_add("order_date", 7).alias("order_date"))).distinct()
+    redo = checkpointed(_affected_dates(old_fact.join(affected_items, "order_item_id", "left_semi"), fact.join(affected_items, "order_item_id", "left_semi")))
     needed = redo.unionByName(redo.select(F.date_sub("order_date", 7).alias("order_date"))).distinct()
     recomputed = revenue.mart_revenue(fact.join(needed, "order_date", "left_semi")).join(redo, "order_date", "left_semi")
     old_mart = store.model("mart_revenue").select(*MART_COLUMNS)
@@ -172,7 +179,25 @@ def refresh_affected(store: Store, run_id: str, loads: DataFrame, as_of: Column)
     store.publish(cust.mart_customer_retention(fact, as_of), "mart_customer_retention", run_id)
     store.publish(cust.mart_customer_segments(fact, as_of), "mart_customer_segments", run_id)
     store.record_model(run_id, loads)
-    return {"fact": fact, "mart_revenue": mart}
+    return {"fact": fact, "mart_revenue": mart, "affected_dates": redo}
+
+
+def refresh_pending(store: Store, as_of: str) -> dict[str, DataFrame] | None:
+    """Rerun the assertions and bring the model up to date with every load that it lacks.
+
+    The first refresh waits until all four entities have rows. Returns the
+    tables of ``build_model`` or ``refresh_affected``, or None if nothing is pending.
+    """
+    if not all(store.exists("curated", name) for name in LOAD_ORDER):
+        return None
+    loads = checkpointed(store.pending_loads())
+    if loads.isEmpty():
+        return None
+    run_id, day = new_run_id(), F.to_date(F.lit(as_of))
+    run_assertions(_histories(store), store, run_id, F.current_timestamp())
+    if store.exists("model_loads"):
+        return refresh_affected(store, run_id, loads, day)
+    return build_model(_histories(store), store, run_id, day)
 
 
 def delta_refresh(
@@ -185,14 +210,21 @@ def delta_refresh(
     lacks, so a run that stopped between loading and refreshing is made up for
     by the next one. With nothing new, nothing is written.
     """
-    run_id = new_run_id()
-    curate_history({n: raw_for_day(r, run_date) for n, r in raws.items()}, store, run_id)
-    loads = checkpointed(store.pending_loads())
-    if loads.isEmpty():
-        return store.model("mart_revenue").select(*MART_COLUMNS)
-    run_assertions(_histories(store), store, run_id, F.current_timestamp())
-    model = refresh_affected(store, run_id, loads, F.to_date(F.lit(as_of)))
-    return model["mart_revenue"].select(*MART_COLUMNS)
+    curate_history({n: raw_for_day(r, run_date) for n, r in raws.items()}, store)
+    refresh_pending(store, as_of)
+    return store.model("mart_revenue").select(*MART_COLUMNS)
+
+
+def refresh_revenue_dates(
+    raws: Mapping[str, DataFrame], store: Store, run_date: str, as_of: str = "2025-12-31"
+) -> DataFrame:
+    """``delta_refresh``, but returns only the mart rows of dates that the day's files affect."""
+    curate_history({n: raw_for_day(r, run_date) for n, r in raws.items()}, store)
+    model = refresh_pending(store, as_of)
+    if model is None:
+        return store.model("mart_revenue").select(*MART_COLUMNS).where("false")
+    mart = model["mart_revenue"].select(*MART_COLUMNS)
+    return mart.join(model["affected_dates"], "order_date", "left_semi") if "affected_dates" in model else mart
 
 
 def incremental_load(raw: DataFrame, contract: EntityContract, store: Store, run_date: str | None, full: bool = False) -> DataFrame:

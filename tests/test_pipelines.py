@@ -76,6 +76,21 @@ def test_incremental_days_rebuild_the_history(spark, sf0001):
     assert sorted(loaded, key=repr) == expected
 
 
+def test_only_dates_with_changed_lines_are_refreshed(spark, sf0001):
+    day = "2025-10-11"
+    raws = {n: read_table(spark, sf0001, c.raw_table).where(F.col("load_date") <= day) for n, c in ENTITIES.items()}
+    before = Store(spark, work_dir(spark, "dates"))
+    old = set(rows_of_spark(wh.refresh_warehouse({n: wh.raw_for_day(r, day, before=True) for n, r in raws.items()}, before, block=False)))
+    got = set(rows_of_spark(wh.refresh_revenue_dates(raws, before, day)))
+    new = set(rows_of_spark(wh.refresh_warehouse(raws, Store(spark, work_dir(spark, "whole")), block=False)))
+    assert got and got <= new
+    assert new - old <= got
+    dates = {r[0] for r in got}
+    assert {r for r in old if r[0] not in dates} >= {r for r in new if r[0] not in dates}
+    assert set(rows_of_spark(before.model("mart_revenue").select(*wh.MART_COLUMNS))) == new
+    assert wh.refresh_revenue_dates(raws, before, day).count() == 0
+
+
 class Stopped(Exception):
     """Stands for a run that dies at a chosen point."""
 
