@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.contracts import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, EntityContract
 from tallyhouse.operators import scd2
-from tallyhouse.operators.curate import curated_columns, cull_delta_history
+from tallyhouse.operators.curate import curated_columns
 from tallyhouse.plans import warehouse as wh
 from tallyhouse.plans.store import Store, new_run_id
 from tallyhouse.session import apply_recommended_conf, checkpointed, work_dir
@@ -135,6 +135,5 @@ def run_quality_assertions(spark: SparkSession, root: str) -> DataFrame:
 def cull_order_history(spark: SparkSession, root: str, as_of: str = "2025-12-31", days: int = 90) -> DataFrame:
     store = _store(spark, "cull")
     store.load(read_table(spark, root, ORDERS.raw_table), ORDERS, new_run_id())
-    curated = store.curated(ORDERS)
-    kept = cull_delta_history(curated, F.date_sub(F.to_date(F.lit(as_of)), days))
-    return kept.select("order_id", "_delta_type", "load_type", "load_date", "source_file")
+    store.cull(ORDERS, F.date_sub(F.to_date(F.lit(as_of)), days))
+    return store.curated(ORDERS).select("order_id", "_delta_type", "load_type", "load_date", "source_file")

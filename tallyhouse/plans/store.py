@@ -4,6 +4,8 @@ Layout under one root folder::
 
     curated/{entity}/load_date=.../       typed history, append-only, with
                                           _loaded_at and _run_id columns
+    culls/                                which days were rewritten without
+                                          old change rows
     ledger/                               one row per loaded source file
                                           (the commit record of each load)
     model_loads/                          which attempts each model version
@@ -34,7 +36,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts import EntityContract
-from tallyhouse.operators.curate import curate, has_content
+from tallyhouse.operators.curate import cull_delta_history, curate, has_content
+from tallyhouse.session import checkpointed
 from tallyhouse.sources.storage import open_storage
 
 LEDGER_SCHEMA = (
@@ -75,7 +78,32 @@ class Store:
             raise FileNotFoundError(self.path("curated", contract.name))
         rows = self.spark.read.parquet(self.path("curated", contract.name))
         loads = self.ledger().where(F.col("entity") == contract.name).select(F.col("attempt_id").alias("_attempt_id")).distinct()
-        return rows.join(loads, "_attempt_id", "left_semi")
+        rows = rows.join(loads, "_attempt_id", "left_semi")
+        if not self.exists("culls"):
+            return rows
+        # Of a culled day only the rows of its last finished rewriting count.
+        last = self.spark.read.parquet(self.path("culls")).where(F.col("entity") == contract.name)
+        last = last.groupBy("load_date", "_attempt_id").agg(F.max("cull_id").alias("cull_id"))
+        kept = rows.join(last, ["load_date", "_attempt_id"], "left").where(F.col("_cull_id").eqNullSafe(F.col("cull_id")))
+        return kept.drop("cull_id")
+
+    def cull(self, contract: EntityContract, cutoff: F.Column) -> None:
+        """Drop change rows stored before ``cutoff`` from curated history for good.
+
+        Only the days that hold such rows are written anew. The new rows count
+        once the cull is recorded, so a stopped one changes nothing.
+        """
+        rows = self.curated(contract)
+        stale = (F.col("load_date") < cutoff) & ~(F.col("load_type") == "full")
+        days = checkpointed(rows.where(stale).select("load_date", "_attempt_id").distinct())
+        if days.isEmpty():
+            return
+        cull_id = new_run_id()
+        kept = cull_delta_history(rows.join(days, ["load_date", "_attempt_id"], "left_semi"), cutoff).withColumn("_cull_id", F.lit(cull_id))
+        kept.hint("rebalance", "load_date").write.mode("append").partitionBy("load_date").parquet(self.path("curated", contract.name))
+        days.select(F.lit(contract.name).alias("entity"), "load_date", "_attempt_id", F.lit(cull_id).alias("cull_id")).write.mode(
+            "append"
+        ).parquet(self.path("culls"))
 
     def load(self, raw: DataFrame, contract: EntityContract, run_id: str, loaded_at: F.Column | None = None) -> DataFrame:
         """Append the not-yet-loaded source files of ``raw`` to curated history.
@@ -90,7 +118,7 @@ class Store:
         if fresh.isEmpty():
             return self.ledger().where("false")
         typed = curate(fresh, contract)
-        stamped = typed.withColumns({"_loaded_at": loaded_at, "_run_id": F.lit(run_id), "_attempt_id": F.lit(attempt)})
+        stamped = typed.withColumns({"_loaded_at": loaded_at, "_run_id": F.lit(run_id), "_attempt_id": F.lit(attempt), "_cull_id": F.lit(None).cast("string")})
         # Rebalance on the partition column before a partitioned write: each
         # day is written by few tasks (no file per task per day), while
         # adaptive execution splits a day that holds a large share of rows.

@@ -24,7 +24,7 @@ from tallyhouse.operators.history import current_state
 from tallyhouse.plans.store import Store, new_run_id
 from tallyhouse.session import checkpointed
 
-LOAD_COLUMNS = ("_loaded_at", "_run_id", "_attempt_id")
+LOAD_COLUMNS = ("_loaded_at", "_run_id", "_attempt_id", "_cull_id")
 LOAD_ORDER = ["customers", "products", "orders", "order_items"]
 
 
