@@ -6,6 +6,9 @@ the index knows the highest weight; as in block-max WAND, a block is only
 scored if the sum of these maxima over the passage's terms reaches the
 threshold. All items above the threshold are retrieved, and each is verified:
 the passage must hold the word shingles of both its question and its answer.
+One changed word breaks five shingles, which is most of a short part. Where the
+passage holds the shingles of the item as a whole, a part may therefore also be
+found by its words in order.
 
 Weights are divided by the item's own score, so 1 means that every term of the
 item is in the passage, and one threshold serves long and short items.
@@ -49,9 +52,15 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
-    """An item's text up to its last sentence, and that sentence; one sentence is both."""
+    """An item's text up to its last sentence, and that sentence.
+
+    A single word is neither: as the last sentence it takes the one before it
+    along, and where no question of two words is left, the text is both.
+    """
     sentences = [s for s in re.split(r"(?<=[.?!])\s+", text) if words_of(s)]
-    return (" ".join(sentences[:-1]), sentences[-1]) if len(sentences) > 1 else (text, text)
+    last = 2 if sentences and len(words_of(sentences[-1])) == 1 else 1
+    question, answer = " ".join(sentences[:-last]), " ".join(sentences[-last:])
+    return (question, answer) if len(words_of(question)) > 1 else (text, text)
 
 
 def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
@@ -67,6 +76,43 @@ def overlap(part: list[bytes], passage: list[bytes], known: set[tuple[bytes, ...
     return len(own & known) / len(own)
 
 
+def word_edits(part: list[bytes], passage: list[bytes]) -> int:
+    """Fewest words to add, drop or replace until ``part`` is a stretch of the passage.
+
+    This is Myers' bit-parallel search: one integer holds a column of the table.
+    """
+    at: dict[bytes, int] = {}
+    for i, word in enumerate(part):
+        at[word] = at.get(word, 0) | 1 << i
+    full, last = (1 << len(part)) - 1, 1 << len(part) - 1
+    more, less, edits = full, 0, len(part)
+    fewest = edits
+    for word in passage:
+        same = at.get(word, 0)
+        across = (((same & more) + more) ^ more) | same
+        up, down = less | (~(across | more) & full), more & across
+        edits += bool(up & last) - bool(down & last)
+        fewest = min(fewest, edits)
+        up, down, same = up << 1 & full, down << 1 & full, same | less
+        more, less = down | (~(same | up) & full), up & same
+    return fewest
+
+
+def overlaps(question: list[bytes], answer: list[bytes], passage: list[bytes], known: set[tuple[bytes, ...]], enough: float) -> tuple[float, float]:
+    """Shares of question and answer in the passage, whose own shingles are ``known``.
+
+    If one is below ``enough`` but the whole item isn't, both are also measured
+    by their words in order. A part of few words then includes its neighbours
+    in the item, up to ``SHINGLE_WORDS``; a single word must itself be there.
+    """
+    shares = overlap(question, passage, known), overlap(answer, passage, known)
+    if min(shares) >= enough or overlap(question + answer, passage, known) < enough:
+        return shares
+    beside = [question + answer[: max(0, SHINGLE_WORDS - len(question))], question[max(0, len(question) - max(0, SHINGLE_WORDS - len(answer))) :] + answer]
+    in_order = [1 - word_edits(b, passage) / len(b) if len(p) > 1 else 0.0 for p, b in zip((question, answer), beside)]
+    return max(shares[0], in_order[0]), max(shares[1], in_order[1])
+
+
 class ItemIndex:
     """Inverted index over ``(item_id, question, answer)``; items without a word are left out."""
 
@@ -138,7 +184,7 @@ class ItemIndex:
                 known = shingles(passage)
                 for k, score in items:
                     item, question, answer = self.items[k]
-                    found = (score, overlap(question, passage, known), overlap(answer, passage, known))
+                    found = (score, *overlaps(question, answer, passage, known, min_overlap))
                     if min(found[1:]) >= min_overlap and found > best.get(item, (0.0,)):
                         best[item] = found
         return [(item, *found) for item, found in sorted(best.items(), key=lambda b: (b[0] is None, b[0]))]
