@@ -17,6 +17,7 @@ item is in the passage, and one threshold serves long and short items.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -44,11 +45,27 @@ INDEX_ITEMS = 20_000
 WORDS_AT_ONCE = 1 << 17
 
 _WORDS = bytes(LOWER[b] if 48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+_NO_LETTERS = re.compile(r"[^\x00-\x7f\w]+")
+
+# Characters of scripts written without spaces: Thai, Lao, Myanmar, Khmer, Tai, Javanese, Balinese, kana, Bopomofo, Yi and Han.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u1b00-\u1b7f\u3005-\u3007\u3040-\u312f\u31a0-\u31bf\u31f0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\ua4cf\ua980-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f\U00016fe0-\U00016fff\U0001aff0-\U0001b16f\U00020000-\U0003ffff]"
+)
+
+
+def _marks_only(run: re.Match) -> str:
+    """Accents and vowel signs stay in their word, invisible joiners vanish, all else separates words."""
+    kinds = ((c, unicodedata.category(c)) for c in run[0])
+    return "".join(c if kind[0] == "M" else "" if kind == "Cf" and c != "\u200b" else " " for c, kind in kinds)
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-case words of letters and digits."""
-    return (text or "").lower().encode("utf-8", "surrogatepass").translate(_WORDS).split()
+    """Lower-case words of letters and digits; in scripts written without spaces each character is one."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", _NO_LETTERS.sub(_marks_only, text))
+    return text.encode("utf-8", "surrogatepass").translate(_WORDS).split()
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
@@ -57,7 +74,7 @@ def question_and_answer(text: str) -> tuple[str, str]:
     A single word is neither: as the last sentence it takes the one before it
     along, and where no question of two words is left, the text is both.
     """
-    sentences = [s for s in re.split(r"(?<=[.?!])\s+", text) if words_of(s)]
+    sentences = [s for s in re.split(r"(?<=[.?!])\s+|(?<=[。？！])", text) if words_of(s)]
     last = 2 if sentences and len(words_of(sentences[-1])) == 1 else 1
     question, answer = " ".join(sentences[:-last]), " ".join(sentences[-last:])
     return (question, answer) if len(words_of(question)) > 1 else (text, text)
