@@ -1,18 +1,26 @@
 """Quality rules whose cutoffs provably reject few good texts.
 
 Every text is measured once. A rule rejects a text whose measure exceeds a
-cutoff. Labelled texts choose the cutoffs: for each stratum and rule, the
-strictest cutoff at which an exact binomial test still shows that at most a
-given share of good texts is rejected. The allowed share is divided among the
-rules, and the allowed error among rules and strata, so both promises hold for
-all of them together. The cutoffs of one rule are tested in a fixed order that
-ends at the first failure, which needs no correction of its own. A stratum
+cutoff. Labelled texts choose the cutoffs of each stratum: the strictest at
+which an exact binomial test still shows that at most a given share of good
+texts is rejected by all rules together. There are two ways to show it:
+
+- Together: one ladder tightens one rule a step, and each step is tested with
+  all cutoffs so far at the full share. About 250 good texts are enough for
+  four strata, but a rule that good texts often break ends the ladder for all.
+- Apart: each rule has its own ladder and an equal part of the share. This
+  takes many more good texts, but no rule holds up another.
+
+A ladder is tested in a fixed order that ends at the first failure, which
+needs no correction of its own. The allowed error is divided among both ways
+and all strata, so each stratum may use the way that gets further. A stratum
 with too few labelled good texts to prove anything gets no cutoff.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -41,6 +49,11 @@ CUTOFFS = {
     "repeated_word_share": (0.25, 0.2, 0.15, 0.1, 0.05),
 }
 
+# Steps of all rules together, as rule and place of its cutoff: first the loosest cutoff of each, and
+# repetition tightened last, as good prose repeats itself more often than it shouts or is full of symbols.
+REPETITION = ("duplicate_line_share", "repeated_word_share")
+LADDER = sorted(((rule, k) for rule, cutoffs in CUTOFFS.items() for k in range(len(cutoffs))), key=lambda s: (s[1] > 0 and s[0] in REPETITION, s[1]))
+
 _MULTIPLIERS = np.random.default_rng(8).integers(1, 1 << 63, WINDOW_WORDS, np.uint64) | np.uint64(1)
 _UPPER = bytes(range(65, 91))
 
@@ -128,6 +141,32 @@ def choose_cutoffs(counts: pd.DataFrame, max_false_rejection: float = MAX_FALSE_
     return pd.DataFrame(chosen, columns=["stratum", "rule", "cutoff"])
 
 
+def choose_joint_cutoffs(counts: pd.DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION, max_error: float = MAX_ERROR) -> pd.DataFrame:
+    """``(stratum, rule, cutoff)`` from ``(stratum, good, joint)``.
+
+    ``joint`` lists how many good texts are rejected by all cutoffs up to each step of ``LADDER``.
+    """
+    chosen: list[tuple] = []
+    for row in counts.itertuples(index=False):
+        passed = {}
+        for (rule, k), rejected in zip(LADDER, row.joint):
+            if binomial_tail(int(rejected), int(row.good), max_false_rejection) > max_error / len(counts):
+                break
+            passed[rule] = CUTOFFS[rule][k]
+        chosen += [(row.stratum, rule, cutoff) for rule, cutoff in passed.items()]
+    return pd.DataFrame(chosen, columns=["stratum", "rule", "cutoff"])
+
+
+def further(together: pd.DataFrame, apart: pd.DataFrame) -> pd.DataFrame:
+    """Of two choices of cutoffs, for each stratum the one with more steps behind it."""
+    rows = [(way, *row) for way, chosen in enumerate((together, apart)) for row in chosen.itertuples(index=False, name=None)]
+    steps: Counter = Counter()
+    for way, stratum, rule, cutoff in rows:
+        steps[stratum, way] += CUTOFFS[rule].index(cutoff) + 1
+    best = [row for way, *row in rows if way == int(steps[row[0], 1] > steps[row[0], 0])]
+    return pd.DataFrame(best, columns=["stratum", "rule", "cutoff"])
+
+
 def calibrate(measured: DataFrame, labels: DataFrame) -> pd.DataFrame:
     """Cutoffs from ``measured`` (doc_id, stratum, measures) and ``labels`` (doc_id, quality).
 
@@ -138,8 +177,11 @@ def calibrate(measured: DataFrame, labels: DataFrame) -> pd.DataFrame:
     rejected = [
         F.array(*(F.count_if(F.col(rule) > c) for c in cutoffs)).alias(f"rule_{k}") for k, (rule, cutoffs) in enumerate(CUTOFFS.items())
     ]
-    counts = measured.where(~base_failed()).join(good, "doc_id", "left_semi").groupBy("stratum").agg(F.count("*").alias("good"), *rejected)
-    return choose_cutoffs(counts.toPandas())
+    step = F.coalesce(*(F.when(F.col(rule) > CUTOFFS[rule][k], F.lit(i)) for i, (rule, k) in enumerate(LADDER)), F.lit(len(LADDER)))
+    joint = F.array(*(F.count_if(F.col("step") <= i) for i in range(len(LADDER)))).alias("joint")
+    texts = measured.where(~base_failed()).join(good, "doc_id", "left_semi").withColumn("step", step)
+    counts = texts.groupBy("stratum").agg(F.count("*").alias("good"), *rejected, joint).toPandas()
+    return further(choose_joint_cutoffs(counts, max_error=MAX_ERROR / 2), choose_cutoffs(counts, max_error=MAX_ERROR / 2))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: Column) -> DataFrame:

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.quality import CUTOFFS, binomial_tail, choose_cutoffs, judge_quality, measure
+from tallyhouse.llm.quality import CUTOFFS, LADDER, binomial_tail, choose_cutoffs, choose_joint_cutoffs, further, judge_quality, measure
 
 TEXTS = [
     None, "", " \n\t", "one", "a b c d e f g h a b c d e f g h", "x " * 9, "same line\nsame line\n\n \nsame line ", "#a |b| <c> 100% $$",
@@ -52,6 +52,29 @@ def test_cutoffs_need_proof():
     assert dict(zip(chosen["rule"], chosen["cutoff"])) == {r: c[-1] for r, c in CUTOFFS.items()}
 
 
+def test_joint_cutoffs_stop_at_the_first_step_without_proof():
+    free = [0] * len(LADDER)
+    rows = [("few", 200, free), ("enough", 300, free), ("late", 300, [0] * 9 + [30] * (len(LADDER) - 9)), ("bad", 9000, [400] * len(LADDER))]
+    chosen = choose_joint_cutoffs(pd.DataFrame(rows, columns=["stratum", "good", "joint"]))
+    got = {s: dict(zip(c["rule"], c["cutoff"])) for s, c in chosen.groupby("stratum")}
+    assert got == {"enough": {r: c[-1] for r, c in CUTOFFS.items()}, "late": {r: CUTOFFS[r][k] for r, k in LADDER[:9]}}
+
+
+def test_each_stratum_uses_the_way_that_gets_further():
+    def cutoffs(*rows):
+        return pd.DataFrame([(s, "upper_share", c) for s, c in rows], columns=["stratum", "rule", "cutoff"])
+
+    got = further(cutoffs(("a", 0.9), ("b", 0.1), ("c", 0.5)), cutoffs(("a", 0.3), ("b", 0.7), ("d", 0.2)))
+    assert dict(zip(got["stratum"], got["cutoff"])) == {"a": 0.3, "b": 0.1, "c": 0.5, "d": 0.2}
+
+
+def test_small_strata_have_rules_too(spark):
+    clean, loud = " ".join(f"word{i}" for i in range(30)), " ".join(f"WORD{i}!!" for i in range(30))
+    docs = spark.createDataFrame([(i, clean if i % 4 else loud, "abcd"[i // 4 % 4]) for i in range(1_600)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(bool(i % 4))) for i in range(1_600)], "doc_id long, quality int")
+    assert all(r.kept == bool(r.doc_id % 4) for r in judge_quality(docs, labels, F.col("lang")).collect())
+
+
 def test_verdicts(spark):
     clean, loud = " ".join(f"word{i}" for i in range(30)), " ".join(f"WORD{i}!!" for i in range(30))
     rows = [(i, clean if i % 4 else loud, None, "x") for i in range(24_000)] + [(-1 - i, t, "xx", "y") for i, t in enumerate(TEXTS)]
