@@ -9,7 +9,8 @@ own.
 
 Signatures are made from a table of licenses and the forms in which a license
 is declared: an identifier tag, a notice, an address, its title, or a sentence
-that only its text has.
+that only its text has. Short names such as "GPL v3" are also used for other
+things, so they count after a notice or the word "license", or before it.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ apsl          | apple      | apple public source license
 artistic      | artistic   | artistic license                                        | artistic \\d \\d   | perlfoundation org artistic
 beerware      | beerware   | beerware license                                        | beerware           | people freebsd org phk
 blueoak       | blue       | blue oak model license                                  | blueoak \\d \\d \\d | blueoakcouncil org license
-bsd           | bsd        | (?:(?:new|modified|simplified|revised|original|2 clause|3 clause|4 clause) )*bsd (?:style )?licen[sc]e | bsd \\d clause | opensource org licenses bsd
+bsd           | bsd        | (?:(?:new|modified|simplified|revised|original|2 clause|3 clause|4 clause) )*bsd (?:style |\\d clause )?(?:(?:new|modified|simplified|revised|original|clear) )?licen[sc]e | bsd \\d clause | opensource org licenses bsd
 bsl           | boost      | boost software license                                  | bsl 1 0            | boost org license
 busl          | business   | business source license                                 | busl 1 1           | mariadb com bsl
 cc-by         | attribution | creative commons attribution(?! (?:share|non|no))      | cc by \\d \\d      | creativecommons org licenses by \\d
@@ -125,23 +126,100 @@ proprietary | rights   | all rights reserved(?! redistribution)
 proprietary | confidential | proprietary and confidential
 """
 
+# Label, first words and the rest of short names; a version may follow each.
+SHORT_NAMES = """
+0bsd        | 0bsd                                      |
+afl         | afl                                       |
+agpl        | agpl agplv3 agpl3                         |
+apache      | apache apache2 apachev2                   | (?! (?:software|licen|foundation|http))
+artistic    | artistic                                  | (?= (?:v|version )?\\d| licen)
+bsd         | bsd                                       | (?: \\d clause| style)?
+bsd         | clause                                    | bsd
+bsl         | bsl                                       | (?= 1 0)
+busl        | busl                                      |
+cc0         | cc0                                       |
+cddl        | cddl                                      |
+cecill      | cecill                                    |
+cpal        | cpal                                      |
+ecl         | ecl                                       |
+epl         | epl                                       |
+eupl        | eupl                                      |
+fdl         | gfdl fdl                                  |
+gpl         | gpl gplv1 gplv2 gplv3 gpl2 gpl3           |
+hpnd        | hpnd                                      |
+isc         | isc                                       |
+lgpl        | lgpl lgplv2 lgplv3 lgpl2 lgpl3            |
+lppl        | lppl                                      |
+mit         | mit                                       |
+mpl         | mpl mplv1 mplv2 mpl2                      |
+ms-pl       | ms                                        | pl
+ms-rl       | ms                                        | rl
+mulan       | mulanpsl                                  |
+ncsa        | ncsa                                      |
+odbl        | odbl                                      |
+ofl         | ofl                                       |
+osl         | osl                                       |
+psf         | psf                                       |
+qpl         | qpl                                       |
+sspl        | sspl                                      |
+unlicense   | unlicense                                 |
+upl         | upl                                       |
+wtfpl       | wtfpl                                     |
+zlib        | zlib                                      |
+zpl         | zpl                                       |
+"""
+
+# Codes that name a license wherever they stand. "CC by" may also be a copy to someone, so it needs a version.
+CODES = """
+cc-by       | cc  | cc by \\d(?: \\d)?
+cc-by-nc    | cc  | cc by nc(?! (?:sa|nd))(?: \\d \\d)?
+cc-by-nc-nd | cc  | cc by nc nd(?: \\d \\d)?
+cc-by-nc-sa | cc  | cc by nc sa(?: \\d \\d)?
+cc-by-nd    | cc  | cc by nd(?: \\d \\d)?
+cc-by-sa    | cc  | cc by sa(?: \\d \\d)?
+cc0         | cc0 | cc0(?: 1 0)?
+"""
+
+VERSION = r"(?: (?:version |v ?)?\d+(?: \d+){0,2})?"
+
 NOTICE = (
     r"(?:licen[sc]ed|released|distributed|available|published|provided|covered|governed) (?:\w+ ){0,3}?(?:under|by) "
     r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?(?:gnu )?"
 )
 
 
+# Before a short name. "License mit" followed by an article is German for "license with".
+DECLARED = (
+    r"(?:(?:licen[sc]ed|released|distributed|available|published|provided|covered) (?:\w+ ){0,3}?under "
+    r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?(?:gnu )?(?:[234] )?"
+    r"|licen[sc]e (?:is |type |name )?(?:the )?(?:gnu )?(?:[234] )?(?!mit (?:de[rmn]|die|das|[dms]?eine?[mnrs]?|allen?|vielen?) ))"
+)
+
+
 def signatures() -> list[Signature]:
-    """All signatures: four for each license and one for each sentence."""
+    """All signatures: four for each license, two for each short name and one for each code and sentence."""
     made = []
     for line in LICENSES.strip().splitlines():
         label, keyword, title, tag, address = (x.strip() for x in line.split(" | "))
+        # A version may stand before the last word, as in "Apache 2.0 license".
+        title = re.sub(r" (licen(?:\[sc\]|s)e)$", lambda m: f"{VERSION} {m[1]}", title)
         made += [
             Signature(label, "spdx", rf"spdx license identifier {tag}(?: only| or later)?", 4, 1.0),
             Signature(label, keyword, NOTICE + title, 3, 0.9),
             Signature(label, address.split(" ")[-1] if address.replace(" ", "").isalnum() else address.split(" ")[0], address, 2, 0.8),
             Signature(label, keyword, title, 1, 0.6),
         ]
+    for line in SHORT_NAMES.strip().splitlines():
+        label, firsts, rest = (x.strip() for x in f"{line} ".split(" |"))
+        for first in firsts.split():
+            name = first + (rest if rest.startswith("(") else f" {rest}" if rest else "") + VERSION
+            made += [
+                Signature(label, first, rf"{DECLARED}{name}(?: only| or later)?", 3, 0.9),
+                Signature(label, first, rf"{name}(?: only| or later)? licen[sc]e", 1, 0.6),
+            ]
+    for line in CODES.strip().splitlines():
+        label, keyword, code = (x.strip() for x in line.split(" | "))
+        made.append(Signature(label, keyword, code, 1, 0.6))
     for line in TEXTS.strip().splitlines():
         label, keyword, text = (x.strip() for x in line.split(" | "))
         made.append(Signature(label, keyword, text, 5, 0.3 if label == "proprietary" else 1.0))

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.licenses import BASE_PHRASES, Scanner, licenses, signatures
+from tallyhouse.llm.licenses import BASE_PHRASES, SHORT_NAMES, Scanner, licenses, signatures
 
 TEXTS = [
     None, "", "no words of that kind", "MIT License", "the mit   LICENSE, mit-license! Apache License 2.0 (general public license)",
@@ -43,6 +43,30 @@ def test_labels_after_suppression(text, labels):
     assert {rule.label for _, _, rule in Scanner().detections([w.encode() for w in words], f" {' '.join(words)} ".encode())} == labels
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("BSD 3-Clause License", "bsd"), ("3-clause BSD license", "bsd"), ("Apache 2.0 license", "apache"), ("Apache License, Version 2.0", "apache"),
+    ("the PHP 3.01 license", "php"), ("Boost Software License 1.0", "bsl"), ("GPLv3 license", "gpl"), ("an ISC-license", "isc"),
+    ("licensed under the GPL v3", "gpl"), ("is released under MIT.", "mit"), ("distributed under the terms of the GNU LGPL 2.1", "lgpl"),
+    ("available under GPLv2 or later", "gpl"), ("License: Apache-2.0", "apache"), ("license = 'MIT'", "mit"), ("License: 2-clause BSD", "bsd"),
+    ("licensed under MPL 2.0", "mpl"), ("licensed under Ms-PL", "ms-pl"), ("released under BSD-3-Clause", "bsd"),
+    ("CC BY-SA 4.0", "cc-by-sa"), ("CC BY 4.0", "cc-by"), ("photo: CC-BY-NC-ND", "cc-by-nc-nd"), ("CC BY-NC 3.0", "cc-by-nc"), ("CC BY-NC-SA", "cc-by-nc-sa"), ("CC0", "cc0"),
+    ("eine License mit der Option", ""), ("she studied at MIT", ""), ("please cc by email", ""), ("Apache 2.0 was installed", ""), ("published by MIT Press", ""),
+])
+def test_short_names_versions_and_codes(text, labels):
+    *_, found, score, spans = Scanner().scan(text.encode())
+    assert found == labels and (score > 0) == bool(labels) == bool(spans)
+
+
+def test_every_short_name_is_found_after_a_notice_and_after_license():
+    scanner = Scanner()
+    for line in SHORT_NAMES.strip().splitlines():
+        label, firsts, rest = (x.strip() for x in f"{line} ".split(" |"))
+        for first in firsts.split():
+            name = f"3 clause {rest}" if first == "clause" else f"{first} {rest}" if rest.isalpha() else first
+            for text in (f"released under the {name} 1.0", f"License: {name} 1.0"):
+                assert label in scanner.scan(text.encode())[5].split(","), text
+
+
 def test_spans_count_words():
     *_, spans = Scanner().scan(b"this is licensed under the MIT license and nothing else")
     assert [(s["label"], s["first"], s["words"]) for s in spans] == [("mit", 2, 5)]
