@@ -63,16 +63,23 @@ SITE_RULES = (
     site_rule(BLOCK, "net", "/fr/"),
 )
 
-# Words in host names of sites that carry adult content, gambling, spam or pirated files.
+# Words in host names of sites that carry adult content, gambling, pills, spam or pirated files, or serve ads and tracking.
 BLOCKED_HOST_WORDS = (
-    "adult", "betting", "bingo", "blackjack", "cams", "casino", "casinos", "cialis", "crackz", "escort", "escorts",
-    "gambling", "hentai", "jackpot", "keygen", "lottery", "malware", "nude", "payday", "phishing", "poker", "porn",
-    "porno", "roulette", "sex", "slots", "spam", "sportsbet", "torrent", "viagra", "warez", "webcam", "xxx",
+    "ads", "adserver", "adtracking", "adult", "bet", "bets", "betting", "bingo", "blackjack", "cams", "casino",
+    "casinos", "cialis", "crackz", "escort", "escorts", "gambling", "hentai", "jackpot", "keygen", "lottery",
+    "malware", "nude", "payday", "pharmacy", "phishing", "pills", "poker", "porn", "porno", "roulette", "sex",
+    "slots", "spam", "sportsbet", "torrent", "viagra", "warez", "webcam", "xxx",
 )
 CONTENT_RULES = tuple(word_rule(BLOCK, w) for w in BLOCKED_HOST_WORDS) + (
     word_rule(BLOCK, "link", "farm"),
     word_rule(BLOCK, "free", "download"),
     word_rule(BLOCK, "get", "rich"),
+    # Alone, "tracker" and "tracking" are as often bugs or parcels.
+    word_rule(BLOCK, "ad", "server"),
+    word_rule(BLOCK, "ad", "tracker"),
+    word_rule(BLOCK, "ad", "tracking"),
+    word_rule(BLOCK, "click", "tracker"),
+    word_rule(BLOCK, "click", "tracking"),
 )
 
 

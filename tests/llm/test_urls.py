@@ -35,6 +35,8 @@ def slow(url, rules=RULES):
     ("http://x.net/fr/9#top", "net/fr/", "block"), ("http://x.net/fr", None, "allow"), ("http://xnet/fr/", None, "allow"),
     ("http://casino-win.example.org/en/1", "casino", "block"), ("http://occasino.org/", None, "allow"),
     ("http://link-farm.org/", "link farm", "block"), ("http://farm-link.org/", None, "allow"), ("http://a.org/casino", None, "allow"),
+    ("http://ads-track.example.org/en/1", "ads", "block"), ("http://free-bets.org/", "bets", "block"), ("http://cheap-pills.org/", "pills", "block"),
+    ("http://click-tracking.org/", "click tracking", "block"), ("http://bug-tracker.org/", None, "allow"), ("http://alphabet.org/", None, "allow"),
     (None, None, "allow"), ("", None, "allow"), ("example.com/en/", None, "allow"), ("http://", None, "allow"), ("a://b://c.com/", None, "allow"),
     ("http://é.com\n/x y", None, "allow"),
 ])
