@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import LOWER, encoded
+from tallyhouse.llm.common import LOWER
 from tallyhouse.session import checkpointed
 from tallyhouse.sources.tables import read_table
 
@@ -39,10 +39,14 @@ STOP = b"."
 NORMAL = bytes(ord(STOP) if b in PIECE_ENDS else LOWER[b] for b in range(256))
 
 # Text that one task counts before it passes the counts on.
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 4_000_000
 
-# Bits of the filter of frequent pairs: 16 MB, whatever the corpus. One that is too full lets rare pairs through, to be counted in vain.
-FILTER_BITS = 27
+# Rows that are unpacked from, or packed into, a batch at once.
+UNPACKED_ROWS = 256
+PACKED_ROWS = 50_000
+
+# Bits of the filter of frequent pairs: 8 MB, whatever the corpus. One that is too full lets rare pairs through, to be counted in vain.
+FILTER_BITS = 26
 
 # The seed of Spark's xxhash64, which fills the filter.
 SEED = 42
@@ -119,16 +123,18 @@ def phrase_counts(docs: DataFrame, frequent: np.ndarray | None = None) -> DataFr
         for lang, texts in held.items():
             chunk = Chunk(texts)
             for phrases, n in chunk.short() if frequent is None else chunk.long(lang, frequent):
-                phrase = pa.array(phrases, pa.binary()).cast(pa.string())
-                yield pa.record_batch({"lang": pa.array([lang] * len(n), pa.string()), "phrase": phrase, "n": n.astype(np.int64)})
+                for i in range(0, len(n), PACKED_ROWS):
+                    phrase = pa.array(phrases[i : i + PACKED_ROWS], pa.binary()).cast(pa.string())
+                    own = pa.array([lang] * len(phrase), pa.string())
+                    yield pa.record_batch({"lang": own, "phrase": phrase, "n": n[i : i + PACKED_ROWS].astype(np.int64)})
         held.clear()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {}, 0
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), encoded(batch["text"].to_pylist())):
-                held.setdefault("und" if lang is None else lang, []).append(text)
-                size += len(text)
+        for part in (batch.slice(i, UNPACKED_ROWS) for batch in batches for i in range(0, batch.num_rows, UNPACKED_ROWS)):
+            for lang, text in zip(part["lang"].to_pylist(), part["text"].cast(pa.binary()).to_pylist()):
+                held.setdefault("und" if lang is None else lang, []).append(text or b"")
+                size += len(text or b"")
                 if size >= CHUNK_BYTES:
                     yield from flushed(held)
                     size = 0
