@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import time
 from collections.abc import Callable
@@ -56,6 +57,27 @@ def checksum(filesystem: fs.FileSystem, path: str) -> str:
     return digest.hexdigest()
 
 
+def claim(filesystem: fs.FileSystem, part: str, target: str) -> bool:
+    """Give ``part`` its final name unless another file has it by now.
+
+    On a local store the name is taken in one step that fails if it exists;
+    elsewhere it is looked up right before the rename.
+    """
+    if isinstance(filesystem, fs.LocalFileSystem):
+        try:
+            os.link(part, target)
+        except FileExistsError:
+            return False
+        finally:
+            os.unlink(part)
+        return True
+    if filesystem.get_file_info(target).type != fs.FileType.NotFound:
+        filesystem.delete_file(part)
+        return False
+    filesystem.move(part, target)
+    return True
+
+
 def place_file(filesystem: fs.FileSystem, source: str, target: str, move: bool) -> str | None:
     """Copy or move one file and return why it failed, if it did.
 
@@ -69,17 +91,16 @@ def place_file(filesystem: fs.FileSystem, source: str, target: str, move: bool)
         return None if taken and source != target else "source file does not exist"
     if source == target:
         return None
-    if taken:
-        if found[0].size != found[1].size or checksum(filesystem, source) != checksum(filesystem, target):
-            return "destination holds a different file"
-    else:
+    if not taken:
         filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
         # Under another name first, so that a copy that stops half way never stands at the target.
         part = f"{target}.part-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
         filesystem.copy_file(source, part)
         if checksum(filesystem, source) != checksum(filesystem, part):
             raise OSError("the copy differs from its source")
-        filesystem.move(part, target)
+        taken = not claim(filesystem, part, target)
+    if taken and checksum(filesystem, source) != checksum(filesystem, target):
+        return "destination holds a different file"
     if move:
         filesystem.delete_file(source)
     return None

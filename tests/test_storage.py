@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyarrow import fs
 
@@ -56,3 +58,30 @@ def test_one_failure_does_not_stop_the_rest(spark, tmp_path):
     assert got == {1: True, 2: False, 3: True, 4: False, 5: True}
     assert (tmp_path / "two").read_text() == "two" and (tmp_path / "taken").read_text() == "other content"
     assert sorted(p.name for p in (tmp_path / "out").iterdir()) == ["one", "three"]
+
+
+def test_two_movers_of_one_destination_keep_both_contents(tmp_path):
+    local = fs.LocalFileSystem()
+    for turn in range(20):
+        bodies = [bytes([i]) * 3_000_000 for i in range(2)]
+        sources = [tmp_path / f"{turn}-{i}" for i in range(2)]
+        for source, body in zip(sources, bodies):
+            source.write_bytes(body)
+        target = tmp_path / "out" / str(turn)
+        with ThreadPoolExecutor(2) as pool:
+            errors = list(pool.map(lambda s: place_file(local, str(s), str(target), True), sources))
+        assert sorted(e is None for e in errors) == [False, True]
+        lost = errors.index(None)
+        assert target.read_bytes() == bodies[lost] and not sources[lost].exists()
+        assert sources[1 - lost].read_bytes() == bodies[1 - lost]
+    assert len(list((tmp_path / "out").iterdir())) == 20
+
+
+def test_files_with_one_destination_are_told_apart(spark, tmp_path):
+    for name in "abcd":
+        (tmp_path / name).write_text(name * 2_000_000 if name != "d" else "a" * 2_000_000)
+    rows = spark.createDataFrame([(n, "out/x.csv", "move") for n in "abcd"], "source_path string, destination_path string, operation string")
+    got = {r.source_path: r.error_message for r in route_files(rows.repartition(4), str(tmp_path)).collect()}
+    different = "destination holds a different file"
+    assert got == {"a": None, "b": different, "c": different, "d": None}  # the last has the same content as the first
+    assert (tmp_path / "out/x.csv").read_text()[0] == "a" and (tmp_path / "b").exists() and (tmp_path / "c").exists()
