@@ -32,17 +32,22 @@ import time
 import uuid
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts import EntityContract
-from tallyhouse.operators.curate import cull_delta_history, curate, has_content
+from tallyhouse.operators.curate import cull_delta_history, curate
 from tallyhouse.session import checkpointed
 from tallyhouse.sources.storage import open_storage
 
 LEDGER_SCHEMA = (
     "entity string, source_file string, load_type string, load_date date, raw_rows bigint, "
-    "loaded_rows bigint, raw_bytes bigint, run_id string, attempt_id string, loaded_at timestamp"
+    "loaded_rows bigint, run_id string, attempt_id string, loaded_at timestamp, parts array<string>"
+)
+INGESTION_SCHEMA = (
+    "pipeline_name string, entity_type string, load_type string, rows_processed bigint, bytes_processed bigint, "
+    "duration_seconds double, status string, started_at timestamp, completed_at timestamp, error_message string, "
+    "run_id string, arrived_at timestamp"
 )
 
 
@@ -108,17 +113,38 @@ class Store:
     def load(self, raw: DataFrame, contract: EntityContract, run_id: str, loaded_at: F.Column | None = None) -> DataFrame:
         """Append the not-yet-loaded source files of ``raw`` to curated history.
 
-        Returns the per-file counts written to the ledger by this call. If all
-        files are loaded already, nothing is written.
+        With a column ``_part``, the name of the arriving file that holds a row,
+        what counts as loaded are these parts: a source file may come in several
+        of them, over several loads. Returns the per-file counts written to the
+        ledger by this call; if all is loaded already, nothing is written. A load
+        that fails is logged with its error, which is then raised.
         """
-        began, attempt = time.monotonic(), uuid.uuid4().hex
-        loaded_at = loaded_at if loaded_at is not None else F.current_timestamp()
-        done = self.ledger().where(F.col("entity") == contract.name).select("source_file")
-        fresh = raw.join(done, "source_file", "left_anti")
+        began = time.monotonic()
+        try:
+            return self._load(raw, contract, run_id, began, loaded_at if loaded_at is not None else F.current_timestamp())
+        except Exception as error:
+            self.log_failed_load(contract, run_id, f"{type(error).__name__}: {error}", time.monotonic() - began)
+            raise
+
+    def _fresh(self, raw: DataFrame, contract: EntityContract) -> DataFrame:
+        """Rows of ``raw`` that no load in the ledger has brought in."""
+        done = self.ledger().where(F.col("entity") == contract.name)
+        if "_part" not in raw.columns:
+            return raw.join(done.select("source_file").distinct(), "source_file", "left_anti")
+        rest = raw.join(done.where("parts IS NULL").select("source_file"), "source_file", "left_anti")
+        return rest.join(done.select(F.explode("parts").alias("_part")).distinct(), "_part", "left_anti")
+
+    def _load(self, raw: DataFrame, contract: EntityContract, run_id: str, began: float, loaded_at: F.Column) -> DataFrame:
+        attempt, fresh = uuid.uuid4().hex, self._fresh(raw, contract)
         if fresh.isEmpty():
             return self.ledger().where("false")
-        typed = curate(fresh, contract)
-        stamped = typed.withColumns({"_loaded_at": loaded_at, "_run_id": F.lit(run_id), "_attempt_id": F.lit(attempt), "_cull_id": F.lit(None).cast("string")})
+        # Bytes are summed while the rows are written, so their text is read once.
+        size = F.octet_length(F.concat_ws(",", *(c for c in contract.names if c in fresh.columns))) + 1
+        full, seen = F.col("load_type") == "full", Observation()
+        measured = fresh.observe(seen, F.sum(F.when(full, size)).alias("full"), F.sum(F.when(~full, size)).alias("delta"))
+        stamped = curate(measured, contract).withColumns(
+            {"_loaded_at": loaded_at, "_run_id": F.lit(run_id), "_attempt_id": F.lit(attempt), "_cull_id": F.lit(None).cast("string")}
+        )
         # Rebalance on the partition column before a partitioned write: each
         # day is written by few tasks (no file per task per day), while
         # adaptive execution splits a day that holds a large share of rows.
@@ -128,54 +154,46 @@ class Store:
             .partitionBy("load_date")
             .parquet(self.path("curated", contract.name))
         )
-        # Counts come from one aggregate over the raw rows: all rows, and the
-        # rows curation keeps (some contract column is non-blank).
-        counts = fresh.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("raw_rows"),
-            F.count_if(has_content(fresh, contract)).alias("loaded_rows"),
-            F.sum(F.octet_length(F.concat_ws(",", *(c for c in contract.names if c in fresh.columns))) + 1).alias("raw_bytes"),
-            F.first("load_type").alias("load_type"),
-            F.first("load_date").alias("_ld"),
-        )
-        ledger_rows = counts.select(
-            F.lit(contract.name).alias("entity"),
-            "source_file",
-            "load_type",
-            F.to_date("_ld").alias("load_date"),
-            "raw_rows",
-            "loaded_rows",
-            "raw_bytes",
-            F.lit(run_id).alias("run_id"),
-            F.lit(attempt).alias("attempt_id"),
-            loaded_at.alias("loaded_at"),
-        )
-        ledger_rows.write.mode("append").parquet(self.path("ledger"))
+        self._commit(fresh, contract, run_id, attempt, loaded_at)
         written = self.ledger().where(F.col("attempt_id") == attempt)
-        self.append_ingestion(contract, run_id, written, time.monotonic() - began)
+        self.append_ingestion(contract, run_id, written, seen.get, time.monotonic() - began)
         return written
 
-    def append_ingestion(self, contract: EntityContract, run_id: str, ledger_rows: DataFrame, seconds: float) -> None:
-        """One ingestion log row per load type that a load of ``seconds`` brought in."""
-        rows = ledger_rows.groupBy("load_type").agg(
-            F.sum("loaded_rows").alias("rows_processed"), F.sum("raw_bytes").alias("bytes_processed"), F.min("loaded_at").alias("started_at")
+    def _commit(self, fresh: DataFrame, contract: EntityContract, run_id: str, attempt: str, loaded_at: F.Column) -> None:
+        """Record the source files of a finished attempt in the ledger, with their rows before and after curation."""
+        parts = F.collect_set("_part") if "_part" in fresh.columns else F.lit(None).cast("array<string>")
+        files = checkpointed(fresh.groupBy("source_file").agg(
+            F.count(F.lit(1)).alias("raw_rows"), F.first("load_type").alias("load_type"),
+            F.to_date(F.first("load_date")).alias("load_date"), parts.alias("parts"),
+        ))
+        # Only the days of this load are looked at, however long the history is.
+        days = [r.load_date for r in files.select("load_date").distinct().collect()]
+        stored = self.spark.read.parquet(self.path("curated", contract.name)).where(F.col("load_date").isin(days) | F.col("load_date").isNull())
+        kept = stored.where(F.col("_attempt_id") == attempt).groupBy("source_file").agg(F.count(F.lit(1)).alias("loaded_rows"))
+        files.join(kept, "source_file", "left").select(
+            F.lit(contract.name).alias("entity"), "source_file", "load_type", "load_date", "raw_rows",
+            F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows"), F.lit(run_id).alias("run_id"),
+            F.lit(attempt).alias("attempt_id"), loaded_at.alias("loaded_at"), "parts",
+        ).write.mode("append").parquet(self.path("ledger"))
+
+    def append_ingestion(self, contract: EntityContract, run_id: str, ledger_rows: DataFrame, bytes_read: dict, seconds: float) -> None:
+        """One ingestion log row per load type of a load, which share its ``seconds`` by their rows."""
+        sums = ledger_rows.groupBy("load_type").agg(
+            F.sum("loaded_rows").alias("rows"), F.sum("raw_rows").alias("raw_rows"), F.min("loaded_at").alias("started_at")
         )
-        rows.select(
-            F.lit(f"curate_{contract.name}").alias("pipeline_name"),
-            F.lit(contract.name).alias("entity_type"),
-            "load_type",
-            F.col("rows_processed").cast("bigint").alias("rows_processed"),
-            "bytes_processed",
-            F.lit(seconds).alias("duration_seconds"),
-            F.lit("SUCCESS").alias("status"),
-            "started_at",
-            F.current_timestamp().alias("completed_at"),
-            F.lit(None).cast("string").alias("error_message"),
-            F.lit(run_id).alias("run_id"),
-            "started_at",
-        ).toDF(
-            "pipeline_name", "entity_type", "load_type", "rows_processed", "bytes_processed", "duration_seconds",
-            "status", "started_at", "completed_at", "error_message", "run_id", "arrived_at",
-        ).write.mode("append").parquet(self.path("ingestion_log"))
+        for r in sums.withColumn("all_rows", F.sum("raw_rows").over(Window.partitionBy(F.lit(1)))).collect():
+            size = bytes_read["full" if r.load_type == "full" else "delta"]
+            self._log_load(contract, run_id, r.load_type, r.rows, size or 0, seconds * r.raw_rows / r.all_rows, "SUCCESS", r.started_at, None)
+
+    def log_failed_load(self, contract: EntityContract, run_id: str, error: str, seconds: float) -> None:
+        """One ingestion log row for a load that brought in nothing."""
+        started = dt.datetime.now() - dt.timedelta(seconds=seconds)
+        self._log_load(contract, run_id, "unknown", 0, 0, seconds, "FAILED", started, error)
+
+    def _log_load(self, contract: EntityContract, run_id: str, load_type: str, rows: int, size: int, seconds: float, status: str,
+                  started: dt.datetime, error: str | None) -> None:
+        row = (f"curate_{contract.name}", contract.name, load_type, rows, size, seconds, status, started, dt.datetime.now(), error, run_id, started)
+        self.spark.createDataFrame([row], INGESTION_SCHEMA).write.mode("append").parquet(self.path("ingestion_log"))
 
     # --- governance -------------------------------------------------------------
 

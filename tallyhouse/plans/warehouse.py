@@ -37,7 +37,10 @@ def curate_history(raws: Mapping[str, DataFrame], store: Store, run_id: str | No
     run_id = run_id or new_run_id()
     for name in LOAD_ORDER:
         store.load(raws[name], ENTITIES[name], run_id)
-    return store.ledger().select("entity", "source_file", "load_type", "load_date", "raw_rows", "loaded_rows")
+    # A file that arrived in parts has a row for each load that brought some.
+    return store.ledger().groupBy("entity", "source_file", "load_type", "load_date").agg(
+        F.sum("raw_rows").alias("raw_rows"), F.sum("loaded_rows").alias("loaded_rows")
+    )
 
 
 def _histories(store: Store) -> dict[str, DataFrame]:

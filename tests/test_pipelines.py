@@ -103,8 +103,8 @@ def test_load_stopped_before_its_ledger_entry_is_replayed_once(spark, sf0001, mo
         raise Stopped
 
     with monkeypatch.context() as patch:
-        # The ledger counts come after the curated rows are written.
-        patch.setattr("tallyhouse.plans.store.has_content", stop)
+        # The ledger entry comes after the curated rows are written.
+        patch.setattr(Store, "_commit", stop)
         with pytest.raises(Stopped):
             store.load(raw, ORDERS, "batch-7")
     store.load(raw, ORDERS, "batch-7")
@@ -113,8 +113,12 @@ def test_load_stopped_before_its_ledger_entry_is_replayed_once(spark, sf0001, mo
     whole.load(raw, ORDERS, "batch-7")
     columns = [*ORDERS.names, "source_file"]
     assert rows_of_spark(store.curated(ORDERS).select(*columns)) == rows_of_spark(whole.curated(ORDERS).select(*columns))
-    log = spark.read.parquet(store.path("ingestion_log")).collect()
-    assert all(r.bytes_processed > 0 and r.duration_seconds > 0 for r in log)
+    failed, *log = sorted(spark.read.parquet(store.path("ingestion_log")).collect(), key=lambda r: r.status != "FAILED")
+    assert (failed.rows_processed, failed.error_message) == (0, "Stopped: ")
+    assert all(r.status == "SUCCESS" and r.bytes_processed > 0 and r.duration_seconds > 0 for r in log)
+    assert {r.load_type: r.rows_processed for r in log} == {
+        r.load_type: r.n for r in store.curated(ORDERS).groupBy("load_type").agg(F.count("*").alias("n")).collect()
+    }
 
 
 def test_delta_refresh_makes_up_for_a_stopped_run(spark, sf0001, monkeypatch):
