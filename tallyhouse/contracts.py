@@ -7,7 +7,9 @@ drive the casting rules in :mod:`tallyhouse.functions.parse`.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 # Columns of each entity in file order, with their Spark types.
 CUSTOMER_COLUMNS = [
@@ -100,5 +102,56 @@ ORDER_ITEMS = EntityContract(
 ENTITIES = {c.name: c for c in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)}
 
 
-def entity(name: str) -> EntityContract:
-    return ENTITIES[name]
+@dataclass(frozen=True)
+class ContractChange:
+    """A new version of an entity's columns from a day (UTC) on.
+
+    ``renamed`` holds pairs of old and new names, ``added`` triples of name,
+    type and the column that it follows, ``dropped`` names.
+    """
+
+    entity: str
+    begins: dt.date
+    renamed: tuple = ()
+    added: tuple = ()
+    dropped: tuple = ()
+
+    def apply(self, columns: tuple) -> tuple:
+        names = dict(self.renamed)
+        out = [(names.get(c, c), t) for c, t in columns if c not in self.dropped]
+        for name, kind, behind in self.added:
+            out.insert([c for c, _ in out].index(behind) + 1, (name, kind))
+        return tuple(out)
+
+
+CONTRACT_CHANGES = (
+    ContractChange("orders", dt.date(2026, 2, 2), renamed=(("total_amount", "amount"),)),
+    ContractChange("customers", dt.date(2026, 2, 9), added=(("preferred_language", "string", "marketing_segment"),)),
+    ContractChange("products", dt.date(2026, 2, 16), dropped=("subcategory",)),
+)
+
+
+@dataclass(frozen=True)
+class Version:
+    """One version of a contract. ``sources`` maps each column of the newest version to its name here, or to None."""
+
+    number: int
+    begins: dt.date
+    contract: EntityContract
+    sources: dict
+
+
+def contract_versions(contract: EntityContract, changes: Iterable[ContractChange] = ()) -> list[Version]:
+    """All versions of a contract, oldest first; without changes there is one."""
+    steps = sorted((c for c in changes if c.entity == contract.name), key=lambda c: c.begins)
+    shapes = [contract]
+    for step in steps:
+        shapes.append(replace(shapes[-1], columns=step.apply(shapes[-1].columns)))
+    out, sources = [], {c: c for c in shapes[-1].names}
+    for number in range(len(shapes), 0, -1):
+        begins = steps[number - 2].begins if number > 1 else dt.date.min
+        out.insert(0, Version(number, begins, shapes[number - 1], dict(sources)))
+        if number > 1:
+            old, new = {b: a for a, b in steps[number - 2].renamed}, {a for a, *_ in steps[number - 2].added}
+            sources = {c: None if name in new else old.get(name, name) for c, name in sources.items()}
+    return out
