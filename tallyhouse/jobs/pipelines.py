@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.contracts import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, EntityContract
 from tallyhouse.operators import scd2
+from tallyhouse.functions.parse import utc_timestamp_literal
 from tallyhouse.operators.curate import curated_columns
+from tallyhouse.operators.customers import PII_COLUMNS
+from tallyhouse.operators.routing import route_files
 from tallyhouse.plans import warehouse as wh
 from tallyhouse.plans.store import Store, new_run_id
 from tallyhouse.session import apply_recommended_conf, checkpointed, work_dir
@@ -137,3 +140,31 @@ def cull_order_history(spark: SparkSession, root: str, as_of: str = "2025-12-31"
     store.load(read_table(spark, root, ORDERS.raw_table), ORDERS, new_run_id())
     store.cull(ORDERS, F.date_sub(F.to_date(F.lit(as_of)), days))
     return store.curated(ORDERS).select("order_id", "_delta_type", "load_type", "load_date", "source_file")
+
+
+@job
+def compact_history(spark: SparkSession, root: str, cutoff: str = "2025-10-02") -> DataFrame:
+    """Shrink the stored history of orders and order items; what was superseded is deleted afterwards."""
+    store = _store(spark, "compact")
+    reports = []
+    for contract in (ORDERS, ORDER_ITEMS):
+        store.load(read_table(spark, root, contract.raw_table), contract, new_run_id())
+        reports.append(store.compact(contract, utc_timestamp_literal(cutoff)))
+        _delete_superseded(store, contract)
+    return reports[0].unionByName(reports[1])
+
+
+@job
+def erase_deleted_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer history without names and addresses of deleted customers, in the stored files too."""
+    store = _store(spark, "erase")
+    store.load(read_table(spark, root, CUSTOMERS.raw_table), CUSTOMERS, new_run_id())
+    store.erase(CUSTOMERS, PII_COLUMNS)
+    _delete_superseded(store, CUSTOMERS)
+    return store.curated(CUSTOMERS).select(*curated_columns(CUSTOMERS))
+
+
+def _delete_superseded(store: Store, contract: EntityContract) -> None:
+    """Delete files of this run's own warehouse that no reader needs."""
+    if store.exists("culls"):
+        route_files(checkpointed(store.superseded_files(contract)), store.root).write.mode("append").parquet(store.path("deleted_files"))

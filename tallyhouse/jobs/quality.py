@@ -100,3 +100,18 @@ def load_changes(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (
         history.load_changes(read_table(spark, root, c.raw_table), curated(spark, root, c), c) for c in ENTITIES.values()
     ))
+
+
+@job
+def assertion_history(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every assertion after each stored day; failed ones are also logged, one folder a day."""
+    histories = {name: checkpointed(df) for name, df in _histories(spark, root).items()}
+    raw_days = (read_table(spark, root, c.raw_table).select(F.to_date("load_date").alias("load_date")) for c in ENTITIES.values())
+    days = reduce(DataFrame.unionByName, raw_days).distinct()
+    counts = checkpointed(q.assertion_history(days, histories))
+    failed = counts.where("failed_row_count > 0").select(
+        F.concat_ws("-", "load_date", "assertion_name").alias("assertion_id"), "assertion_name", "failed_row_count", "total_row_count",
+        F.current_timestamp().alias("execution_time"), "load_date",
+    )
+    failed.write.mode("overwrite").partitionBy("load_date").parquet(f"{work_dir(spark, 'assertion-history')}/quality_failures")
+    return counts

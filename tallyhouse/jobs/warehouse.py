@@ -11,6 +11,7 @@ from tallyhouse.operators import revenue, scd2
 from tallyhouse.operators.curate import curated_columns
 from tallyhouse.operators.history import latest_change_rows
 from tallyhouse.operators.history import latest_state as _latest_state
+from tallyhouse.operators.orders import bought_together, reconcile_totals
 from tallyhouse.operators.star import dim_date as _dim_date
 from tallyhouse.operators.star import orders_with_customer
 from tallyhouse.functions.parse import utc_date
@@ -97,6 +98,18 @@ def revenue_sources(spark: SparkSession, root: str) -> DataFrame:
     return revenue.revenue_by_source(history, live, star(spark, root))
 
 
+@job
+def order_totals_in_doubt(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders whose amounts don't agree with their lines or with each other."""
+    return reconcile_totals(current(spark, root, ORDERS), current(spark, root, ORDER_ITEMS))
+
+
+@job
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs that share an order, for bundles and recommendations."""
+    return bought_together(current(spark, root, ORDERS), current(spark, root, ORDER_ITEMS))
+
+
 @job
 def stacked_customer_loads(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot and change rows of customers stacked into one history."""

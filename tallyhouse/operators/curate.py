@@ -95,3 +95,9 @@ def union_loads(full: DataFrame, deltas: DataFrame) -> DataFrame:
 def cull_delta_history(curated: DataFrame, cutoff: Column) -> DataFrame:
     """Keep snapshot rows and change rows loaded on or after ``cutoff``."""
     return curated.where((F.col("load_type") == "full") | (F.col("load_date") >= cutoff))
+
+
+def erase_personal_data(history: DataFrame, erased: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``history`` with ``columns`` null on all rows whose ``key`` is in ``erased``."""
+    marked = history.join(erased.select(key).distinct().withColumn("_erased", F.lit(True)), key, "left")
+    return marked.select(*[F.when(F.col("_erased").isNull(), F.col(c)).alias(c) if c in columns else F.col(c) for c in history.columns])

@@ -92,26 +92,46 @@ def latest_change_rows(history: DataFrame, contract: EntityContract, columns: li
     return picked.select(*columns)
 
 
-def load_changes(raw: DataFrame, history: DataFrame, contract: EntityContract) -> DataFrame:
-    """What each stored day did to the current state: keys inserted, updated and deleted, and keys live after it.
+def compacted(history: DataFrame, contract: EntityContract, cutoff: Column) -> DataFrame:
+    """The rows that the state at ``cutoff`` (an instant) or any later moment can still depend on.
 
-    ``history`` is the curated form of ``raw``. The state after a day is the
-    running maximum in change order over a key's best row of each day, so
-    late and repeated rows that change nothing count as processed only.
+    Rows in effect from the cutoff on stay as they are, as do rows without a
+    key. Of a key's earlier rows the last one stays, once, deletions included,
+    so that an older row that arrives later can't bring the key back.
+    """
+    late = F.coalesce(effective_time() >= cutoff, F.lit(False)) | F.col(contract.key).isNull()
+    return history.where(late).unionByName(latest_change_rows(history.where(~late), contract, history.columns))
+
+
+def states_by_day(history: DataFrame, contract: EntityContract) -> DataFrame:
+    """For each key and day with rows of it: its state after the day (``now``) and ``before``.
+
+    Both are the last row in change order so far, with its ordering fields and
+    the contract columns in ``row``. It is the running maximum over a key's best
+    row of each day, so a late row finds its place.
     """
-    stored = raw.withColumn("load_date", F.expr(clean_sql("load_date")))
-    loads = stored.groupBy(F.expr(parse_sql("load_date", "date")).alias("load_date")).agg(
-        F.when(F.count_if(F.col("load_type") == "full") > 0, "full").otherwise("delta").alias("load_type"),
-        F.count_if(has_content(raw, contract)).alias("rows_processed"),
-    )
     best = F.max(F.struct(*change_order(contract), F.struct(*contract.names).alias("row")))
     so_far = Window.partitionBy(contract.key).orderBy("load_date")
-    states = (
+    return (
         history.where(F.col(contract.key).isNotNull() & F.col("load_date").isNotNull())
         .groupBy(contract.key, "load_date").agg(best.alias("best"))
         .withColumn("now", F.max("best").over(so_far))
         .withColumn("before", F.lag("now").over(so_far))
     )
+
+
+def load_changes(raw: DataFrame, history: DataFrame, contract: EntityContract) -> DataFrame:
+    """What each stored day did to the current state: keys inserted, updated and deleted, and keys live after it.
+
+    ``history`` is the curated form of ``raw``. Late and repeated rows that
+    change nothing count as processed only.
+    """
+    stored = raw.withColumn("load_date", F.expr(clean_sql("load_date")))
+    loads = stored.groupBy(F.expr(parse_sql("load_date", "date")).alias("load_date")).agg(
+        F.when(F.count_if(F.col("load_type") == "full") > 0, "full").otherwise("delta").alias("load_type"),
+        F.count_if(has_content(raw, contract)).alias("rows_processed"),
+    )
+    states = states_by_day(history, contract)
     live, was = ~F.col("now._o_del"), F.coalesce(~F.col("before._o_del"), F.lit(False))
     changes = states.groupBy("load_date").agg(
         F.count_if(live & ~was).alias("keys_inserted"),

@@ -30,13 +30,15 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Callable
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts import EntityContract
-from tallyhouse.operators.curate import cull_delta_history, curate
+from tallyhouse.operators.curate import cull_delta_history, curate, erase_personal_data
+from tallyhouse.operators.history import compacted, current_state
 from tallyhouse.session import checkpointed
 from tallyhouse.sources.storage import open_storage
 
@@ -92,24 +94,69 @@ class Store:
         kept = rows.join(last, ["load_date", "_attempt_id"], "left").where(F.col("_cull_id").eqNullSafe(F.col("cull_id")))
         return kept.drop("cull_id")
 
-    def cull(self, contract: EntityContract, cutoff: F.Column) -> None:
-        """Drop change rows stored before ``cutoff`` from curated history for good.
+    def rewrite(self, contract: EntityContract, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows of some days by ``change`` of them.
 
-        Only the days that hold such rows are written anew. The new rows count
-        once the cull is recorded, so a stopped one changes nothing.
+        ``affected`` names the days and loads (``load_date, _attempt_id``) that
+        are written anew; all other files stay as they are. The new rows count,
+        and the old ones stop counting, once the rewriting is recorded, so
+        readers see one or the other and a stopped run changes nothing.
         """
-        rows = self.curated(contract)
-        stale = (F.col("load_date") < cutoff) & ~(F.col("load_type") == "full")
-        days = checkpointed(rows.where(stale).select("load_date", "_attempt_id").distinct())
+        days = checkpointed(affected.select("load_date", "_attempt_id").distinct())
         if days.isEmpty():
             return
         cull_id = new_run_id()
-        kept = cull_delta_history(rows.join(days, ["load_date", "_attempt_id"], "left_semi"), cutoff).withColumn("_cull_id", F.lit(cull_id))
+        rows = self.curated(contract).join(days, ["load_date", "_attempt_id"], "left_semi")
+        kept = change(rows).withColumn("_cull_id", F.lit(cull_id))
         kept.hint("rebalance", "load_date").write.mode("append").partitionBy("load_date").parquet(self.path("curated", contract.name))
         days.select(F.lit(contract.name).alias("entity"), "load_date", "_attempt_id", F.lit(cull_id).alias("cull_id")).write.mode(
             "append"
         ).parquet(self.path("culls"))
 
+    def cull(self, contract: EntityContract, cutoff: F.Column) -> None:
+        """Drop change rows stored before ``cutoff`` from curated history for good."""
+        stale = (F.col("load_date") < cutoff) & ~(F.col("load_type") == "full")
+        self.rewrite(contract, self.curated(contract).where(stale), lambda rows: cull_delta_history(rows, cutoff))
+
+    def compact(self, contract: EntityContract, cutoff: F.Column) -> DataFrame:
+        """Drop rows that no state from ``cutoff`` on depends on; returns rows before and after by source file."""
+        rows = self.curated(contract)
+        kept = checkpointed(compacted(rows, contract, cutoff))
+        place = ["load_date", "_attempt_id", "source_file"]
+        before = rows.groupBy(*place).agg(F.count(F.lit(1)).alias("rows_before"))
+        after = kept.groupBy(*place).agg(F.count(F.lit(1)).alias("rows_kept"))
+        counts = checkpointed(before.join(after, place, "left").na.fill(0, ["rows_kept"]))
+        self.rewrite(contract, counts.where("rows_kept < rows_before"), lambda old: kept.join(
+            old.select("load_date", "_attempt_id").distinct(), ["load_date", "_attempt_id"], "left_semi"
+        ))
+        sums = counts.groupBy("source_file").agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_kept").alias("rows_kept"))
+        action = F.when(F.col("rows_kept") == F.col("rows_before"), "keep").when(F.col("rows_kept") == 0, "delete").otherwise("rewrite")
+        return sums.select(F.lit(contract.name).alias("entity_type"), "*", action.alias("action"))
+
+    def erase(self, contract: EntityContract, columns: list[str]) -> None:
+        """Null ``columns`` on every stored row of keys that have a history but no current row."""
+        rows = self.curated(contract)
+        keys = rows.where(F.col(contract.key).isNotNull()).select(contract.key).distinct()
+        gone = checkpointed(keys.join(current_state(rows, contract), contract.key, "left_anti"))
+        held = rows.where(F.coalesce(*columns).isNotNull()).join(gone, contract.key, "left_semi")
+        self.rewrite(contract, held, lambda old: erase_personal_data(old, gone, contract.key, columns))
+
+    def superseded_files(self, contract: EntityContract) -> DataFrame:
+        """A plan for ``route_files`` that deletes curated files of which no row counts any more.
+
+        Files of loads that the ledger doesn't have are left out: they may still be written.
+        """
+        folder = self.path("curated", contract.name)
+        name = F.concat(F.lit(f"curated/{contract.name}/load_date="), F.substring_index(F.col("_metadata.file_path"), "/load_date=", -1))
+        files = self.spark.read.parquet(folder).select(F.url_decode(name).alias("source_path"), "load_date", "_attempt_id", "_cull_id").distinct()
+        loads = self.ledger().select(F.col("attempt_id").alias("_attempt_id")).distinct()
+        culls = self.spark.read.parquet(self.path("culls")).where(F.col("entity") == contract.name)
+        last = culls.groupBy("load_date", "_attempt_id").agg(F.max("cull_id").alias("last"))
+        old = files.join(loads, "_attempt_id", "left_semi").join(last, ["load_date", "_attempt_id"])
+        known = culls.select(F.col("cull_id").alias("_cull_id")).distinct().withColumn("known", F.lit(True))
+        old = old.join(known, "_cull_id", "left").where("_cull_id IS NULL OR (known AND _cull_id < last)")
+        return old.select("source_path", F.lit(None).cast("string").alias("destination_path"), F.lit("delete").alias("operation")).distinct()
+
     def load(self, raw: DataFrame, contract: EntityContract, run_id: str, loaded_at: F.Column | None = None) -> DataFrame:
         """Append the not-yet-loaded source files of ``raw`` to curated history.
 
