@@ -19,7 +19,12 @@ an id of its own, and readers only see rows of attempts in the ledger. So what
 a stopped load left behind stays invisible, even if the load is run again
 under the same run id: nothing is applied twice.
 
-Model outputs are written to a new version folder. A refresh ends by recording
+    model_days/                           which order dates each version of
+                                          the fact and the revenue mart holds
+
+Model outputs are written to a new version folder. Of the fact and the revenue
+mart a version holds only the order dates that changed; the files of all other
+dates stay as they are, and readers take each date from its newest version. A refresh ends by recording
 its version and the attempts that it contains; readers take the newest
 recorded version, and the next refresh starts from the attempts that no
 recorded version has.
@@ -31,6 +36,7 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -42,6 +48,8 @@ from tallyhouse.operators.history import compacted, current_state
 from tallyhouse.session import checkpointed
 from tallyhouse.sources.storage import open_storage
 
+MERGED_VERSIONS = 20
+
 LEDGER_SCHEMA = (
     "entity string, source_file string, load_type string, load_date date, raw_rows bigint, "
     "loaded_rows bigint, run_id string, attempt_id string, loaded_at timestamp, parts array<string>"
@@ -266,6 +274,54 @@ class Store:
         writer.parquet(target)
         return self.spark.read.parquet(target)
 
+    def publish_days(self, df: DataFrame, name: str, run_id: str, days: DataFrame | None = None) -> DataFrame:
+        """Write the rows of some order dates as a new version; returns these rows read back.
+
+        ``df`` has the new rows of ``days`` (``order_date``), which take the place
+        of all earlier ones with these dates; without ``days`` it is the whole table.
+        After ``MERGED_VERSIONS`` such versions the next one has all dates again,
+        so readers never open many.
+        """
+        if days is not None and self._day_versions(name) >= MERGED_VERSIONS:
+            day = days.select(F.col("order_date").alias("_day"))
+            rest = self.dated_model(name)
+            rest = rest.join(F.broadcast(day), rest["order_date"].eqNullSafe(day["_day"]), "left_anti")
+            df, days = rest.select(*df.columns).unionByName(df), None
+        held = days.select("order_date", F.lit(False).alias("whole")) if days is not None else self.spark.createDataFrame(
+            [(None, True)], "order_date date, whole boolean"
+        )
+        written = self.publish(df, name, run_id)
+        held.select(F.lit(name).alias("name"), F.lit(run_id).alias("version"), "*").write.mode("append").parquet(self.path("model_days"))
+        return written
+
+    def _day_versions(self, name: str) -> int:
+        """Versions of a table since the last whole one."""
+        held = self.spark.read.parquet(self.path("model_days")).where(F.col("name") == name)
+        base = held.where("whole").agg(F.max("version")).first()[0]
+        return held.where(F.col("version") > base).select("version").distinct().count()
+
+    def dated_model(self, name: str, also: str | None = None) -> DataFrame:
+        """A table of ``publish_days``: each order date from its newest recorded version, or from ``also`` before it is recorded."""
+        recorded = self.spark.read.parquet(self.path("model_loads")).select("version").distinct()
+        if also:
+            recorded = recorded.unionByName(self.spark.createDataFrame([(also,)], "version string")).distinct()
+        held = self.spark.read.parquet(self.path("model_days")).where(F.col("name") == name).join(recorded, "version", "left_semi")
+        base = held.where("whole").agg(F.max("version")).first()[0]
+        # One row per order date at most.
+        newest = checkpointed(held.where(~F.col("whole") & (F.col("version") > base)).groupBy("order_date").agg(F.max("version").alias("newest")))
+        versions = [base, *(r.newest for r in newest.select("newest").distinct().collect())]
+        parts = []
+        for version in versions:
+            rows = self.spark.read.parquet(self.path("model", name, f"version={version}"))
+            if version == base:
+                other = newest.select(F.col("order_date").alias("_day"))
+                how = "left_anti"
+            else:
+                other = newest.where(F.col("newest") == version).select(F.col("order_date").alias("_day"))
+                how = "left_semi"
+            parts.append(rows.join(F.broadcast(other), rows["order_date"].eqNullSafe(other["_day"]), how))
+        return reduce(DataFrame.unionByName, parts)
+
     def pending_loads(self) -> DataFrame:
         """``attempt_id`` of all loads that no recorded model version contains."""
         loads = self.ledger().select("attempt_id").distinct()

@@ -69,18 +69,9 @@ def build_model(histories: Mapping[str, DataFrame], store: Store, run_id: str, a
     dim_p = store.publish(scd2.dim_product(histories["products"]), "dim_product", run_id)
     orders = histories["orders"]
     store.publish(star.dim_date(orders.select(utc_date(F.col("order_date")).alias("d"))), "dim_date", run_id)
-    fact = store.publish(
-        star.fact_order_lines(
-            current_state(histories["order_items"], ORDER_ITEMS),
-            current_state(orders, ORDERS),
-            dim_c,
-            dim_p,
-        ),
-        "fact_order_lines",
-        run_id,
-        partition_by=None,
-    )
-    mart = store.publish(revenue.mart_revenue(fact), "mart_revenue", run_id)
+    items_now, orders_now = current_state(histories["order_items"], ORDER_ITEMS), current_state(orders, ORDERS)
+    fact = store.publish_days(star.fact_order_lines(items_now, orders_now, dim_c, dim_p), "fact_order_lines", run_id)
+    mart = store.publish_days(revenue.mart_revenue(fact), "mart_revenue", run_id)
     store.publish(cust.mart_customer_retention(fact, as_of), "mart_customer_retention", run_id)
     store.publish(cust.mart_customer_segments(fact, as_of), "mart_customer_segments", run_id)
     store.record_model(run_id, loads)
@@ -118,13 +109,27 @@ def _keys(df: DataFrame, key: str) -> DataFrame:
 LINE_VALUES = ["order_id", "order_date", "region", "product_category", "line_revenue"]
 
 
-def _affected_dates(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Order dates, before and after, of lines that differ, and the dates a week later."""
-    old = old_lines.select("order_item_id", F.struct(*LINE_VALUES).alias("old"))
-    new = new_lines.select("order_item_id", F.struct(*LINE_VALUES).alias("new"))
-    changed = old.join(new, "order_item_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
-    dates = changed.select(F.explode(F.array("old.order_date", "new.order_date")).alias("d")).where("d IS NOT NULL").distinct()
-    return dates.select(F.explode(F.array("d", F.date_add("d", 7))).alias("order_date")).distinct()
+def _changed_lines(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """``(old, new, revenue)``: dates of fact lines that differ, and whether the revenue mart depends on the difference."""
+    rest = [c for c in new_lines.columns if c != "order_item_id"]
+
+    def packed(lines: DataFrame, name: str) -> DataFrame:
+        return lines.select("order_item_id", F.struct(*rest).alias(name), F.struct(*LINE_VALUES).alias(f"{name}_values"))
+
+    both = packed(old_lines, "old").join(packed(new_lines, "new"), "order_item_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    dates = [F.when(F.col(side).isNotNull(), F.struct(F.col(f"{side}.order_date").alias("order_date"))).alias(side) for side in ("old", "new")]
+    return both.select(*dates, (~F.col("old_values").eqNullSafe(F.col("new_values"))).alias("revenue"))
+
+
+def _dates(changed: DataFrame) -> DataFrame:
+    """The order dates, a missing one included, of changed lines before and after."""
+    return changed.select(F.explode(F.array_compact(F.array("old", "new"))).alias("d")).select("d.order_date").distinct()
+
+
+def _on(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows whose order date is in ``days``, which has one row per date at most."""
+    days = days.select(F.col("order_date").alias("_day"))
+    return rows.join(F.broadcast(days), rows["order_date"].eqNullSafe(days["_day"]), "left_semi")
 
 
 def refresh_affected(store: Store, run_id: str, loads: DataFrame, as_of: Column) -> dict[str, DataFrame]:
@@ -132,9 +137,10 @@ def refresh_affected(store: Store, run_id: str, loads: DataFrame, as_of: Column)
 
     Dimensions: keys touched by the new rows are rebuilt from their full
     history; other versions are kept. Fact: lines whose item, order,
-    customer or product was touched are rebuilt. Mart: the order dates of
-    lines that came out different, and the dates a week later (their
-    week-on-week change), are recomputed; other days are kept. Touched key
+    customer or product was touched are rebuilt. Only the order dates of lines
+    that came out different are written anew, in the fact and in the mart,
+    there with the dates a week later (their week-on-week change); files of
+    other dates stay. Touched key
     sets are small next to the tables, so the semi and anti joins against
     them are broadcast at run time by adaptive execution.
     """
@@ -154,7 +160,7 @@ def refresh_affected(store: Store, run_id: str, loads: DataFrame, as_of: Column)
     dim_c = merged_dim("dim_customer", scd2.dim_customer, hist["customers"], t_cust, "customer_id")
     dim_p = merged_dim("dim_product", scd2.dim_product, hist["products"], t_prod, "product_id")
 
-    old_fact = store.model("fact_order_lines")
+    old_fact = store.dated_model("fact_order_lines")
     items_h, orders_h = hist["order_items"], hist["orders"]
     affected_items = (
         t_item.unionByName(items_h.join(t_order, "order_id", "left_semi").select("order_item_id"))
@@ -165,19 +171,19 @@ def refresh_affected(store: Store, run_id: str, loads: DataFrame, as_of: Column)
     )
     items_now = current_state(items_h.join(affected_items, "order_item_id", "left_semi"), ORDER_ITEMS)
     orders_now = current_state(orders_h.join(_keys(items_now, "order_id"), "order_id", "left_semi"), ORDERS)
-    rebuilt = star.fact_order_lines(items_now, orders_now, dim_c, dim_p)
-    fact = store.publish(
-        old_fact.join(affected_items, "order_item_id", "left_anti").unionByName(rebuilt), "fact_order_lines", run_id
-    )
-
-    redo = checkpointed(_affected_dates(old_fact.join(affected_items, "order_item_id", "left_semi"), fact.join(affected_items, "order_item_id", "left_semi")))
+    rebuilt = checkpointed(star.fact_order_lines(items_now, orders_now, dim_c, dim_p))
+    changed = checkpointed(_changed_lines(old_fact.join(affected_items, "order_item_id", "left_semi"), rebuilt))
+    days = checkpointed(_dates(changed))
+    kept = _on(old_fact, days).join(affected_items, "order_item_id", "left_anti")
+    store.publish_days(kept.unionByName(_on(rebuilt, days)), "fact_order_lines", run_id, days)
+    fact = store.dated_model("fact_order_lines", run_id)
+
+    # The mart's dates and those a week later, whose week-on-week change rests on them.
+    redo = _dates(changed.where("revenue")).where("order_date IS NOT NULL")
+    redo = checkpointed(redo.select(F.explode(F.array("order_date", F.date_add("order_date", 7))).alias("order_date")).distinct())
     needed = redo.unionByName(redo.select(F.date_sub("order_date", 7).alias("order_date"))).distinct()
-    recomputed = revenue.mart_revenue(fact.join(needed, "order_date", "left_semi")).join(redo, "order_date", "left_semi")
-    old_mart = store.model("mart_revenue").select(*MART_COLUMNS)
-    mart = store.publish(
-        old_mart.join(redo, "order_date", "left_anti").unionByName(recomputed.select(*MART_COLUMNS)),
-        "mart_revenue", run_id,
-    )
+    store.publish_days(_on(revenue.mart_revenue(_on(fact, needed)), redo), "mart_revenue", run_id, redo)
+    mart = store.dated_model("mart_revenue", run_id)
     store.publish(star.dim_date(orders_h.select(utc_date(F.col("order_date")).alias("d"))), "dim_date", run_id)
     store.publish(cust.mart_customer_retention(fact, as_of), "mart_customer_retention", run_id)
     store.publish(cust.mart_customer_segments(fact, as_of), "mart_customer_segments", run_id)
@@ -215,7 +221,7 @@ def delta_refresh(
     """
     curate_history({n: raw_for_day(r, run_date) for n, r in raws.items()}, store)
     refresh_pending(store, as_of)
-    return store.model("mart_revenue").select(*MART_COLUMNS)
+    return store.dated_model("mart_revenue").select(*MART_COLUMNS)
 
 
 def refresh_revenue_dates(
@@ -225,7 +231,7 @@ def refresh_revenue_dates(
     curate_history({n: raw_for_day(r, run_date) for n, r in raws.items()}, store)
     model = refresh_pending(store, as_of)
     if model is None:
-        return store.model("mart_revenue").select(*MART_COLUMNS).where("false")
+        return store.dated_model("mart_revenue").select(*MART_COLUMNS).where("false")
     mart = model["mart_revenue"].select(*MART_COLUMNS)
     return mart.join(model["affected_dates"], "order_date", "left_semi") if "affected_dates" in model else mart
 

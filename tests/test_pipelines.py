@@ -87,7 +87,13 @@ def test_only_dates_with_changed_lines_are_refreshed(spark, sf0001):
     assert new - old <= got
     dates = {r[0] for r in got}
     assert {r for r in old if r[0] not in dates} >= {r for r in new if r[0] not in dates}
-    assert set(rows_of_spark(before.model("mart_revenue").select(*wh.MART_COLUMNS))) == new
+    assert set(rows_of_spark(before.dated_model("mart_revenue").select(*wh.MART_COLUMNS))) == new
+    # Only rows of changed dates were written, and none of another date.
+    versions = sorted(os.listdir(before.path("model", "mart_revenue").removeprefix("file:")))
+    written = spark.read.parquet(before.path("model", "mart_revenue", versions[-1]))
+    assert len(versions) == 2 and set(rows_of_spark(written.select(*wh.MART_COLUMNS))) == got
+    fact = Store(spark, before.root).dated_model("fact_order_lines")
+    assert fact.count() == fact.select("order_item_id").distinct().count()
     assert wh.refresh_revenue_dates(raws, before, day).count() == 0
 
 
