@@ -27,12 +27,14 @@ from tallyhouse.session import checkpointed, work_dir
 from tallyhouse.sources.tables import read_table
 
 MAGIC = "WARC/1.1\r\n"
+# What records of both versions begin with; the rest of the line is 0 or 1.
+START = "WARC/1."
 END = "\r\n\r\n"
 
 # Shorter payloads are always stored: a reference would take more room.
 MIN_SHARED_BYTES = 100
 
-RECORD_FIELDS = "record_type string, page_id long, refers_to long, payload_bytes long, payload_digest string"
+RECORD_FIELDS = "record_type string, page_id long, refers_to long, payload_bytes long, payload_digest string, record_id string, url string"
 PIECE_FIELDS = f"file string, split long, piece long, bytes long, record_bytes long, {RECORD_FIELDS}"
 
 _FIELD = re.compile(rb"^([^:\r\n]+):[ \t]*(.*?)[ \t]*$", re.M)
@@ -83,31 +85,36 @@ def _page(value: bytes | None) -> int | None:
 
 
 def parse(piece: bytes) -> tuple | None:
-    """``(bytes up to the successor, *RECORD_FIELDS)`` of what follows the magic; None if it's no record.
+    """``(bytes up to the successor, *RECORD_FIELDS)`` of what follows ``START``; None if it's no record.
 
-    The digest is null if the payload goes on behind the piece.
+    The digest is null if the payload goes on behind the piece. Only pages of
+    ``write_archives`` have a page id; every record has its own id and URL, if
+    it names them. What isn't an HTTP message is payload as a whole.
     """
     head, gap, _ = piece.partition(b"\r\n\r\n")
     fields = {k.lower(): v for k, v in _FIELD.findall(head.replace(b"\r\n", b"\n"))}
     length = fields.get(b"content-length", b"")
-    if not gap or not length.isdigit() or b"warc-type" not in fields:
+    if head[:3] not in (b"0\r\n", b"1\r\n") or not gap or not length.isdigit() or b"warc-type" not in fields:
         return None
     start, size = len(head) + 4, int(length)
     block = piece[start : start + size]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    kind = fields[b"warc-type"].decode("latin-1")
-    whole = dict(_FIELD.findall(http.replace(b"\r\n", b"\n"))).get(b"Content-Length", b"")
-    count = int(whole) if whole.isdigit() else len(payload)
+    kind, count = fields[b"warc-type"].decode("latin-1"), b""
+    http, payload = b"", block
+    if fields.get(b"content-type", b"").lower().startswith(b"application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
     if kind == "revisit":
         digest = fields.get(b"warc-payload-digest", b"").rpartition(b":")[2].decode("latin-1")
+        count = {k.lower(): v for k, v in _FIELD.findall(http.replace(b"\r\n", b"\n"))}.get(b"content-length", b"")
     else:
         digest = hashlib.sha256(payload).hexdigest() if len(block) == size else None
-    return start + size + 4, kind, _page(fields.get(b"warc-record-id")), _page(fields.get(b"warc-refers-to")), count, digest
+    own, url = (fields[k].decode("utf-8", "replace").strip("<>") if k in fields else None for k in (b"warc-record-id", b"warc-target-uri"))
+    pages = _page(fields.get(b"warc-record-id")), _page(fields.get(b"warc-refers-to"))
+    return start + size + 4, kind, *pages, int(count) if count.isdigit() else len(payload), digest, own, url
 
 
 def _pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """What stands between one magic and the next, as bytes; the first piece of a file is empty."""
-    lines = spark.read.option("lineSep", MAGIC).text(folder)
+    """What stands between one ``START`` and the next, as bytes; the first piece of a file is empty."""
+    lines = spark.read.option("lineSep", START).text(folder)
     return lines.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary").alias("value"))
 
 
@@ -137,7 +144,7 @@ def _arrow(fields: str) -> pa.Schema:
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found = ((f, s, p, len(v) + len(MAGIC), *(parse(v) or (None,) * 6)) for f, s, p, v in _numbered(batches))
+    found = ((f, s, p, len(v) + len(START), *(parse(v) or (None,) * 8)) for f, s, p, v in _numbered(batches))
     yield from _rows(found, _arrow(PIECE_FIELDS))
 
 
@@ -149,16 +156,17 @@ def follow(pieces: pd.DataFrame) -> pd.DataFrame:
     """
     pieces = pieces.sort_values(["split", "piece"], ignore_index=True)
     ends = pieces["bytes"].to_numpy().cumsum()
-    starts = ends - pieces["bytes"].to_numpy()  # of what follows the magic
+    starts = ends - pieces["bytes"].to_numpy()  # of what follows each START
     size = pieces["record_bytes"].to_numpy(float, na_value=np.nan)
     n = len(pieces)
     # Where the record ends, the next magic begins; a file ends without one.
-    goal = np.where(np.isnan(size), -1, starts + np.nan_to_num(size)).astype(np.int64) + len(MAGIC)
+    goal = np.where(np.isnan(size), -1, starts + np.nan_to_num(size)).astype(np.int64) + len(START)
     to = np.searchsorted(starts, goal)
     jump = np.append(np.where((to < n) & (starts[np.minimum(to, n - 1)] == goal), to, n), n)
     reached = np.zeros(n + 1, bool)
-    if n > 1 and pieces["bytes"][0] == len(MAGIC):
-        reached[1] = True
+    if n < 2 or pieces["bytes"][0] != len(START) or np.isnan(size[1]):
+        raise ValueError(f"{pieces['file'][0]} has no WARC record at its start")
+    reached[1] = True
     for _ in range(n.bit_length() + 1):
         reached[jump[reached]] = True
         jump = jump[jump]
@@ -171,8 +179,9 @@ def follow(pieces: pd.DataFrame) -> pd.DataFrame:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """``RECORD_FIELDS`` of every record in the archives under ``folder``.
 
-    ``payload_digest`` is computed from the stored payload; a revisit has the
-    one it was written with.
+    Archives may be of version 1.0 or 1.1 and by any writer. ``payload_digest``
+    is computed from the stored payload; a revisit has the one it was written
+    with. A file without a record at its start is an error.
     """
     candidates = _pieces(spark, folder).mapInArrow(_candidates, PIECE_FIELDS)
     fields = f"{PIECE_FIELDS}, record long, first boolean"
@@ -188,7 +197,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     @F.pandas_udf(f"record_bytes long, {RECORD_FIELDS}")
     def joined(pieces: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([parse(MAGIC.encode().join(p["value"] for p in row)) for row in pieces], columns=["record_bytes", *names])
+        return pd.DataFrame([parse(START.encode().join(p["value"] for p in row)) for row in pieces], columns=["record_bytes", *names])
 
     mended = (
         values.join(small(checkpointed(parts)), ["file", "split", "piece"])

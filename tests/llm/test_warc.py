@@ -55,3 +55,26 @@ def test_no_pages_and_a_page_without_id(spark, tmp_path):
     assert got == {4: ("response", None), None: ("revisit", 4)}
     write_archives(pages.limit(0), str(tmp_path / "b"))
     assert read_archives(spark, str(tmp_path / "b")).count() == 0
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    # Made-up records as other programs write them.
+    def record(version, kind, name, content_type, block, more=""):
+        head = f"WARC/{version}\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{name}>\r\nContent-Type: {content_type}\r\n{more}"
+        return f"{head}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+
+    http = "application/http; msgtype=response"
+    body = (
+        record("1.0", "warcinfo", "a", "application/warc-fields", "software: none\r\n\r\nx")
+        + record("1.0", "response", "b", http, "HTTP/1.1 200 OK\r\ncontent-length: 99\r\n\r\nWARC/1.0 page", "WARC-Target-URI: http://b/\r\n")
+        + record("1.1", "metadata", "c", "text/plain", "")
+    )
+    (tmp_path / "good").mkdir()
+    (tmp_path / "good" / "a.warc").write_bytes(body.encode())
+    got = {r.record_id: (r.record_type, r.url, r.payload_bytes, r.page_id) for r in read_archives(spark, str(tmp_path / "good")).collect()}
+    assert got == {
+        "urn:uuid:a": ("warcinfo", None, 19, None), "urn:uuid:b": ("response", "http://b/", 13, None), "urn:uuid:c": ("metadata", None, 0, None),
+    }
+    (tmp_path / "good" / "b.warc").write_bytes(b"something else\r\n" + body.encode())
+    with pytest.raises(Exception, match="no WARC record at its start"):
+        read_archives(spark, str(tmp_path / "good")).collect()
