@@ -65,7 +65,8 @@ def duplicate_items(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
-    return q.quality_scores(_current(spark, root))
+    # Orders, customers and products are also the parents that others are checked against.
+    return q.quality_scores({name: checkpointed(df) for name, df in _current(spark, root).items()})
 
 
 @job

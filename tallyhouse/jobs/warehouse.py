@@ -149,5 +149,5 @@ def order_item_row_ids(spark: SparkSession, root: str, kind: str = "sequential")
     order = [F.col("load_date").asc(), F.col("source_file").asc(), F.col("order_item_id").asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in rest
     ]
-    numbered = global_row_number(hist, order, name="row_id")
+    numbered = global_row_number(hist, order, name="row_id", columns=cols)
     return numbered.select("row_id", *cols)
