@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parse import utc_timestamp_literal
 from tallyhouse.operators import governance as gov
 from tallyhouse.operators import quality, routing
+from tallyhouse.plans.store import Store
+from tallyhouse.session import work_dir
 from tallyhouse.sources.tables import read_table
 from tallyhouse.jobs.common import job
 
@@ -52,7 +54,9 @@ def failure_rate_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def storage_operation_log(spark: SparkSession, root: str) -> DataFrame:
-    return gov.storage_operation_log(_t(spark, root, "storage_ops"))
+    """Every copy, move and delete with its severity, appended once to the log in the work folder."""
+    rows = gov.storage_operation_log(_t(spark, root, "storage_ops"))
+    return Store(spark, work_dir(spark, "operations")).append_once(rows, "storage_operation_log", "op_id")
 
 
 @job

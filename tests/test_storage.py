@@ -8,6 +8,7 @@ import pytest
 from pyarrow import fs
 
 from tallyhouse.operators.routing import route_files
+from tallyhouse.plans.store import Store
 from tallyhouse.sources.storage import place_file, retried, storage_uri
 
 
@@ -85,3 +86,9 @@ def test_files_with_one_destination_are_told_apart(spark, tmp_path):
     different = "destination holds a different file"
     assert got == {"a": None, "b": different, "c": different, "d": None}  # the last has the same content as the first
     assert (tmp_path / "out/x.csv").read_text()[0] == "a" and (tmp_path / "b").exists() and (tmp_path / "c").exists()
+
+
+def test_log_rows_are_appended_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for ids, want in (([1, 2], 2), ([2, 1], 2), ([2, 3], 3)):
+        assert store.append_once(spark.createDataFrame([(i, "x") for i in ids], "op_id long, note string"), "log", "op_id").count() == want
