@@ -2,8 +2,8 @@
 
 Per-customer measures are plain aggregates with map-side combining, so a
 guest-checkout customer with a large share of orders is reduced in every
-task. Distinct order counts aggregate (customer, order) first. Quintiles use
-the range-partitioned global ranking instead of an unpartitioned window.
+task. Distinct order counts aggregate (customer, order) first. Quintiles come
+from counts of distinct values, so customers are not sorted.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ranking import global_row_number, ntile_of
+from tallyhouse.operators.ranking import with_equal_buckets
 from tallyhouse.session import checkpointed
 from tallyhouse.operators.revenue import MONEY, money_sum
 from tallyhouse.operators.scd2 import stock_band
@@ -122,11 +122,6 @@ def rfm_measures(fact: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def _score(df: DataFrame, order: list[Column], name: str) -> DataFrame:
-    ranked = global_row_number(df, order + [F.col("customer_id").asc()], name="_rn")
-    return ranked.withColumn(name, (6 - ntile_of(F.col("_rn"), F.col("_total"), 5)).cast("int")).drop("_rn", "_total")
-
-
 def rfm_segment(r: Column, f: Column, m: Column) -> Column:
     return (
         F.when((r >= 4) & (f >= 4) & (m >= 4), "champion")
@@ -139,15 +134,12 @@ def rfm_segment(r: Column, f: Column, m: Column) -> Column:
 
 
 def mart_customer_segments(fact: DataFrame, as_of: Column) -> DataFrame:
-    """RFM quintile scores (5 best) and segment per customer.
-
-    The measures are checkpointed, as the first ranking samples them before it
-    reads them; each ranking then leaves a checkpoint for the next.
-    """
-    m = checkpointed(rfm_measures(fact, as_of))
-    m = _score(m, [F.col("recency_days").asc()], "rfm_recency_score")
-    m = _score(m, [F.col("frequency").desc()], "rfm_frequency_score")
-    m = _score(m, [F.col("monetary").desc()], "rfm_monetary_score")
+    """RFM quintile scores (5 best) and segment per customer."""
+    best_first = {
+        "rfm_recency_score": F.col("recency_days"), "rfm_frequency_score": -F.col("frequency"), "rfm_monetary_score": -F.col("monetary"),
+    }
+    m = with_equal_buckets(rfm_measures(fact, as_of), best_first, "customer_id", 5)
+    m = m.withColumns({score: (6 - F.col(score)).cast("int") for score in best_first})
     return m.select(
         "customer_id", "recency_days", "frequency", "monetary",
         "rfm_recency_score", "rfm_frequency_score", "rfm_monetary_score",
