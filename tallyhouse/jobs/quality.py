@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.contracts import ENTITIES, ORDER_ITEMS
 from tallyhouse.jobs.common import job, curated, current
-from tallyhouse.operators import curate, history, quality as q
+from tallyhouse.operators import curate, quality as q
 from tallyhouse.functions.parse import utc_timestamp_literal
+from tallyhouse.plans.replay import replay_loads
 from tallyhouse.plans.store import Store
 from tallyhouse.session import checkpointed, work_dir
 from tallyhouse.sources.tables import read_table
@@ -97,10 +98,8 @@ def late_parents(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def load_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Rows processed and keys inserted, updated and deleted by every load of every entity."""
-    return reduce(DataFrame.unionByName, (
-        history.load_changes(read_table(spark, root, c.raw_table), curated(spark, root, c), c) for c in ENTITIES.values()
-    ))
+    """Rows processed and keys inserted, updated and deleted by every load of every entity; each load is also logged."""
+    return replay_loads(Store(spark, work_dir(spark, "replay")), {name: read_table(spark, root, c.raw_table) for name, c in ENTITIES.items()})
 
 
 @job

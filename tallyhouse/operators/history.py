@@ -8,7 +8,7 @@ every task instead of being sorted in one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts import EntityContract
@@ -120,14 +120,19 @@ def states_by_day(history: DataFrame, contract: EntityContract) -> DataFrame:
     )
 
 
+def by_stored_day(raw: DataFrame) -> GroupedData:
+    """Raw rows grouped by the day on which they were stored."""
+    cleaned = raw.withColumn("load_date", F.expr(clean_sql("load_date")))
+    return cleaned.groupBy(F.expr(parse_sql("load_date", "date")).alias("load_date"))
+
+
 def load_changes(raw: DataFrame, history: DataFrame, contract: EntityContract) -> DataFrame:
     """What each stored day did to the current state: keys inserted, updated and deleted, and keys live after it.
 
     ``history`` is the curated form of ``raw``. Late and repeated rows that
     change nothing count as processed only.
     """
-    stored = raw.withColumn("load_date", F.expr(clean_sql("load_date")))
-    loads = stored.groupBy(F.expr(parse_sql("load_date", "date")).alias("load_date")).agg(
+    loads = by_stored_day(raw).agg(
         F.when(F.count_if(F.col("load_type") == "full") > 0, "full").otherwise("delta").alias("load_type"),
         F.count_if(has_content(raw, contract)).alias("rows_processed"),
     )

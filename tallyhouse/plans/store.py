@@ -259,10 +259,10 @@ class Store:
         log = self.spark.read.schema(stamped.schema).parquet(self.path("quality_failures"))
         return log.where(F.col("run_id") == run_id).select(*rows.columns)
 
-    def append_once(self, rows: DataFrame, log: str, key: str) -> DataFrame:
+    def append_once(self, rows: DataFrame, log: str, *key: str) -> DataFrame:
         """Append the rows whose ``key`` a log lacks; returns the whole log."""
         if self.exists(log):
-            rows = rows.join(self.spark.read.parquet(self.path(log)).select(key), key, "left_anti").select(*rows.columns)
+            rows = rows.join(self.spark.read.schema(rows.schema).parquet(self.path(log)).select(*key), [*key], "left_anti").select(*rows.columns)
         rows.write.mode("append").parquet(self.path(log))
         return self.spark.read.schema(rows.schema).parquet(self.path(log))
 
