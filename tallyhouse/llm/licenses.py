@@ -7,16 +7,18 @@ that lies inside another of the same or a higher priority is dropped: the
 title "general public license" inside an affero notice is no finding of its
 own.
 
-Signatures are made from a table of licenses and the forms in which a license
-is declared: an identifier tag, a notice, an address, its title, or a sentence
-that only its text has. Short names such as "GPL v3" are also used for other
-things, so they count after a notice or the word "license", or before it.
+Signatures are expressions for the forms in which a license is declared: an
+identifier tag, a notice, an address, its title, or a sentence that only its text
+has. Short names such as "GPL v3" are also used for other things, so they count
+after a notice or the word "license", or before it, and in a list that a notice
+begins: "MIT OR Apache-2.0" has two labels. Each span tells the version named.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,7 +55,7 @@ beerware      | beerware   | beerware license
 blueoak       | blue       | blue oak model license                                  | blueoak \\d \\d \\d | blueoakcouncil org license
 bsd           | bsd        | (?:(?:new|modified|simplified|revised|original|2 clause|3 clause|4 clause) )*bsd (?:style |\\d clause )?(?:(?:new|modified|simplified|revised|original|clear) )?licen[sc]e | bsd \\d clause | opensource org licenses bsd
 bsl           | boost      | boost software license                                  | bsl 1 0            | boost org license
-busl          | business   | business source license                                 | busl 1 1           | mariadb com bsl
+busl          | business   | business source license                                 | busl 1 1           | mariadb com bsl\\d*
 cc-by         | attribution | creative commons attribution(?! (?:share|non|no))      | cc by \\d \\d      | creativecommons org licenses by \\d
 cc-by-nc      | attribution | creative commons attribution non ?commercial(?! (?:share|no)) | cc by nc \\d \\d | creativecommons org licenses by nc \\d
 cc-by-nc-nd   | attribution | creative commons attribution non ?commercial no ?deriv\\w+ | cc by nc nd \\d \\d | creativecommons org licenses by nc nd
@@ -109,7 +111,108 @@ zlib          | zlib       | zlib(?: libpng)? license
 zpl           | zope       | zope public license                                     | zpl \\d \\d        | opensource org licenses zpl
 """
 
-# Sentences that stand in one license only.
+# Further licenses by title alone: label, keyword and expression.
+TITLES = """
+adobe          | adobe       | adobe (?:glyph list|utopia|systems incorporated open source) license
+aladdin        | aladdin     | aladdin free public licen[sc]e
+anti-996       | 996         | anti 996 license
+apl            | adaptive    | adaptive public license
+arphic         | arphic      | arphic public license
+attribution-assurance | assurance | attribution assurance license
+bittorrent     | bittorrent  | bittorrent open source license
+bitstream-vera | vera        | bitstream vera (?:fonts? )?(?:copyright|license)
+bzip2          | bzip2       | bzip2 (?:and libbzip2 )?license
+catosl         | trusted     | computer associates trusted open source license
+cc-pdm         | mark        | (?:creative commons )?public domain mark
+cdla-permissive | permissive | community data license agreement permissive
+cdla-sharing   | sharing     | community data license agreement sharing
+commons-clause | commons     | commons clause (?:license )?(?:condition|restriction)
+condor         | condor      | condor public license
+cryptix        | cryptix     | cryptix general license
+cua            | cua         | cua office public license
+curl           | curl        | curl license
+dsl            | science     | design science license
+ecos           | ecos        | (?:red hat )?ecos (?:public )?license
+efl            | forum       | eiffel forum license
+entessa        | entessa     | entessa public license
+erlang         | erlang      | erlang public license
+etalab         | ouverte     | licence ouverte
+etalab         | etalab      | etalab (?:open )?licen[sc]e
+eudatagrid     | datagrid    | eu datagrid software license
+fair           | fair        | the fair license
+fal            | libre       | licence art libre
+fal            | art         | free art licen[sc]e
+fraunhofer     | fdk         | fdk aac (?:codec library )?(?:for android )?license
+frameworx      | frameworx   | frameworx open license
+gemma          | gemma       | gemma (?:terms of use|license)
+gust           | gust        | gust font license
+hippocratic    | hippocratic | hippocratic license
+imagemagick    | imagemagick | imagemagick license
+info-zip       | zip         | info zip license
+intel          | intel       | intel (?:simplified software|open source|sample source code) license
+interbase      | interbase   | interbase public license
+ipa            | ipa         | ipa font license
+jabber         | jabber      | jabber open source license
+jasper         | jasper      | jasper license
+json           | json        | json license
+leptonica      | leptonica   | leptonica license
+libpng         | libpng      | libpng license
+libtiff        | libtiff     | libtiff license
+llama          | llama       | llama (?:\\d (?:\\d )?)?community license
+motosoto       | motosoto    | motosoto open source license
+mulan-publ     | mulan       | mulan public license
+multics        | multics     | multics license
+nasa           | nasa        | nasa open source agreement
+naumen         | naumen      | naumen public license
+netcdf         | netcdf      | netcdf license
+nethack        | nethack     | nethack general public license
+nokia          | nokia       | nokia open source license
+npl            | netscape    | netscape public license
+nposl          | profit      | non profit open software license
+ntp            | ntp         | ntp license
+nvidia         | nvidia      | nvidia (?:software|source code|open model) license
+oclc           | oclc        | oclc research public license
+odc-by         | attribution | open data commons attribution license
+ogl-uk         | government  | open government licen[sc]e(?! (?:canada|ontario|alberta))
+ogl-canada     | canada      | open government licen[sc]e canada
+ogtsl          | suite       | open group test suite license
+openldap       | openldap    | openldap public license
+openrail       | rail        | (?:creativeml |bigscience |bigcode )?open rail(?: ?[+ ]?[dams]+)? license
+openrail       | openrail    | (?:creativeml |bigscience |bigcode )?openrail(?: [dams]+)?(?: license)?
+opl            | publication | open publication license
+oracle-bcl     | oracle      | oracle binary code license
+oracle-otn     | oracle      | oracle technology network license
+parity         | parity      | parity public license
+pddl           | dedication  | (?:open data commons )?public domain dedication and licen[sc]e
+polyform       | polyform    | polyform (?:noncommercial|small business|shield|strict|perimeter|internal use|free trial)(?: license)?
+prosperity     | prosperity  | prosperity public license
+rpl            | reciprocal  | reciprocal public license
+rpsl           | realnetworks | realnetworks public source license
+rscpl          | ricoh       | ricoh source code public license
+sax-pd         | sax         | sax (?:2 0 )?(?:is free|public domain)
+sendmail       | sendmail    | sendmail (?:open source )?license
+sgi-b          | sgi         | sgi free software license b
+simpl          | simple      | simple public license
+sissl          | sun         | sun industry standards source license
+sleepycat      | sleepycat   | sleepycat license
+smlnj          | jersey      | standard ml of new jersey (?:copyright|license)
+spl            | sun         | sun public license
+squeak         | squeak      | squeak license
+sugarcrm       | sugarcrm    | sugarcrm public license
+ubuntu-font    | ubuntu      | ubuntu font licen[sc]e
+unrar          | unrar       | unrar license
+vovida         | vovida      | vovida software license
+watcom         | watcom      | (?:sybase )?open watcom public license
+wxwindows      | wxwindows   | wxwindows library licen[sc]e
+xfree86        | xfree86     | xfree86 license
+xnet           | net         | x net license
+yahoo          | yahoo       | yahoo public license
+zed            | zed         | zed license
+zend           | zend        | zend (?:engine )?license
+zimbra         | zimbra      | zimbra public license
+"""
+
+# Sentences that stand in one license, or in the notice that it asks for.
 TEXTS = """
 mit     | hereby      | permission is hereby granted free of charge to any person obtaining a copy of this software
 isc     | hereby      | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
@@ -122,6 +225,66 @@ agpl    | affero      | you can redistribute it and or modify it under the terms
 apache  | compliance  | you may not use this file except in compliance with the license
 mpl     | mozilla     | this source code form is subject to the terms of the mozilla public license
 unlicense | unencumbered | this is free and unencumbered software released into the public domain
+mit     | sublicense  | to use copy modify merge publish distribute sublicense and or sell copies of the software
+mit     | substantial | this permission notice shall be included in all copies or substantial portions of the software
+ncsa    | restriction | to deal with the software without restriction
+json    | evil        | the software shall be used for good not evil
+x11     | consortium  | the name of the x consortium shall not be used in advertising
+hpnd    | documentation | permission to use copy modify and distribute this software and its documentation for any purpose
+postgresql | documentation | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+tcl     | documentation | the authors hereby grant permission to use copy modify distribute and license this software and its documentation
+upl     | hereby      | permission is hereby granted free of charge to any person obtaining a copy of this software associated documentation and or data
+unicode | hereby      | permission is hereby granted free of charge to any person obtaining a copy of the unicode data files
+ofl     | hereby      | permission is hereby granted free of charge to any person obtaining a copy of the font software
+bsd     | reproduce   | redistributions in binary form must reproduce the above copyright notice
+bsd     | endorse     | nor the names of its contributors may be used to endorse or promote products derived from this software
+bsd     | advertising | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+openssl | openssl     | this product includes software developed by the openssl project
+apache  | asf         | licensed to the apache software foundation asf under one or more contributor license agreements
+apache  | contributor | each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license
+apache  | writing     | unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis
+gpl     | received    | you should have received a copy of the gnu general public license
+lgpl    | received    | you should have received a copy of the gnu (?:lesser|library) general public license
+agpl    | affero      | you should have received a copy of the gnu affero general public license
+gpl     | copyleft    | the gnu general public license is a free copyleft license for software and other kinds of works
+agpl    | copyleft    | the gnu affero general public license is a free copyleft license for software and other kinds of works
+lgpl    | incorporates | this version of the gnu lesser general public license incorporates the terms and conditions of version 3
+fdl     | documentation | copy distribute and or modify this document under the terms of the gnu free documentation license
+mpl     | mpl         | if a copy of the mpl was not distributed with this file
+mpl     | mozilla     | the contents of this file are subject to the mozilla public license
+cddl    | distribution | the contents of this file are subject to the terms of the common development and distribution license
+epl     | eclipse     | made available under the terms of the eclipse public license
+epl     | eclipse     | the accompanying program is provided under the terms of this eclipse public license
+cpl     | accompanying | the accompanying program is provided under the terms of this common public license
+artistic | semblance  | such that the copyright holder maintains some semblance of artistic control
+ruby    | verbatim    | you may make and give away verbatim copies of the source form of the software without restriction
+artistic | verbatim   | you may make and give away verbatim copies of the source form of the standard version of this package
+zlib    | altered     | altered source versions must be plainly marked as such
+zlib    | altered     | this notice may not be removed or altered from any source distribution
+bsl     | solely      | unless such copies or derivative works are solely in the form of machine executable object code
+unlicense | compile   | anyone is free to copy modify publish use compile sell or distribute this software
+wtfpl   | just        | you just do what the \\w+ you want to
+beerware | beer       | you can buy me a beer in return
+cc0     | waived      | has waived all copyright and related or neighbou?ring rights
+cc0     | deed        | the person who associated a work with this deed has dedicated the work to the public domain
+ofl     | reserved    | with reserved font names?
+php     | php         | this source file is subject to version \\d \\d+ of the php license
+php     | php         | this product includes php software
+psf     | psf         | psf hereby grants licensee a nonexclusive royalty free world wide license
+vim     | charityware | vim is charityware
+ijg     | jpeg        | based in part on the work of the independent jpeg group
+ftl     | freetype    | portions of this software are copyright (?:c )?(?:\\d+ )?the freetype project
+w3c     | licensee    | by obtaining using and or copying this work you the licensee agree
+cecill  | cecill      | governed by the cecill (?:[bc] )?license under french law
+lppl    | latex       | distributed and or modified under the conditions of the latex project public license
+zpl     | zope        | subject to the provisions of the zope public license
+sspl    | functionality | if you make the functionality of the program or a modified version available to third parties as a service
+busl    | production  | make non production use of the licensed work
+elastic | hosted      | you may not provide the software to third parties as a hosted or managed service
+commons-clause | sell | the license does not grant to you the right to sell the software
+public-domain | domain | (?:placed|released|dedicated|put) (?:in|into|to) the public domain
+proprietary | prohibited | unauthori[sz]ed copying of this file via any medium is strictly prohibited
+proprietary | reproduced | no part of this (?:book|work|publication|document) may be reproduced
 proprietary | rights   | all rights reserved(?! redistribution)
 proprietary | confidential | proprietary and confidential
 """
@@ -196,8 +359,31 @@ DECLARED = (
 )
 
 
+# Between the names of a list, as in "MIT or Apache-2.0". Without such a word "mit" is no name: it is German for "with".
+_NEXT_NAME = re.compile(rb"(?: licen[sc]es?)?(?: (?:or|and|und|oder|ou|et|y)(?: (?:the|an?|gnu))*| (?!mit ))(?: |(?<= ))(?=(\w+) )")
+
+_INSIDE = re.compile(rb"(?:^| |v|gpl|mpl|apache)([1-9]\d?(?: \d\d?){0,2})(?= |$)")
+_AFTER = re.compile(rb"(?: (?:version|v) ?([1-9](?: \d\d?){0,2})| ([1-9] \d))(?= )")
+
+
+def version_of(joined: bytes, start: int, end: int) -> str | None:
+    """The version named in a detection or right after it ("3.0"), or the number of clauses of a BSD license."""
+    found = _INSIDE.search(joined[start:end]) or _AFTER.match(joined, end)
+    return next(g for g in found.groups() if g).decode().replace(" ", ".") if found else None
+
+
+def _short_names() -> list[tuple[str, str, str]]:
+    """Label, first word and expression of each short name."""
+    names = []
+    for line in SHORT_NAMES.strip().splitlines():
+        label, firsts, rest = (x.strip() for x in f"{line} ".split(" |"))
+        for first in firsts.split():
+            names.append((label, first, first + (rest if rest.startswith("(") else f" {rest}" if rest else "") + VERSION + "(?: only| or later)?"))
+    return names
+
+
 def signatures() -> list[Signature]:
-    """All signatures: four for each license, two for each short name and one for each code and sentence."""
+    """All signatures: four for each license, two for each short name and one for each title, code and sentence."""
     made = []
     for line in LICENSES.strip().splitlines():
         label, keyword, title, tag, address = (x.strip() for x in line.split(" | "))
@@ -209,14 +395,11 @@ def signatures() -> list[Signature]:
             Signature(label, address.split(" ")[-1] if address.replace(" ", "").isalnum() else address.split(" ")[0], address, 2, 0.8),
             Signature(label, keyword, title, 1, 0.6),
         ]
-    for line in SHORT_NAMES.strip().splitlines():
-        label, firsts, rest = (x.strip() for x in f"{line} ".split(" |"))
-        for first in firsts.split():
-            name = first + (rest if rest.startswith("(") else f" {rest}" if rest else "") + VERSION
-            made += [
-                Signature(label, first, rf"{DECLARED}{name}(?: only| or later)?", 3, 0.9),
-                Signature(label, first, rf"{name}(?: only| or later)? licen[sc]e", 1, 0.6),
-            ]
+    for label, first, name in _short_names():
+        made += [Signature(label, first, DECLARED + name, 3, 0.9), Signature(label, first, rf"{name} licen[sc]e", 1, 0.6)]
+    for line in TITLES.strip().splitlines():
+        label, keyword, title = (x.strip() for x in line.split(" | "))
+        made.append(Signature(label, keyword, title, 2, 0.6))
     for line in CODES.strip().splitlines():
         label, keyword, code = (x.strip() for x in line.split(" | "))
         made.append(Signature(label, keyword, code, 1, 0.6))
@@ -234,6 +417,19 @@ class Scanner:
         for rule in signatures() if rules is None else rules:
             compiled = re.compile(rb"(?<= )(?:" + rule.pattern.encode() + rb")(?= )")
             self.by_keyword.setdefault(rule.keyword.encode(), []).append((compiled, rule))
+        self.names: dict[bytes, list[tuple[re.Pattern, str]]] = {}
+        for label, first, name in _short_names() if rules is None else ():
+            self.names.setdefault(first.encode(), []).append((re.compile(rb"(?:" + name.encode() + rb")(?= )"), label))
+
+    def listed(self, joined: bytes, end: int, rule: Signature) -> Iterator[tuple[int, int, Signature]]:
+        """Further short names in the list that a declaration begins, as in "licensed under MIT, BSD or GPL"."""
+        while link := _NEXT_NAME.match(joined, end):
+            matches = ((pattern.match(joined, link.end()), label) for pattern, label in self.names.get(link[1], ()))
+            found = next(((m, label) for m, label in matches if m), None)
+            if not found:
+                return
+            end = found[0].end()
+            yield found[0].start(), end, replace(rule, label=found[1])
 
     def detections(self, words: list[bytes], joined: bytes) -> list[tuple[int, int, Signature]]:
         """``(start, end, signature)`` of what is left after suppression, in text order."""
@@ -243,6 +439,7 @@ class Scanner:
             for pattern, rule in self.by_keyword[keyword]
             for m in pattern.finditer(joined)
         ]
+        found += [name for _, end, rule in found if rule.priority in (3, 4) for name in self.listed(joined, end, rule)]
         found.sort(key=lambda d: (d[0], -d[1], -d[2].priority, d[2].label))
         kept, open_ = [], []
         for start, end, rule in found:
@@ -271,7 +468,7 @@ class Scanner:
         for start, end, rule in self.detections(words, joined):
             word += joined.count(b" ", done, start)
             done = start
-            spans.append({"label": rule.label, "first": word, "words": joined.count(b" ", start, end) + 1, "score": rule.score})
+            spans.append({"label": rule.label, "version": version_of(joined, start, end), "first": word, "words": joined.count(b" ", start, end) + 1, "score": rule.score})
             labels.add(rule.label)
             score = max(score, rule.score)
         if base:
@@ -282,7 +479,7 @@ class Scanner:
 
 FIELDS = (
     "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, "
-    "spans array<struct<label string, first long, words long, score double>>"
+    "spans array<struct<label string, version string, first long, words long, score double>>"
 )
 
 

@@ -57,6 +57,48 @@ def test_short_names_versions_and_codes(text, labels):
     assert found == labels and (score > 0) == bool(labels) == bool(spans)
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", "apache,mit"), ("SPDX-License-Identifier: (GPL-2.0-or-later AND BSD-3-Clause)", "bsd,gpl"),
+    ("dual licensed under MIT or Apache-2.0", "apache,mit"), ("licensed under MIT, BSD-3-Clause and the GNU GPL v2 or later", "bsd,gpl,mit"),
+    ("licensed under either of Apache License, Version 2.0 or MIT license at your option", "apache,mit"), ("License: MIT/Apache-2.0", "apache,mit"),
+    ("License: GPL mit der Ausnahme", "gpl"), ("released under the MIT and he moved on", "mit"), ("she likes MIT or Apache", ""),
+    ("https://mariadb.com/bsl11/", "busl"), ("MIT or Apache-2.0 are names, GPL too", ""),
+])
+def test_lists_of_names(text, labels):
+    assert Scanner().scan(text.encode())[5] == labels
+
+
+@pytest.mark.parametrize("text, version", [
+    ("licensed under the GPL v3", "3"), ("GPLv2 license", "2"), ("GNU General Public License, version 3", "3"), ("Apache License 2.0", "2.0"),
+    ("SPDX-License-Identifier: LGPL-2.1-only", "2.1"), ("https://www.apache.org/licenses/LICENSE-2.0", "2.0"), ("BSD 3-Clause License", "3"),
+    ("MIT License", None), ("X11 license", None), ("CC0 1.0", "1.0"), ("CC BY-SA 4.0", "4.0"), ("MIT License 2019 Ann", None),
+])
+def test_versions_are_told_apart(text, version):
+    assert {s["version"] for s in Scanner().scan(text.encode())[7]} == {version}
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("Redistributions in binary form must reproduce the above copyright notice, this list", "bsd"),
+    ("to permit persons to deal with the Software without restriction, including", "ncsa"), ("The Software shall be used for Good, not Evil.", "json"),
+    ("Permission to use, copy, modify, and distribute this software and its documentation for any purpose, without fee, and without a written agreement is hereby granted", "postgresql"),
+    ("You should have received a copy of the GNU Lesser General Public License along with this library", "gpl,lgpl"),  # the base phrase stays
+    ("If a copy of the MPL was not distributed with this file, You can obtain one", "mpl"), ("you can buy me a beer in return", "beerware"),
+    ("Open Government Licence v3.0", "ogl-uk"), ("Open Government Licence - Canada", "ogl-canada"), ("Llama 3.1 Community License Agreement", "llama"),
+    ("PolyForm Noncommercial License 1.0.0", "polyform"), ("the files were placed in the public domain", "public-domain"),
+    ("CreativeML Open RAIL-M License", "openrail"), ("The beer was good, not evil", ""), ("a fair license fee", ""), ("public mark of a domain", ""),
+])
+def test_sentences_and_titles(text, labels):
+    assert Scanner().scan(text.encode())[5] == labels
+
+
+def test_plain_signatures_find_their_own_words():
+    scanner = Scanner()
+    plain_ones = [rule for rule in signatures() if re.fullmatch("[a-z0-9 ]+", rule.pattern)]
+    assert len(plain_ones) > 100
+    for rule in plain_ones:
+        assert rule.label in scanner.scan(rule.pattern.encode())[5].split(","), rule
+
+
 def test_every_short_name_is_found_after_a_notice_and_after_license():
     scanner = Scanner()
     for line in SHORT_NAMES.strip().splitlines():
@@ -74,6 +116,6 @@ def test_spans_count_words():
 
 def test_every_signature_has_its_keyword_among_its_words():
     rules = signatures()
-    assert len(rules) > 250
+    assert len(rules) > 450
     for rule in rules:
         assert re.search(rf"\b{rule.keyword}\b", rule.pattern.replace(r"\d", "0")), rule
