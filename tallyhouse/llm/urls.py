@@ -16,6 +16,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,36 +92,53 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(rest, parts, 2), F.lit(""))
 
 
+def read_site_rules(spark: SparkSession, path: str) -> list[Rule]:
+    """Site rules from a CSV file with a header and the columns verdict, host and path; an empty path is ``/``."""
+    rows = spark.read.csv(path, header=True, schema="verdict string, host string, path string", enforceSchema=False).collect()
+    unknown = {r.verdict for r in rows} - {ALLOW, BLOCK}
+    if unknown:
+        raise ValueError(f"no verdict: {', '.join(map(str, unknown))}")
+    return [site_rule(r.verdict, r.host, r.path or "/") for r in rows]
+
+
 def token_counts(urls: DataFrame, tokens: Iterable[str]) -> dict[str, int]:
     """How many times each of ``tokens`` stands in the ``place`` column; one row per given token at most."""
     found = urls.select(F.explode(F.regexp_extract_all("place", F.lit(f"({TOKEN})"))).alias("token"))
-    return {r["token"]: r["count"] for r in found.where(F.col("token").isin(*tokens)).groupBy("token").count().collect()}
+    # As large as the rule list, whatever the number of URLs.
+    wanted = F.broadcast(urls.sparkSession.createDataFrame(pd.DataFrame({"token": sorted(tokens)}), "token string"))
+    return {r["token"]: r["count"] for r in found.join(wanted, "token").groupBy("token").count().collect()}
 
 
-def index_rules(rules: Iterable[Rule], counts: dict[str, int]) -> dict[str | None, list[tuple[re.Pattern, Rule]]]:
+def index_rules(rules: Iterable[Rule], counts: dict[str, int]) -> dict[str | None, list[Rule]]:
     """Rules by their rarest token, the best first; those without a token stand under None and always run."""
     index = defaultdict(list)
     for rule in sorted(rules, key=lambda r: (-r.rank, r.name)):
-        key = min(rule.tokens, key=lambda t: (counts.get(t, 0), t), default=None)
-        index[key].append((re.compile(rule.pattern), rule))
+        index[min(rule.tokens, key=lambda t: (counts.get(t, 0), t), default=None)].append(rule)
     return dict(index)
 
 
+@lru_cache(maxsize=1 << 16)
+def _compiled(pattern: str) -> re.Pattern:
+    """A rule's expression, compiled in a worker when a URL first fetches the rule."""
+    return re.compile(pattern)
+
+
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: Iterable[Rule] = SITE_RULES + CONTENT_RULES) -> DataFrame:
     """``(id, host, path, rule, verdict)`` of every row; ``rule`` is null and the URL allowed if none fits."""
     rules = tuple(rules)
     host, path = host_and_path(F.col(url_col))
     split = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
-    tokens = sorted({t for r in rules for t in r.tokens})
+    tokens = {t for r in rules for t in r.tokens}
     index = index_rules(rules, token_counts(split.select(F.concat("host", "path").alias("place")), tokens) if tokens else {})
+    sent = pages.sparkSession.sparkContext.broadcast(index)
     token = re.compile(TOKEN)
 
     @F.pandas_udf("rule string, verdict string")
     def decide(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
-        found = []
+        found, index = [], sent.value
         for place in hosts + paths:
             keys = [None, *dict.fromkeys(token.findall(place))]
-            hits = [next((r for p, r in index[k] if p.search(place)), None) for k in keys if k in index]
+            hits = [next((r for r in index[k] if _compiled(r.pattern).search(place)), None) for k in keys if k in index]
             best = min((r for r in hits if r), key=lambda r: (-r.rank, r.name), default=None)
             found.append((best.name, best.verdict) if best else (None, ALLOW))
         return pd.DataFrame(found, columns=["rule", "verdict"])

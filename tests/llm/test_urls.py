@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tallyhouse.llm.urls import CONTENT_RULES, SITE_RULES, Rule, judge_urls, site_rule, word_rule
+from tallyhouse.llm.urls import CONTENT_RULES, SITE_RULES, Rule, judge_urls, read_site_rules, site_rule, word_rule
 from tallyhouse.sources.tables import read_table
 
 RULES = SITE_RULES + CONTENT_RULES
@@ -55,5 +55,18 @@ def test_index_finds_what_all_rules_find(spark, sf001):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_many_rules_from_a_file(spark, tmp_path):
+    lines = [f"block,site{i}.org,/a{i % 7}/" for i in range(30_000)] + ["allow,mobile.site5.org,", 'block,"x,y.org",/']
+    (tmp_path / "rules.csv").write_text("\n".join(["verdict,host,path", *lines]))
+    rules = read_site_rules(spark, str(tmp_path / "rules.csv"))
+    assert len(rules) == len(lines)
+    urls = ["http://site5.org/a5/1", "http://www.site5.org/a5/", "http://mobile.site5.org/a5/", "http://site5.org/a6/", "http://site29999.org/a4/", "http://x,y.org/", "http://site.org/"]
+    got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules=rules)
+    assert [r.rule for r in got.orderBy("page_id").collect()] == ["site5.org/a5/", "site5.org/a5/", "mobile.site5.org/", None, "site29999.org/a4/", "x,y.org/", None]
+    (tmp_path / "rules.csv").write_text("verdict,host,path\nmaybe,a.org,/")
+    with pytest.raises(ValueError, match="maybe"):
+        read_site_rules(spark, str(tmp_path / "rules.csv"))
+
+
 def test_site_rules_are_the_agreed_ones():
     assert {r.name: r.verdict for r in SITE_RULES} == SITES
