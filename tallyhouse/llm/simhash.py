@@ -36,6 +36,9 @@ SEED = 42
 # Fingerprints in one block of a tile; two blocks make at most a million comparisons at once.
 BLOCK_ROWS = 1024
 
+# Blocks of a tile that share a join key. More blocks take more keys, so a full tile isn't compared by one task.
+LANE_BLOCKS = 32
+
 # Shingles whose bits are unpacked at once, which bounds memory on very long texts.
 SHINGLES_AT_ONCE = 1 << 16
 
@@ -143,12 +146,15 @@ def links_within(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
         tiled.join(F.broadcast(sizes), "tile")
         .groupBy("tile", F.expr("pmod(xxhash64(bits), parts)").alias("part"))
         .agg(F.collect_list("bits").alias("rows"))
+        .withColumn("lane", F.floor(F.col("part") / LANE_BLOCKS))
     )
+    lanes = sizes.select("tile", F.explode(F.sequence(F.lit(0), F.floor((F.col("parts") - 1) / LANE_BLOCKS))).alias("lane"))
     steps = F.array(*(F.lit(s).cast("long") for s in _steps(radius)))
     one = blocks.select(
         F.col("tile").alias("own"), F.col("part").alias("own_part"), F.col("rows").alias("one"), F.explode(steps).alias("step")
     ).withColumn("tile", F.col("own") + F.col("step"))
-    pairs = one.join(blocks.withColumnRenamed("rows", "two"), "tile").where(
+    # A block goes to each lane of the tiles near its own; tiles without rows take none.
+    pairs = one.join(F.broadcast(lanes), "tile").join(blocks.withColumnRenamed("rows", "two"), ["tile", "lane"]).where(
         (F.col("step") > 0) | (F.col("own_part") <= F.col("part"))
     )
     return pairs.select("one", "two").mapInArrow(lambda batches: _compare(batches, radius), "a long, b long")

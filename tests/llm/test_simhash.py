@@ -6,8 +6,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 
+from tallyhouse.llm import simhash as simhash_module
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.simhash import keep_one_of_each, links_within, near_duplicates, simhash
 
@@ -68,7 +70,10 @@ def test_groups_match_all_pairs(spark):
     assert Counter(found) == Counter((i, g) for g, i in ids.items())
 
 
-def test_links_of_dense_and_sparse_fingerprints(spark):
+@pytest.mark.parametrize("block_rows, lane_blocks", [(simhash_module.BLOCK_ROWS, simhash_module.LANE_BLOCKS), (40, 3)])
+def test_links_of_dense_and_sparse_fingerprints(spark, monkeypatch, block_rows, lane_blocks):
+    monkeypatch.setattr(simhash_module, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(simhash_module, "LANE_BLOCKS", lane_blocks)
     rng = np.random.default_rng(1)
     centre = int(rng.integers(1 << 62))
     bits = {centre ^ (1 << i) ^ (1 << j) for i in range(64) for j in range(64)} | set(rng.integers(1 << 62, size=3000).tolist())
