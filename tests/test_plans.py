@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+from tallyhouse.contracts import CUSTOMERS
 from tallyhouse.jobs import warehouse
+from tallyhouse.plans.store import Store
+from tallyhouse.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -36,3 +39,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "validation_id" in scan and "run_id" in scan
     for unused in ("bucket_name", "error_message", "processor_version", "destination_path"):
         assert unused not in scan
+
+
+def test_rows_of_one_large_file_stay_where_they_are_read(spark, sf0001, tmp_path):
+    store = Store(spark, str(tmp_path))
+    raw = read_table(spark, sf0001, CUSTOMERS.raw_table)
+    for _ in range(2):
+        assert "SortMergeJoin" not in _plan(store._fresh(raw, CUSTOMERS))
+        store.load(raw, CUSTOMERS, "run")
+    assert "SortMergeJoin" not in _plan(store.curated(CUSTOMERS))
