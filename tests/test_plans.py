@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 
-from tallyhouse.contracts import CUSTOMERS
+from pyspark.sql import functions as F
+
+from tallyhouse.contracts import CUSTOMERS, ORDERS
 from tallyhouse.jobs import warehouse
+from tallyhouse.plans import store as stores
 from tallyhouse.plans.store import Store
 from tallyhouse.sources.tables import read_table
 
@@ -48,3 +51,14 @@ def test_rows_of_one_large_file_stay_where_they_are_read(spark, sf0001, tmp_path
         assert "SortMergeJoin" not in _plan(store._fresh(raw, CUSTOMERS))
         store.load(raw, CUSTOMERS, "run")
     assert "SortMergeJoin" not in _plan(store.curated(CUSTOMERS))
+
+
+def test_a_day_with_many_rows_is_written_by_many_tasks(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "TASK_ROWS", 50)
+    raw = read_table(spark, sf0001, ORDERS.raw_table).where("load_type = 'full'").limit(90)
+    raw = raw.unionByName(raw.withColumn("source_file", F.lit("other")).withColumn("load_date", F.lit(None).cast("string")))
+    store = Store(spark, str(tmp_path))
+    store.load(raw, ORDERS, "run")
+    held = spark.read.parquet(store.path("curated", "orders")).groupBy("load_date", F.col("_metadata.file_path").alias("file")).count().collect()
+    assert sum(r["count"] for r in held) == 180 and max(r["count"] for r in held) <= 50
+    assert sorted(r.load_date is None for r in held).count(True) >= 2
