@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts import CUSTOMERS, ORDERS
@@ -62,3 +63,12 @@ def test_a_day_with_many_rows_is_written_by_many_tasks(spark, sf0001, tmp_path,
     held = spark.read.parquet(store.path("curated", "orders")).groupBy("load_date", F.col("_metadata.file_path").alias("file")).count().collect()
     assert sum(r["count"] for r in held) == 180 and max(r["count"] for r in held) <= 50
     assert sorted(r.load_date is None for r in held).count(True) >= 2
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [int(batch["text"].str.len().sum())]})
+
+    texts = spark.range(0, 2_000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    assert max(r["size"] for r in texts.mapInPandas(sizes, "size long").collect()) < 4_000_000
