@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts import CUSTOMERS, ORDERS
+from tallyhouse.functions.parse import utc_timestamp_literal
 from tallyhouse.jobs import warehouse
 from tallyhouse.plans import store as stores
 from tallyhouse.plans.store import Store
@@ -65,6 +66,19 @@ def test_a_day_with_many_rows_is_written_by_many_tasks(spark, sf0001, tmp_path,
     assert sorted(r.load_date is None for r in held).count(True) >= 2
 
 
+def test_compaction_keeps_the_kept_rows_where_they_are(spark, sf0001, tmp_path, monkeypatch):
+    store, plans = Store(spark, str(tmp_path)), []
+    store.load(read_table(spark, sf0001, ORDERS.raw_table), ORDERS, "run")
+    monkeypatch.setattr(Store, "rewrite", lambda self, contract, affected, change: plans.append(_plan(change(self.curated(contract)))))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store.compact(ORDERS, utc_timestamp_literal("2025-10-02"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+
+
 def test_python_gets_long_texts_in_small_batches(spark):
     def sizes(batches):
         for batch in batches:
