@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
-from tallyhouse.jobs import pipelines
+from tallyhouse.jobs import pipelines, warehouse
 from tallyhouse.operators.curate import curate
 from tallyhouse.operators.scd2 import dim_customer, dim_product
 from tallyhouse.plans import gate_job
@@ -37,6 +37,11 @@ def test_delta_refresh_equals_full_refresh_up_to_that_day(spark, sf0001):
     assert full.count() >= cut.count()
 
 
+def test_marts_are_refreshed_though_assertions_fail(spark, sf0001):
+    assert not pipelines.run_quality_assertions(spark, sf0001).where("NOT passed").isEmpty()
+    assert rows_of_spark(pipelines.refresh_warehouse(spark, sf0001)) == rows_of_spark(warehouse.revenue_mart(spark, sf0001)) != []
+
+
 def test_curate_history_twice_adds_nothing(spark, sf0001):
     from tallyhouse.contracts import ENTITIES
     from tallyhouse.plans import warehouse as wh
